@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sarraf.operators import bonds, equities, options, pricing
+from sarraf.operators import bonds, commodities, equities, indexes, market_feeds, options, otc, pricing, register
 from sarraf.sources import tables
 
 
@@ -153,3 +153,164 @@ def normalize_instrument_text(spark: SparkSession, base: str) -> DataFrame:
 
 def static_dimensions(spark: SparkSession, base: str) -> DataFrame:
     return equities.static_dimensions(_read(spark, base, "instruments"))
+
+
+# ---------------------------------------------------------------- commodities
+
+def physical_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.physical_trades(_read(spark, base, "commodity_trades"))
+
+
+def export_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.export_trades(_read(spark, base, "commodity_trades"))
+
+
+def producer_products(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.producer_products(commodities.physical_trades(_read(spark, base, "commodity_trades")))
+
+
+def export_producer_products(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.producer_products(commodities.export_trades(_read(spark, base, "commodity_trades")))
+
+
+def producer_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Trades of the physical market's busiest producer, all dates."""
+    trades = commodities.physical_trades(_read(spark, base, "commodity_trades"))
+    return commodities.producer_trades(trades, commodities.busiest_producer(trades))
+
+
+def producer_export_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Trades of the export hall's busiest producer, all dates."""
+    trades = commodities.export_trades(_read(spark, base, "commodity_trades"))
+    return commodities.producer_trades(trades, commodities.busiest_producer(trades))
+
+
+def futures_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.futures_trades(_read(spark, base, "contract_stats"))
+
+
+def commodity_option_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.commodity_option_trades(_read(spark, base, "contract_stats"))
+
+
+def certificate_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.certificate_trades(_read(spark, base, "contract_stats"))
+
+
+def salaf_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.salaf_trades(_read(spark, base, "contract_stats"))
+
+
+def bullion_trades(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.bullion_trades(_read(spark, base, "contract_stats"), "gold_coin_cd")
+
+
+def reconcile_trade_windows(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.reconcile_trade_windows(_read(spark, base, "payloads"))
+
+
+# ---------------------------------------------------------------- indexes, feeds and register
+
+def index_status(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.index_status(_read(spark, base, "index_ticks"))
+
+
+def index_history(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.index_history(_read(spark, base, "index_ticks"))
+
+
+def index_intraday(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.index_intraday(_read(spark, base, "index_ticks"))
+
+
+def index_members(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.index_members(_read(spark, base, "index_ticks"), _read(spark, base, "instruments"))
+
+
+def index_member_history(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.index_member_history(_read(spark, base, "index_ticks"), _bars(spark, base),
+                                        _read(spark, base, "instruments"))
+
+
+def share_changes(spark: SparkSession, base: str) -> DataFrame:
+    return market_feeds.share_changes(_read(spark, base, "payloads"))
+
+
+def price_adjustments(spark: SparkSession, base: str) -> DataFrame:
+    return market_feeds.price_adjustments(_read(spark, base, "payloads"))
+
+
+def supervision_reasons(spark: SparkSession, base: str) -> DataFrame:
+    return market_feeds.supervision_reasons(_read(spark, base, "payloads"))
+
+
+def otc_index_history(spark: SparkSession, base: str) -> DataFrame:
+    return market_feeds.otc_index_history(_read(spark, base, "payloads"))
+
+
+def institutions(spark: SparkSession, base: str) -> DataFrame:
+    return register.institutions(_read(spark, base, "payloads"))
+
+
+def register_lookups(spark: SparkSession, base: str) -> DataFrame:
+    return register.register_lookups(_read(spark, base, "payloads"))
+
+
+# ---------------------------------------------------------------- OTC grids
+
+def html_grid_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of every landed grid page: each feed's pages with that feed's table suffix."""
+    payloads = _read(spark, base, "payloads")
+    parts = [otc.html_grid_rows(payloads, feed, suffix) for feed, suffix in otc.GRIDS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def merge_grid_pages(spark: SparkSession, base: str) -> DataFrame:
+    payloads = _read(spark, base, "payloads")
+    parts = [otc.merge_grid_pages(payloads, feed, suffix) for feed, suffix in otc.GRIDS.items()
+             if feed != "crowdfunding_platforms"]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def standard_instruments(spark: SparkSession, base: str) -> DataFrame:
+    return otc.standard_instruments(_read(spark, base, "payloads"))
+
+
+def special_instruments(spark: SparkSession, base: str) -> DataFrame:
+    return otc.special_instruments(_read(spark, base, "payloads"))
+
+
+def instrument_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return otc.instrument_catalog(_read(spark, base, "payloads"))
+
+
+def instrument_terms(spark: SparkSession, base: str) -> DataFrame:
+    payloads = _read(spark, base, "payloads")
+    return otc.instrument_terms(payloads, otc.instrument_catalog(payloads))
+
+
+def payment_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return otc.payment_schedule(_read(spark, base, "payloads"))
+
+
+def crowdfunding_platforms(spark: SparkSession, base: str) -> DataFrame:
+    return otc.crowdfunding_platforms(_read(spark, base, "payloads"))
+
+
+def crowdfunding_plans(spark: SparkSession, base: str) -> DataFrame:
+    payloads = _read(spark, base, "payloads")
+    return otc.crowdfunding_plans(payloads, otc.crowdfunding_platforms(payloads))
+
+
+def sukuk_flows_by_side(spark: SparkSession, base: str) -> DataFrame:
+    return otc.sukuk_flows_by_side(_read(spark, base, "payloads"))
+
+
+def sukuk_flows_by_trade_type(spark: SparkSession, base: str) -> DataFrame:
+    return otc.sukuk_flows_by_trade_type(_read(spark, base, "payloads"))
