@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sarraf.operators import bonds, commodities, equities, indexes, market_feeds, options, otc, pricing, register
+from sarraf.plans import tables as plan_tables
 from sarraf.sources import tables
+from sarraf.streaming import jobs as streams
 
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -314,3 +316,71 @@ def sukuk_flows_by_side(spark: SparkSession, base: str) -> DataFrame:
 
 def sukuk_flows_by_trade_type(spark: SparkSession, base: str) -> DataFrame:
     return otc.sukuk_flows_by_trade_type(_read(spark, base, "payloads"))
+
+
+# ---------------------------------------------------------------- maintained tables and streams
+
+def _folder(spark: SparkSession, name: str) -> str:
+    return plan_tables.new_location(spark, name)
+
+
+def published_daily_price_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Bars merged into a bars table partitioned by date, keyed by (ins_code, date), latest fetch wins."""
+    path = _folder(spark, "daily_price_bars")
+    rows = equities.shape_bars(_read(spark, base, "daily_prices"), keep=["fetched_at", "batch_id"])
+    table = plan_tables.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"], ["date"])
+    return table.select(*equities.BAR_COLUMNS)
+
+
+def latest_option_board(spark: SparkSession, base: str) -> DataFrame:
+    """Current-board table: snapshot rows merged by pair code, latest fetch (then batch) wins."""
+    path = _folder(spark, "latest_option_board")
+    rows = options.current_board_columns(_read(spark, base, "option_quotes"))
+    return plan_tables.merge_latest(rows, path, ["instrument_code_c"], ["fetched_at", "batch_id"])
+
+
+def published_option_board(spark: SparkSession, base: str) -> DataFrame:
+    """The typed board written as a table partitioned by snapshot date."""
+    return plan_tables.publish(option_board(spark, base), _folder(spark, "option_board"), ["snapshot_date"])
+
+
+def published_priced_option_board(spark: SparkSession, base: str) -> DataFrame:
+    """The priced board written as a table."""
+    return plan_tables.publish(priced_option_board(spark, base), _folder(spark, "priced_option_board"))
+
+
+def published_physical_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Typed physical trades written as a table partitioned by trade date."""
+    return plan_tables.publish(physical_trades(spark, base), _folder(spark, "physical_trades"), ["date"])
+
+
+def published_export_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Typed export trades written as a table."""
+    return plan_tables.publish(export_trades(spark, base), _folder(spark, "export_trades"))
+
+
+def _drain(spark: SparkSession, start, base: str, name: str) -> str:
+    root = _folder(spark, name)
+    query = start(spark, base, f"{root}/table", f"{root}/checkpoint")
+    streams.run_to_end(query)
+    return f"{root}/table"
+
+
+def option_board_stream(spark: SparkSession, base: str) -> DataFrame:
+    path = _drain(spark, streams.option_board_stream, base, "option_board_stream")
+    return spark.read.parquet(path).select(*options.BOARD_COLUMNS)
+
+
+def intraday_trades_stream(spark: SparkSession, base: str) -> DataFrame:
+    path = _drain(spark, streams.intraday_trades_stream, base, "intraday_trades_stream")
+    return spark.read.parquet(path).select(*equities.TICK_COLUMNS)
+
+
+def index_status_stream(spark: SparkSession, base: str) -> DataFrame:
+    path = _drain(spark, streams.index_status_stream, base, "index_status_stream")
+    return spark.read.parquet(path).select(*indexes.STATUS_COLUMNS)
+
+
+def landing_triage_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = _drain(spark, streams.landing_triage_stream, base, "landing_triage_stream")
+    return spark.read.parquet(f"{root}/triage").select(*streams.TRIAGE_COLUMNS)

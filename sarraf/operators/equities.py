@@ -31,9 +31,14 @@ def daily_price_bars(prices: DataFrame) -> DataFrame:
     one and merging batches in any order, or one twice, gives the same bars.
     Prices are neither adjusted nor cleaned: zero and null prices pass.
     """
-    latest = latest_per_key(prices, ["ins_code", "d_even"], ["fetched_at", "batch_id"])
+    return shape_bars(latest_per_key(prices, ["ins_code", "d_even"], ["fetched_at", "batch_id"]))
+
+
+def shape_bars(prices: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Project raw daily rows onto the bar columns; ``keep`` carries extra raw columns along."""
     date = jalali.yyyymmdd_to_date(F.col("d_even"))
-    shaped = latest.select(
+    shaped = prices.select(
+        *keep,
         "ins_code",
         date.alias("date"),
         F.col("price_change"),
@@ -47,7 +52,7 @@ def daily_price_bars(prices: DataFrame) -> DataFrame:
         F.col("q_tot_tran5j").alias("volume"),
         F.col("q_tot_cap").alias("value"),
     )
-    return jalali.with_twins(shaped, {"date": "date_jalali"}, BAR_COLUMNS)
+    return jalali.with_twins(shaped, {"date": "date_jalali"}, BAR_COLUMNS + list(keep))
 
 
 def instrument_directory(instruments: DataFrame) -> DataFrame:
@@ -107,8 +112,10 @@ def intraday_trade_ticks(trades: DataFrame) -> DataFrame:
 TICK_COLUMNS = ["ins_code", "date", "date_jalali", "trade_no", "time", "trade_ts", "volume", "price", "canceled"]
 
 
-def shape_trade_ticks(latest: DataFrame) -> DataFrame:
+def shape_trade_ticks(latest: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Project raw trades onto the tick columns; ``keep`` carries extra raw columns along."""
     dated = latest.select(
+        *keep,
         "ins_code",
         jalali.yyyymmdd_to_date(F.col("d_even")).alias("date"),
         F.col("n_tran").alias("trade_no"),
@@ -120,7 +127,7 @@ def shape_trade_ticks(latest: DataFrame) -> DataFrame:
     stamped = dated.withColumn("trade_ts", F.try_to_timestamp(
         F.concat_ws(" ", F.col("date").cast("string"), F.col("time")),
         F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
-    return jalali.with_twins(stamped, {"date": "date_jalali"}, TICK_COLUMNS)
+    return jalali.with_twins(stamped, {"date": "date_jalali"}, TICK_COLUMNS + list(keep))
 
 
 def market_caps(bars: DataFrame, share_counts: DataFrame) -> DataFrame:

@@ -208,10 +208,14 @@ LATEST_BOARD_COLUMNS = ["instrument_code_c", "instrument_code_p", "batch_id", "f
                         "open_positions_c", "open_positions_p"]
 
 
-def latest_board_rows(quotes: DataFrame) -> DataFrame:
-    """Current board: per pair code, its row with the latest fetched_at (ties: greatest batch_id)."""
-    shaped = quotes.select(
+def current_board_columns(quotes: DataFrame) -> DataFrame:
+    """Snapshot rows projected onto the current-board columns (not yet reduced to one per pair)."""
+    return quotes.select(
         *[F.col(c) for c in LATEST_BOARD_COLUMNS if c not in ("snapshot_date", "end_date")],
         F.col("fetched_at").cast("date").alias("snapshot_date"),
-        jalali.yyyymmdd_to_date(F.col("end_date")).alias("end_date"))
-    return latest_per_key(shaped, ["instrument_code_c"], ["fetched_at", "batch_id"]).select(*LATEST_BOARD_COLUMNS)
+        jalali.yyyymmdd_to_date(F.col("end_date")).alias("end_date")).select(*LATEST_BOARD_COLUMNS)
+
+
+def latest_board_rows(quotes: DataFrame) -> DataFrame:
+    """Current board: per pair code, its row with the latest fetched_at (ties: greatest batch_id)."""
+    return latest_per_key(current_board_columns(quotes), ["instrument_code_c"], ["fetched_at", "batch_id"])

@@ -90,8 +90,22 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(base, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read raw table ``name`` as a file stream: new files landing in it are picked up as they arrive.
+
+    A table stored as a single file is streamed from its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
