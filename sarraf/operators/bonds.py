@@ -85,3 +85,44 @@ def rate_as_of(dates: DataFrame, rates: DataFrame, date_col: str = "snapshot_dat
                        F.col("_rate_day") <= F.col("_on"))
     return (cand.groupBy("_on").agg(F.max_by("risk_free_rate", "_rate_day").alias("risk_free_rate"))
             .withColumnRenamed("_on", date_col))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _reference_sql():
+    from sarraf.functions import duck as D
+
+    def grid(name: str, simple_return: bool) -> str:
+        ytm_text = D.grid_text("ytm")
+        matured = f"coalesce({ytm_text} = '{MATURED}', false)"
+
+        def frac(c):
+            return f"{D.number(f'trim(replace(replace({D.ascii_digits(c)}, chr(37), chr(32)), chr(47), chr(46)), chr(32))')} / 100.0"
+
+        extra = f"CASE WHEN NOT is_matured THEN {frac('simple_return')} END AS simple_return," if simple_return else ""
+        return f"""
+            WITH rows AS (
+                SELECT *, {D.grid_text('ticker')} AS clean_ticker, {matured} AS is_matured FROM bond_quotes
+                WHERE grid = '{name}'
+                QUALIFY row_number() OVER (PARTITION BY batch_id, {D.grid_text('ticker')} ORDER BY page, row_no) = 1)
+            SELECT batch_id, CAST(fetched_at AS DATE) AS snapshot_date, clean_ticker AS ticker,
+                   {D.amount('price')} AS last_traded_price,
+                   {D.parse_jalali('trade_date')} AS last_traded_date,
+                   {D.jalali_text(D.parse_jalali('trade_date'))} AS last_traded_date_jalali,
+                   {D.parse_jalali('maturity_date')} AS maturity_date,
+                   {D.jalali_text(D.parse_jalali('maturity_date'))} AS maturity_date_jalali,
+                   CASE WHEN NOT is_matured THEN {frac('ytm')} END AS ytm, {extra} is_matured
+            FROM rows WHERE NOT is_matured"""
+
+    zero = grid("zero_coupon", True)
+    bills = " OR ".join(f"contains(ticker, '{p}')" for p in TREASURY_BILL_PREFIXES)
+    rate = f"""
+        WITH bills AS (SELECT * FROM ({zero}) WHERE ({bills}) AND ytm IS NOT NULL AND last_traded_date IS NOT NULL),
+             latest AS (SELECT snapshot_date, max(last_traded_date) AS rate_date FROM bills GROUP BY 1)
+        SELECT l.snapshot_date, l.rate_date, avg(b.ytm) AS risk_free_rate, count(*) AS n_bills
+        FROM latest l JOIN bills b ON b.snapshot_date = l.snapshot_date AND b.last_traded_date = l.rate_date
+        GROUP BY 1, 2"""
+    return {"zero_coupon_bonds": zero, "coupon_bonds": grid("coupon", False), "risk_free_rate": rate}
+
+
+REFERENCE_SQL = _reference_sql()

@@ -241,3 +241,71 @@ def reconcile_trade_windows(payloads: DataFrame, strict: bool = False) -> DataFr
         if first:
             raise RuntimeError(f"physical-trade days not covered by any good window, e.g. {first[0].asDict()}")
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _reference_sql():
+    from sarraf.functions import duck as D
+
+    def floor(feed: str) -> str:
+        return f"DATE '{jalali.py_to_gregorian(*map(int, FLOORS[feed].split('-')))}'"
+
+    def trades(feed: str) -> str:
+        goods = f"replace(goods_name, '{EXPORT_MARKER}', '')" if feed == "export" else "goods_name"
+        cols = [c for c in TRADE_COLUMNS if c not in ("goods_name", "date", "date_jalali", "delivery_date",
+                                                       "delivery_date_jalali")]
+        rest = ", ".join(cols[1:])
+        typed = f"""
+            SELECT report_id, {goods} AS goods_name, {D.parse_jalali('trade_date')} AS date,
+                   {D.parse_jalali('delivery_date')} AS delivery_date_, * EXCLUDE (report_id, goods_name, delivery_date)
+            FROM commodity_trades WHERE feed = '{feed}'
+            QUALIFY row_number() OVER (PARTITION BY report_id) = 1"""
+        return f"""
+            WITH typed AS ({typed})
+            SELECT report_id, goods_name, symbol, producer_name, contract_type, min_price, close_price, max_price,
+                   supply_volume, supply_base_price, supply_min_price, demand, demand_max_price, contract_size,
+                   transaction_value, date, {D.jalali_text('date')} AS date_jalali, delivery_date_ AS delivery_date,
+                   {D.jalali_text('delivery_date_')} AS delivery_date_jalali, warehouse, supplier, settlement_date,
+                   broker, supply_type, buy_type, currency, unit, exchange_hall, packet_type, settlement
+            FROM typed
+            WHERE date BETWEEN {floor(feed)} AND (SELECT max(date) FROM typed)"""
+
+    def stats(feed: str, extra: str, end_shift: str = "", code: str | None = None) -> str:
+        flows = ", ".join(f"{wire} AS {name}" for wire, name in FLOW_RENAMES.items())
+        where = f"feed = '{feed}'" + (f" AND contract_code = '{code}'" if code else "")
+        return f"""
+            WITH typed AS (
+                SELECT *, {D.parse_jalali('dt')} AS date, {D.parse_jalali('delivery_date')} AS delivery,
+                       {flows}
+                FROM contract_stats WHERE {where}
+                QUALIFY row_number() OVER (PARTITION BY contract_id, dt) = 1)
+            SELECT contract_id, contract_code, contract_description, date, {D.jalali_text('date')} AS date_jalali,
+                   delivery AS delivery_date, {D.jalali_text('delivery')} AS delivery_date_jalali,
+                   trades_volume, trades_value, first_price, last_price, min_price, max_price, open_interest,
+                   change_open_interest, active_customers, active_brokers, c_buy, c_sell, retail_buy_volume,
+                   retail_sell_volume, institutional_buy_volume, institutional_sell_volume, retail_buy_value,
+                   retail_sell_value, institutional_buy_value, institutional_sell_value, last_settlement_price,
+                   today_settlement_price {extra}
+            FROM typed WHERE date BETWEEN {floor(feed)} AND (SELECT max(date) FROM typed){end_shift}"""
+
+    g_date = ", CAST(try_strptime(dt_en, '%Y-%m-%d') AS DATE) AS g_date"
+    products = """
+        SELECT producer_name AS producer, list_sort(list(DISTINCT goods_name) FILTER (goods_name IS NOT NULL)) AS products
+        FROM ({}) WHERE producer_name IS NOT NULL GROUP BY 1"""
+    return {
+        "physical_trades": trades("physical"),
+        "export_trades": trades("export"),
+        "producer_products": products.format(trades("physical")),
+        "export_producer_products": products.format(trades("export")),
+        "futures_trades": stats("futures", ""),
+        "commodity_option_trades": stats(
+            "options", ", option_type, is_active = 1 AS is_active" + g_date
+            + ", CAST(CAST(create_date_time AS TIMESTAMP) AS DATE) AS create_date", " - INTERVAL 1 DAY"),
+        "certificate_trades": stats("cd", g_date),
+        "salaf_trades": stats("salaf", g_date),
+        "bullion_trades": stats("bullion", g_date, code=BULLION_CODES["gold_coin_cd"]),
+    }
+
+
+REFERENCE_SQL = _reference_sql()

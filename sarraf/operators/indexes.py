@@ -121,3 +121,36 @@ def index_member_history(ticks: DataFrame, bars: DataFrame, instruments: DataFra
     wanted = members.join(recent, "index_code")
     return wanted.join(bars.select("ins_code", "date", "date_jalali", "close_price"), ["ins_code", "date"]) \
         .select("index_code", "ins_code", "ticker", "date", "date_jalali", "close_price")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _reference_sql():
+    from sarraf.functions import duck as D
+
+    name = D.ticker_key("l_val30")
+    for bad, good in NAME_FIXES.items():
+        name = f"replace({name}, '{bad}', '{good}')"
+    date = D.yyyymmdd("d_even")
+    hhmmss = "lpad(CAST(h_even AS VARCHAR), 6, '0')"
+    time = f"substr({hhmmss}, 1, 2) || ':' || substr({hhmmss}, 3, 2) || ':' || substr({hhmmss}, 5, 2)"
+    return {
+        "index_status": f"""
+            SELECT ins_code AS index_code, {name} AS index_name, {date} AS date, h_even AS hour_minute,
+                   x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
+                   greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value,
+                   x_var_idx_j_rf_v AS percentage_change, index_change AS change
+            FROM index_ticks QUALIFY row_number() OVER (PARTITION BY ins_code ORDER BY d_even DESC, h_even DESC) = 1""",
+        "index_history": f"""
+            SELECT ins_code AS index_code, {date} AS date, {D.jalali_text(date)} AS date_jalali,
+                   x_dr_niv_j_idx004 AS value
+            FROM index_ticks QUALIFY row_number() OVER (PARTITION BY ins_code, d_even ORDER BY h_even DESC) = 1""",
+        "index_intraday": f"""
+            SELECT ins_code AS index_code, {date} AS date, {D.jalali_text(date)} AS date_jalali, {time} AS time,
+                   x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
+                   greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value, x_var_idx_j_rf_v AS percentage_change
+            FROM index_ticks QUALIFY d_even = max(d_even) OVER (PARTITION BY ins_code)""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
