@@ -76,3 +76,24 @@ def amount(x: str, drop: str = ",") -> str:
     for ch in drop:
         s = f"replace({s}, '{ch}', '')"
     return number(f"trim(replace({s}, '/', '.'), ' ')")
+
+
+def norm_cdf(x: str) -> str:
+    """N(x) by the same Hart approximation as :mod:`sarraf.functions.normal`; ``x`` should be a column name."""
+    from sarraf.functions.normal import HART_CUTOFF, HART_P, HART_Q, HART_SPLIT, SQRT_2PI
+
+    z = f"abs({x})"
+
+    def horner(coefficients):
+        acc = f"({coefficients[0]!r} * {z} + {coefficients[1]!r})"
+        for c in coefficients[2:]:
+            acc = f"({acc} * {z} + {c!r})"
+        return acc
+
+    frac = f"({z} + 0.65)"
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = f"({z} + {k!r} / {frac})"
+    e = f"exp(-{z} * {z} / 2.0)"
+    tail = (f"(CASE WHEN {z} < {HART_SPLIT!r} THEN {e} * {horner(HART_P)} / {horner(HART_Q)} "
+            f"WHEN {z} <= {HART_CUTOFF!r} THEN {e} / ({frac} * {SQRT_2PI!r}) ELSE 0.0 END)")
+    return f"(CASE WHEN {x} > 0 THEN 1.0 - {tail} ELSE {tail} END)"

@@ -219,3 +219,66 @@ def current_board_columns(quotes: DataFrame) -> DataFrame:
 def latest_board_rows(quotes: DataFrame) -> DataFrame:
     """Current board: per pair code, its row with the latest fetched_at (ties: greatest batch_id)."""
     return latest_per_key(current_board_columns(quotes), ["instrument_code_c"], ["fetched_at", "batch_id"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _reference_sql():
+    from sarraf.functions import duck as D
+
+    def status(call: bool) -> str:
+        above, below = ("ITM", "OTM") if call else ("OTM", "ITM")
+        return (f"CASE WHEN last_price_ua > strike_price THEN '{above}' "
+                f"WHEN last_price_ua < strike_price THEN '{below}' ELSE 'ATM' END")
+
+    derived = {
+        "snapshot_date": "CAST(fetched_at AS DATE)",
+        "status_c": status(True), "status_p": status(False),
+        "url_c": f"'{DEFAULT_BASE_URL}' || instrument_code_c", "url_p": f"'{DEFAULT_BASE_URL}' || instrument_code_p",
+        "url_ua": f"'{DEFAULT_BASE_URL}' || instrument_code_ua",
+        "begin_date": D.yyyymmdd("begin_date"), "end_date": D.yyyymmdd("end_date"),
+        "begin_date_jalali": D.jalali_text(D.yyyymmdd("begin_date")),
+        "end_date_jalali": D.jalali_text(D.yyyymmdd("end_date")),
+    }
+    board = "SELECT " + ", ".join(f"{derived[c]} AS {c}" if c in derived else c for c in BOARD_COLUMNS) + """
+        FROM option_quotes QUALIFY row_number() OVER (PARTITION BY batch_id, instrument_code_c) = 1"""
+
+    def leg(suffix: str, kind: str) -> str:
+        fields = ", ".join(f"{f}_{suffix} AS {f}" for f in LEG_FIELDS)
+        return (f"SELECT batch_id, snapshot_date, market, instrument_code_c AS pair_code, '{kind}' AS type, "
+                f"{fields}, {', '.join(SHARED_FIELDS)} FROM board")
+
+    stacked = f"WITH board AS ({board}) {leg('c', 'Call')} UNION ALL {leg('p', 'Put')}"
+    underlying = f"""
+        SELECT DISTINCT batch_id, CAST(fetched_at AS DATE) AS snapshot_date, ticker_ua AS ticker,
+               instrument_code_ua AS instrument_code, close_price_ua AS close_price, last_price_ua AS last_price,
+               yesterday_price_ua AS yesterday_price, '{DEFAULT_BASE_URL}' || instrument_code_ua AS url
+        FROM option_quotes"""
+    legs = """
+        WITH legs AS (
+            SELECT batch_id, fetched_at, instrument_code_ua, last_price_ua, instrument_code_c AS instrument_code,
+                   name_c AS name, ticker_c AS ticker, last_price_c AS last_price FROM option_quotes
+            UNION ALL
+            SELECT batch_id, fetched_at, instrument_code_ua, last_price_ua, instrument_code_p, name_p, ticker_p,
+                   last_price_p FROM option_quotes)
+        SELECT * FROM legs
+        QUALIFY row_number() OVER (PARTITION BY instrument_code ORDER BY fetched_at DESC, batch_id DESC) = 1"""
+    head = "string_split(string_split(name, '-')[1], ' ')"
+    mat = "string_split(string_split(name, '-')[3], '/')"
+    maturity = D.jalali_date(*(f"TRY_CAST({mat}[{i}] AS INTEGER)" for i in (1, 2, 3)))
+    terms = f"""
+        WITH latest AS ({legs}), parsed AS (
+            SELECT *, {head}[1] AS kind, {maturity} AS maturity_date FROM latest)
+        SELECT instrument_code, batch_id, ticker, name, {D.ticker_key(f'{head}[2]')} AS ua_ticker,
+               TRY_CAST(string_split(name, '-')[2] AS BIGINT) AS strike_price, maturity_date,
+               {D.jalali_text('maturity_date')} AS maturity_date_jalali,
+               CAST(maturity_date - (SELECT max(CAST(fetched_at AS DATE)) FROM option_quotes) AS INTEGER)
+                   AS days_to_maturity,
+               CASE WHEN kind IS NULL THEN NULL WHEN suffix(kind, 'خ') THEN 'Call' ELSE 'Put' END AS type,
+               last_price, last_price_ua
+        FROM parsed"""
+    return {"option_board": board, "stacked_option_legs": stacked, "underlying_assets": underlying,
+            "contract_terms": terms}
+
+
+REFERENCE_SQL = _reference_sql()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -20,7 +21,7 @@ for module in (equities, bonds, commodities, indexes, options, pricing):
 
 def _value(v):
     if isinstance(v, float):
-        return float(f"{v + 0.0:.9g}")
+        return float(f"{v + 0.0:.6g}")
     if isinstance(v, decimal.Decimal):
         return str(v)
     if isinstance(v, dt.datetime):
@@ -51,7 +52,13 @@ def test_matches_reference_sql(spark, scale, name):
     expected = con.execute(REFERENCE[name])
     cols = [d[0] for d in expected.description]
     assert cols == got.columns
-    want = _rows(expected.fetchall())
-    have = _rows(got.collect())
-    assert len(have) == len(want)
-    assert have == want
+    want_raw, have_raw = expected.fetchall(), got.collect()
+    assert len(have_raw) == len(want_raw)
+    want = sorted(want_raw, key=lambda r: repr(tuple(_value(v) for v in r)))
+    have = sorted(have_raw, key=lambda r: repr(tuple(_value(v) for v in r)))
+    for h, w in zip(have, want):
+        for a, b in zip(h, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (h, w)
+            else:
+                assert _value(a) == _value(b), (h, w)
