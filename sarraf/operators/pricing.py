@@ -109,57 +109,56 @@ def pricing_inputs(board: DataFrame, bars: DataFrame, rates: DataFrame | None, w
     else:
         df = df.withColumn("risk_free_rate", F.lit(None).cast("double"))
 
-    df = df.withColumn("n_bars", F.expr("coalesce(n_bars, 0)"))
-    m = "least(n_bars, days_to_maturity)"
+    m = "least(n_bars_, days_to_maturity)"
     if window is None:
         w = f"least({MAX_WINDOW}, greatest({MIN_WINDOW}, floor({m} / 2)))"
     else:
         w = f"least({int(window)}, {m})"
-    df = df.withColumn("_w", F.expr(f"CAST({w} AS INT)"))
-    df = df.withColumn("skip_reason", F.expr(
-        f"CASE WHEN n_bars < {int(min_history)} THEN 'short_history' "
-        f"WHEN days_to_maturity < {NEAR_EXPIRY_DAYS} THEN 'near_expiry' "
-        f"WHEN _w < {MIN_WINDOW} THEN 'small_window' "
-        "WHEN return_stddev IS NULL THEN 'no_returns' "
-        "WHEN return_stddev = 0 THEN 'zero_volatility' END"))
-    return df.withColumns({
-        "window": F.expr("CASE WHEN skip_reason IS NULL OR skip_reason NOT IN ('short_history', 'near_expiry') "
-                         "THEN _w END"),
-        "volatility": F.expr("CASE WHEN skip_reason IS NULL THEN sqrt(_w) * return_stddev "
-                             "WHEN skip_reason = 'zero_volatility' THEN 0.0D END"),
-    }).drop("_w")
+    staged = df.select(
+        "*",
+        F.expr("coalesce(n_bars, 0)").alias("n_bars_"),
+        F.expr(f"CAST({w} AS INT)").alias("_w"),
+        F.expr(f"CASE WHEN n_bars_ < {int(min_history)} THEN 'short_history' "
+               f"WHEN days_to_maturity < {NEAR_EXPIRY_DAYS} THEN 'near_expiry' "
+               f"WHEN _w < {MIN_WINDOW} THEN 'small_window' "
+               "WHEN return_stddev IS NULL THEN 'no_returns' "
+               "WHEN return_stddev = 0 THEN 'zero_volatility' END").alias("skip_reason"),
+        F.expr("CASE WHEN skip_reason IS NULL OR skip_reason NOT IN ('short_history', 'near_expiry') "
+               "THEN _w END").alias("window"),
+        F.expr("CASE WHEN skip_reason IS NULL THEN sqrt(_w) * return_stddev "
+               "WHEN skip_reason = 'zero_volatility' THEN 0.0D END").alias("volatility"))
+    keep = [c for c in staged.columns if c not in ("n_bars", "_w")]
+    return staged.select(*keep).withColumnRenamed("n_bars_", "n_bars")
 
 
 # ---------------------------------------------------------------- measures
 
-def _stage_d(df: DataFrame) -> DataFrame:
-    """Stage t, d1, d2, the discounted strike and the normal tails once per pair."""
-    df = df.withColumns({
-        "_ok": F.expr("skip_reason IS NULL AND last_price_ua > 0 AND strike_price > 0 "
-                      "AND risk_free_rate IS NOT NULL AND days_to_maturity > 0"),
-        "_t": F.expr("days_to_maturity / 365.0D"),
-    })
-    df = df.withColumns({
-        "_sqrt_t": F.expr("sqrt(_t)"),
-        "_disc": F.expr("strike_price * exp(-risk_free_rate * _t)"),
-    })
-    df = df.withColumn("_vst", F.expr("volatility * _sqrt_t"))
-    df = df.withColumn("_d1", F.expr(
-        "CASE WHEN _ok THEN (ln(last_price_ua / strike_price) + (risk_free_rate + volatility * volatility / 2.0D)"
-        " * _t) / _vst END"))
-    df = df.withColumn("_d2", F.expr("_d1 - _vst"))
-    df = df.withColumns({"_a1": F.expr("abs(_d1)"), "_a2": F.expr("abs(_d2)")})
-    df = df.withColumns({
-        "_c1": normal.tail("_a1"),
-        "_c2": normal.tail("_a2"),
-        "_phi1": F.expr(normal.pdf_sql("_d1")),
-    })
-    return df.withColumns({
-        "_n_d1": F.expr(normal.cdf_from_tail_sql("_d1", "_c1")),
-        "_n_md1": F.expr(normal.cdf_from_tail_sql("-_d1", "_c1")),
-        "_n_d2": F.expr(normal.cdf_from_tail_sql("_d2", "_c2")),
-        "_n_md2": F.expr(normal.cdf_from_tail_sql("-_d2", "_c2")),
-    })
+def _staged_columns() -> list[Column]:
+    """t, d1, d2, the discounted strike and the normal tails, each once per pair.
+
+    Later items refer to earlier ones by name (lateral column aliases), so
+    the whole staging is one projection call and the analyser runs once.
+    """
+    return [
+        F.expr("skip_reason IS NULL AND last_price_ua > 0 AND strike_price > 0 "
+               "AND risk_free_rate IS NOT NULL AND days_to_maturity > 0").alias("_ok"),
+        F.expr("days_to_maturity / 365.0D").alias("_t"),
+        F.expr("sqrt(_t)").alias("_sqrt_t"),
+        F.expr("strike_price * exp(-risk_free_rate * _t)").alias("_disc"),
+        F.expr("volatility * _sqrt_t").alias("_vst"),
+        F.expr("CASE WHEN _ok THEN (ln(last_price_ua / strike_price) "
+               "+ (risk_free_rate + volatility * volatility / 2.0D) * _t) / _vst END").alias("_d1"),
+        F.expr("_d1 - _vst").alias("_d2"),
+        F.expr("abs(_d1)").alias("_a1"),
+        F.expr("abs(_d2)").alias("_a2"),
+        normal.tail("_a1").alias("_c1"),
+        normal.tail("_a2").alias("_c2"),
+        F.expr(normal.pdf_sql("_d1")).alias("_phi1"),
+        F.expr(normal.cdf_from_tail_sql("_d1", "_c1")).alias("_n_d1"),
+        F.expr(normal.cdf_from_tail_sql("-_d1", "_c1")).alias("_n_md1"),
+        F.expr(normal.cdf_from_tail_sql("_d2", "_c2")).alias("_n_d2"),
+        F.expr(normal.cdf_from_tail_sql("-_d2", "_c2")).alias("_n_md2"),
+    ]
 
 
 def _leg_measures(call: bool) -> dict[str, Column]:
@@ -232,15 +231,13 @@ def _implied_volatility(premium: str, call: bool) -> Column:
 
 def price_pairs(inputs: DataFrame, implied: bool = True) -> DataFrame:
     """Add bsm_price, Greeks and implied volatility for both legs of every pair (``_c``, ``_p``)."""
-    staged = _stage_d(inputs)
-    cols = {}
+    measures = []
     for suffix, call in (("c", True), ("p", False)):
-        for name, expr in _leg_measures(call).items():
-            cols[f"{name}_{suffix}"] = expr
+        measures += [expr.alias(f"{name}_{suffix}") for name, expr in _leg_measures(call).items()]
         if implied:
-            cols[f"implied_volatility_{suffix}"] = _implied_volatility(f"last_price_{suffix}", call)
-    priced = staged.withColumns(cols)
-    return priced.drop(*[c for c in priced.columns if c.startswith("_")])
+            measures.append(_implied_volatility(f"last_price_{suffix}", call).alias(f"implied_volatility_{suffix}"))
+    priced = inputs.select("*", *_staged_columns(), *measures)
+    return priced.select(*[c for c in priced.columns if not c.startswith("_")])
 
 
 # ---------------------------------------------------------------- result shapes
