@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Keep, for every key, the row that is greatest by ``order`` (compared left to right).
+    """Keep, for every key, the row that is greatest by ``order`` (compared left to right, nulls lowest).
 
-    Runs as one grouped aggregate with map-side partial aggregation, so
-    copies of a row landed many times are reduced before the shuffle and a
-    key's rows never need to be held together.  Column order is preserved.
+    One shuffle by the full key, then a sort within partitions and
+    ``row_number``; the key is as fine as the data allows (for trades, the
+    trade number), so a hot instrument is spread over many tasks.  Columns a
+    consumer never reads are pruned down to the scan.  The order must single
+    out one row per key up to exact copies.  Column order is preserved.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    picked = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*order_cols)).alias("_row")
-    out = df.groupBy(*keys).agg(picked).select(*keys, "_row.*")
-    return out.select(*df.columns)
+    ranking = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in order_cols])
+    return (df.withColumn("__row_rank", F.row_number().over(ranking))
+            .filter(F.col("__row_rank") == 1).drop("__row_rank"))
 
 
 def time_of_day(hhmmss: Column) -> Column:

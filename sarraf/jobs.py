@@ -177,14 +177,12 @@ def export_producer_products(spark: SparkSession, base: str) -> DataFrame:
 
 def producer_trades(spark: SparkSession, base: str) -> DataFrame:
     """Trades of the physical market's busiest producer, all dates."""
-    trades = commodities.physical_trades(_read(spark, base, "commodity_trades"))
-    return commodities.producer_trades(trades, commodities.busiest_producer(trades))
+    return commodities.busiest_producer_trades(commodities.physical_trades(_read(spark, base, "commodity_trades")))
 
 
 def producer_export_trades(spark: SparkSession, base: str) -> DataFrame:
     """Trades of the export hall's busiest producer, all dates."""
-    trades = commodities.export_trades(_read(spark, base, "commodity_trades"))
-    return commodities.producer_trades(trades, commodities.busiest_producer(trades))
+    return commodities.busiest_producer_trades(commodities.export_trades(_read(spark, base, "commodity_trades")))
 
 
 def futures_trades(spark: SparkSession, base: str) -> DataFrame:

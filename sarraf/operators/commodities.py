@@ -60,40 +60,30 @@ def _as_date(value) -> dt.date | None:
     return jalali.py_parse(value)
 
 
-def resolve_range(start, end, floor: str, as_of: dt.date, end_default: dt.date | None = None,
-                  only_active: bool = False) -> tuple[dt.date, dt.date]:
-    """Inclusive Gregorian bounds from Jalali ``start``/``end`` under a feed's floor and ``as_of``.
-
-    A missing or too-early start becomes the floor; a missing end becomes
-    ``end_default`` (``as_of`` unless given) and a later end is capped at
-    ``as_of``.  With ``only_active``, a start equal to ``as_of`` moves one day
-    earlier.  Bad arguments raise ``ValueError``.
+def _in_range(df: DataFrame, start, end, feed: str, as_of, end_before_as_of: bool = False,
+              only_active: bool = False) -> DataFrame:
+    """Rows whose ``date`` lies in the inclusive range resolved from Jalali ``start``/``end``.
+
+    A missing or too-early start becomes the feed's floor; a missing end
+    becomes ``as_of`` (the day before it when ``end_before_as_of``) and a
+    later end is capped at ``as_of``.  With ``only_active``, a start equal to
+    ``as_of`` moves one day earlier.  ``as_of`` defaults to the latest date in
+    ``df``, computed inside the same plan as a scalar subquery.  A start after
+    the end gives no rows; bad bounds raise ``ValueError``.
     """
-    low = _as_date(floor)
+    floor = _as_date(FLOORS[feed])
     lo = _as_date(start)
     hi = _as_date(end)
-    lo = low if lo is None or lo < low else lo
-    hi = (end_default or as_of) if hi is None else min(hi, as_of)
-    if only_active and lo == as_of:
-        lo = lo - dt.timedelta(days=1)
-    return lo, hi
-
-
-def _latest_date(df: DataFrame) -> dt.date | None:
-    return df.agg(F.max("date")).first()[0]
-
-
-def _in_range(df: DataFrame, start, end, feed: str, as_of, end_before_as_of: bool = False,
-              only_active: bool = False) -> DataFrame:
-    if as_of is None:
-        as_of = _latest_date(df)
-    if as_of is None:
-        return df.limit(0)
-    end_default = as_of - dt.timedelta(days=1) if end_before_as_of else None
-    lo, hi = resolve_range(start, end, FLOORS[feed], as_of, end_default, only_active)
-    if lo > hi:
-        return df.limit(0)
-    return df.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
+    lo = floor if lo is None or lo < floor else lo
+    cap = F.lit(as_of) if as_of is not None else df.agg(F.max("date")).scalar()
+    if hi is None:
+        hi_col = F.date_sub(cap, 1) if end_before_as_of else cap
+    else:
+        hi_col = F.least(F.lit(hi), cap)
+    lo_col = F.lit(lo)
+    if only_active:
+        lo_col = F.when(F.lit(lo) == cap, F.lit(lo - dt.timedelta(days=1))).otherwise(F.lit(lo))
+    return df.filter(F.col("date").between(lo_col, hi_col))
 
 
 # ---------------------------------------------------------------- trade reports
@@ -141,11 +131,11 @@ def producer_trades(trades: DataFrame, producer: str, start=None, end=None) -> D
     return rows
 
 
-def busiest_producer(trades: DataFrame) -> str | None:
-    """Name of the producer with the most reports (ties by name); a scalar for parameterised jobs."""
-    row = (trades.filter(F.col("producer_name").isNotNull()).groupBy("producer_name").count()
-           .orderBy(F.desc("count"), "producer_name").first())
-    return row[0] if row else None
+def busiest_producer_trades(trades: DataFrame) -> DataFrame:
+    """Trades of the producer with the most reports (ties by name), chosen inside the plan."""
+    top = (trades.filter(F.col("producer_name").isNotNull()).groupBy("producer_name").count()
+           .orderBy(F.desc("count"), "producer_name").limit(1).select("producer_name"))
+    return trades.join(top, "producer_name", "left_semi").select(*trades.columns)
 
 
 # ---------------------------------------------------------------- contract statistics

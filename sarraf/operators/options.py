@@ -154,8 +154,8 @@ def contract_terms(quotes: DataFrame, as_of=None) -> DataFrame:
     ``days_to_maturity``.  Missing or malformed pieces give nulls.
     """
     legs = latest_legs(quotes)
-    if as_of is None:
-        as_of = quotes.agg(F.max(F.col("fetched_at").cast("date"))).first()[0]
+    cap = (F.lit(as_of).cast("date") if as_of is not None
+           else quotes.agg(F.max(F.col("fetched_at").cast("date"))).scalar())
     pieces = F.split(F.col("name"), "-")
     head = F.split(F.try_element_at(pieces, F.lit(1)), " ")
     kind = F.try_element_at(head, F.lit(1))
@@ -170,7 +170,7 @@ def contract_terms(quotes: DataFrame, as_of=None) -> DataFrame:
         # a call's kind word ends in Khah (U+062E), a put's in Feh
         F.when(kind.isNotNull(), F.when(kind.endswith("\u062e"), "Call").otherwise("Put")).alias("type"),
         "last_price", "last_price_ua")
-    dated = shaped.withColumn("days_to_maturity", F.datediff(F.col("maturity_date"), F.lit(as_of)))
+    dated = shaped.withColumn("days_to_maturity", F.datediff(F.col("maturity_date"), cap))
     return jalali.with_twins(dated, {"maturity_date": "maturity_date_jalali"}, [
         "instrument_code", "batch_id", "ticker", "name", "ua_ticker", "strike_price", "maturity_date",
         "maturity_date_jalali", "days_to_maturity", "type", "last_price", "last_price_ua"])

@@ -48,12 +48,11 @@ def historical_volatility(bars: DataFrame, as_of=None) -> DataFrame:
     ``as_of`` defaults to the latest bar date.  Returns are not annualised.
     One shuffle by instrument serves both the lag and the aggregate.
     """
-    if as_of is None:
-        as_of = bars.agg(F.max("date")).first()[0]
-    kept = bars.filter(F.col("date") <= F.lit(as_of))
+    cap = F.lit(as_of).cast("date") if as_of is not None else bars.agg(F.max("date")).scalar()
+    kept = bars.filter(F.col("date") <= cap)
     rets = _returns(kept)
     return rets.groupBy("ins_code").agg(
-        F.lit(as_of).cast("date").alias("as_of"),
+        F.first(cap).alias("as_of"),
         F.count("*").alias("n_bars"),
         F.count("ret").alias("n_returns"),
         F.stddev_samp("ret").alias("return_stddev"),
