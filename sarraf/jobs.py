@@ -270,8 +270,7 @@ def html_grid_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_grid_pages(spark: SparkSession, base: str) -> DataFrame:
     payloads = _read(spark, base, "payloads")
-    parts = [otc.merge_grid_pages(payloads, feed, suffix) for feed, suffix in otc.GRIDS.items()
-             if feed != "crowdfunding_platforms"]
+    parts = [otc.merge_grid_pages(payloads, feed, suffix) for feed, suffix in otc.GRIDS.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

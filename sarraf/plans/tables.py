@@ -62,6 +62,23 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: st
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def _touched(current: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of ``current`` in the partitions that ``batch`` touches.
+
+    With one partition column the touched values (a batch covers a bounded
+    set of days) become a literal ``isin`` filter, which prunes partitions
+    at planning time; otherwise a semi-join on the partition columns.
+    """
+    if len(partition_by) == 1:
+        column = partition_by[0]
+        values = [r[0] for r in batch.select(column).distinct().collect()]
+        touched = F.col(column).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            touched = touched | F.col(column).isNull()
+        return current.filter(touched)
+    return current.join(batch.select(*partition_by).distinct(), list(partition_by), "left_semi")
+
+
 def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
                  partition_by: Sequence[str] = ()) -> DataFrame:
     """Merge ``updates`` into the table at ``path``: per key, the greatest row by ``order`` wins.
@@ -76,8 +93,7 @@ def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequ
     if exists(spark, path):
         current = spark.read.parquet(path).select(*batch.columns)
         if partition_by:
-            touched = batch.select(*partition_by).distinct()
-            current = current.join(touched, list(partition_by), "left_semi")
+            current = _touched(current, batch, partition_by)
         merged = latest_per_key(current.unionByName(batch), keys, order)
         shared_dir(spark)
         merged = merged.checkpoint(eager=True)
@@ -102,7 +118,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
     if exists(spark, path):
         stored = spark.read.parquet(path).select(*keys, *[p for p in partition_by if p not in keys])
         if partition_by:
-            stored = stored.join(fresh.select(*partition_by).distinct(), list(partition_by), "left_semi")
+            stored = _touched(stored, fresh, partition_by)
         fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
     writer = (fresh.hint("rebalance", *partition_by) if partition_by else fresh).write.mode("append")
     if partition_by:
