@@ -99,3 +99,48 @@ def otc_index_history(payloads: DataFrame) -> DataFrame:
         F.try_element_at("_p", F.lit(2)).alias("level"))
     shaped = shaped.withColumn("g_date", F.date_from_unix_date(F.floor(F.col("epoch_ms") / 86400000).cast("int")))
     return jalali.with_twins(shaped, {"g_date": "j_date"}, ["index_name", "epoch_ms", "g_date", "j_date", "level"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _reference_sql():
+    from sarraf.functions import duck as D
+
+    def records(feed: str, key: str, record: str, keep: str) -> str:
+        return f"""
+            SELECT {keep}, unnest(json_transform(body, '{{"{key}": [{record}]}}').{key}) AS r
+            FROM payloads WHERE feed = '{feed}' AND status = 200 AND body IS NOT NULL"""
+
+    market = "CASE params['market'] WHEN '1' THEN 'TSE' WHEN '2' THEN 'IFB' END"
+    changes = records("share_changes", "instrumentShareChange",
+                      '{"dEven": "INTEGER", "lVal18AFC": "VARCHAR", "lVal30": "VARCHAR", '
+                      '"numberOfShareOld": "BIGINT", "numberOfShareNew": "BIGINT"}', f"{market} AS market")
+    adjust = records("price_adjustments", "priceAdjust",
+                     '{"dEven": "INTEGER", "pClosing": "DOUBLE", "pClosingNotAdjusted": "DOUBLE", '
+                     '"instrument": {"insCode": "VARCHAR", "lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}',
+                     f"{market} AS market")
+    watch = records("supervision", "supervision",
+                    '{"insCode": "VARCHAR", "reasons": "VARCHAR", '
+                    '"instrument": {"lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}', "params['list'] AS list_id")
+    return {
+        "share_changes": f"""
+            SELECT market, {D.yyyymmdd('r.dEven')} AS date, {D.jalali_text(D.yyyymmdd('r.dEven'))} AS date_jalali,
+                   {D.ticker_key('r.lVal18AFC')} AS ticker, {D.ticker_key('r.lVal30')} AS name,
+                   r.numberOfShareOld AS old_shares, r.numberOfShareNew AS new_shares
+            FROM ({changes})""",
+        "price_adjustments": f"""
+            SELECT market, r.instrument.insCode AS ins_code, {D.ticker_key('r.instrument.lVal18AFC')} AS ticker,
+                   {D.ticker_key('r.instrument.lVal30')} AS name, {D.yyyymmdd('r.dEven')} AS date,
+                   {D.jalali_text(D.yyyymmdd('r.dEven'))} AS date_jalali, r.pClosing AS close_price,
+                   r.pClosingNotAdjusted AS not_adjusted_close_price
+            FROM ({adjust})""",
+        "supervision_reasons": f"""
+            SELECT list_id, r.insCode AS ins_code, {D.ticker_key('r.instrument.lVal18AFC')} AS ticker,
+                   r.instrument.lVal30 AS name,
+                   unnest(CASE WHEN r.reasons IS NULL THEN [NULL::VARCHAR]
+                               ELSE list_filter(string_split(r.reasons, '<br>'), lambda x: x <> '') END) AS reason
+            FROM ({watch})""",
+    }
+
+
+REFERENCE_SQL = _reference_sql()
