@@ -277,8 +277,22 @@ def _reference_sql():
                CASE WHEN kind IS NULL THEN NULL WHEN suffix(kind, 'خ') THEN 'Call' ELSE 'Put' END AS type,
                last_price, last_price_ua
         FROM parsed"""
+    from sarraf.operators.equities import REFERENCE_SQL as EQUITY_SQL
+
+    history = f"""
+        WITH latest AS ({legs}), bars AS ({EQUITY_SQL["daily_price_bars"]}),
+        coded AS (SELECT DISTINCT ins_code FROM bars),
+        kept AS (
+            SELECT instrument_code AS contract_code, instrument_code_ua AS ua_code FROM latest
+            WHERE instrument_code IN (SELECT ins_code FROM coded) AND instrument_code_ua IN (SELECT ins_code FROM coded)),
+        roles AS (
+            SELECT contract_code, 'option' AS role, contract_code AS ins_code FROM kept
+            UNION ALL SELECT contract_code, 'underlying', ua_code FROM kept)
+        SELECT r.contract_code, r.role, r.ins_code, b.date, b.date_jalali, b.transaction_no AS trade_count,
+               b.volume, b.value, b.min_price, b.max_price, b.first_price, b.last_price, b.close_price
+        FROM roles r JOIN bars b ON b.ins_code = r.ins_code"""
     return {"option_board": board, "stacked_option_legs": stacked, "underlying_assets": underlying,
-            "contract_terms": terms}
+            "contract_terms": terms, "contract_history": history}
 
 
 REFERENCE_SQL = _reference_sql()
