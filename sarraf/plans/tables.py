@@ -91,7 +91,9 @@ def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequ
     spark = updates.sparkSession
     batch = latest_per_key(updates, keys, order)
     if exists(spark, path):
-        current = spark.read.parquet(path).select(*batch.columns)
+        # Reading with the batch's schema also works on a folder that holds only an interrupted,
+        # uncommitted write (its files stay under a hidden temporary folder).
+        current = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
         if partition_by:
             current = _touched(current, batch, partition_by)
         merged = latest_per_key(current.unionByName(batch), keys, order)
@@ -116,7 +118,8 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Se
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(keys))
     if exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys, *[p for p in partition_by if p not in keys])
+        stored = spark.read.schema(fresh.schema).parquet(path).select(
+            *keys, *[p for p in partition_by if p not in keys])
         if partition_by:
             stored = _touched(stored, fresh, partition_by)
         fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")

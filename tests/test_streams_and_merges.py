@@ -107,3 +107,16 @@ def test_priced_legs_pair_back(spark, sf, name):
         "batch_id", F.col("pair_code").alias("instrument_code_c"), "bsm_price", "p", "implied_volatility", "ivp")
     assert _sorted(joined) == _sorted(board.select("batch_id", "instrument_code_c", "bsm_price_c", "bsm_price_p",
                                                    "implied_volatility_c", "implied_volatility_p"))
+
+
+def test_merge_and_append_survive_an_interrupted_first_write(spark, sf):
+    prices = S.read(spark, sf, "daily_prices").limit(50)
+    rows = equities.shape_bars(prices, keep=["fetched_at", "batch_id"])
+    for action in ("merge", "append"):
+        path = tempfile.mkdtemp(prefix="sarraf-interrupted-") + "/t"
+        os.makedirs(os.path.join(path, "_temporary", "0"))  # what a job killed before its commit leaves behind
+        if action == "merge":
+            T.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"], ["date"])
+        else:
+            T.append_new(rows, path, ["ins_code", "date"], ["date"])
+        assert spark.read.parquet(path).count() == rows.dropDuplicates(["ins_code", "date"]).count()
