@@ -188,15 +188,24 @@ def np_bsm_price(spot, strike, years, rate, sigma, omega):
 
 
 def np_implied_volatility(spot, strike, years, rate, omega, premium,
-                          bracket=IV_BRACKET, steps=IV_STEPS):
+                          bracket=IV_BRACKET, steps=IV_STEPS, eligible=None):
     """Sigma in ``bracket`` at which the BSM price equals ``premium``; NaN where there is none.
 
     The price is increasing in sigma, so a bracketed root exists exactly when
     the premium lies between the prices at the two ends; bisection then
-    narrows the bracket to 5 / 2**steps.
+    narrows the bracket to 5 / 2**steps.  Only rows marked ``eligible`` (all
+    by default) are iterated; the others give NaN without any work.
     """
     spot, strike, years, rate, omega, premium = (
         np.asarray(a, dtype="float64") for a in (spot, strike, years, rate, omega, premium))
+    out = np.full(spot.shape, np.nan)
+    if eligible is not None:
+        rows = np.flatnonzero(np.asarray(eligible, dtype=bool))
+        if rows.size == 0:
+            return out
+        out[rows] = np_implied_volatility(spot[rows], strike[rows], years[rows], rate[rows], omega[rows],
+                                          premium[rows], bracket, steps)
+        return out
     lo = np.full(spot.shape, bracket[0])
     hi = np.full(spot.shape, bracket[1])
     with np.errstate(all="ignore"):
@@ -216,15 +225,21 @@ def np_implied_volatility(spot, strike, years, rate, omega, premium,
 
 @F.pandas_udf(DoubleType())
 def _implied_volatility_udf(spot: pd.Series, strike: pd.Series, years: pd.Series, rate: pd.Series,
-                            omega: pd.Series, premium: pd.Series) -> pd.Series:
-    return pd.Series(np_implied_volatility(spot, strike, years, rate, omega, premium))
+                            omega: pd.Series, premium: pd.Series, eligible: pd.Series) -> pd.Series:
+    return pd.Series(np_implied_volatility(spot, strike, years, rate, omega, premium,
+                                           eligible=eligible.fillna(False).to_numpy(dtype=bool)))
 
 
 def _implied_volatility(premium: str, call: bool) -> Column:
-    ok = F.expr(f"skip_reason IS NULL AND last_price_ua IS NOT NULL AND risk_free_rate IS NOT NULL "
-                f"AND {premium} > 0")
+    """Implied volatility of one leg; the solver runs only where the leg is priceable.
+
+    Python UDFs are evaluated for every row whatever the surrounding
+    condition, so the condition is passed in and masks the work itself.
+    """
+    ok = F.expr(f"coalesce(skip_reason IS NULL AND last_price_ua IS NOT NULL AND risk_free_rate IS NOT NULL "
+                f"AND {premium} > 0, false)")
     iv = _implied_volatility_udf(F.col("last_price_ua"), F.col("strike_price").cast("double"), F.col("_t"),
-                                 F.col("risk_free_rate"), F.lit(1.0 if call else -1.0), F.col(premium))
+                                 F.col("risk_free_rate"), F.lit(1.0 if call else -1.0), F.col(premium), ok)
     return F.when(ok, iv)
 
 
