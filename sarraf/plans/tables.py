@@ -63,20 +63,23 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: st
 
 
 def _touched(current: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` in the partitions that ``batch`` touches.
+    """Rows of ``current`` in the partitions that ``batch`` touches (or a few more).
 
-    With one partition column the touched values (a batch covers a bounded
-    set of days) become a literal ``isin`` filter, which prunes partitions
-    at planning time; otherwise a semi-join on the partition columns.
+    Each partition column gets a literal ``isin`` of the values the batch
+    holds (a batch covers a bounded set of days and buckets), which prunes
+    partitions at planning time.  With several columns this selects the
+    product of the touched values; every selected partition is rewritten
+    whole, so the extra ones come back unchanged.
     """
-    if len(partition_by) == 1:
-        column = partition_by[0]
-        values = [r[0] for r in batch.select(column).distinct().collect()]
-        touched = F.col(column).isin([v for v in values if v is not None])
-        if any(v is None for v in values):
-            touched = touched | F.col(column).isNull()
-        return current.filter(touched)
-    return current.join(batch.select(*partition_by).distinct(), list(partition_by), "left_semi")
+    touched = F.lit(True)
+    for name in partition_by:
+        values = [r[0] for r in batch.select(name).distinct().collect()]
+        plain = [v for v in values if v is not None]
+        cond = F.col(name).isin(plain) if plain else F.lit(False)
+        if len(plain) < len(values):
+            cond = cond | F.col(name).isNull()
+        touched = touched & cond
+    return current.filter(touched)
 
 
 def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],

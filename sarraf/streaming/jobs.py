@@ -51,22 +51,30 @@ def option_board_stream(spark: SparkSession, source: str, table: str, checkpoint
 # ---------------------------------------------------------------- intraday trades
 
 TRADE_TABLE_COLUMNS = equities.TICK_COLUMNS + ["fetched_at"]
+# Hash buckets per trading day of the trades table at full market scale (16-64): a late trade then
+# rewrites one bucket of its day instead of the whole day.  The count is fixed when a table is created.
+LARGE_MARKET_TRADE_BUCKETS = 32
 
 
 def intraday_trades_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           available_now: bool = True, max_files_per_trigger: int | None = None,
+                           buckets: int = 1) -> StreamingQuery:
     """Keep one row per (ins_code, date, trade_no) holding its latest fetched copy.
 
     Each micro-batch is reduced to its latest copy per trade, then merged
-    into the date partitions it touches; arrival order and lateness do not
-    matter, and a hot instrument is spread by trade number.
+    into the (date, bucket) partitions it touches, the bucket being a hash of
+    the instrument modulo ``buckets`` (keep it fixed for a table; use
+    ``LARGE_MARKET_TRADE_BUCKETS`` when a day of trades is large).  Arrival
+    order and lateness do not matter, a late trade rewrites one bucket of its
+    day, and a hot instrument is spread by trade number within the shuffle.
     """
     trades = S.read_stream(spark, source, "intraday_trades", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["ins_code", "d_even", "n_tran"], ["fetched_at"])
-        shaped = equities.shape_trade_ticks(latest, keep=["fetched_at"])
-        T.merge_latest(shaped, table, ["ins_code", "date", "trade_no"], ["fetched_at"], ["date"])
+        shaped = equities.shape_trade_ticks(latest, keep=["fetched_at"]).withColumn(
+            "bucket", F.pmod(F.xxhash64("ins_code"), F.lit(int(buckets))).cast("int"))
+        T.merge_latest(shaped, table, ["ins_code", "date", "trade_no"], ["fetched_at"], ["date", "bucket"])
 
     return _start(trades, handle, checkpoint, available_now, "intraday_trades_stream")
 

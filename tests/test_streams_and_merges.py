@@ -120,3 +120,18 @@ def test_merge_and_append_survive_an_interrupted_first_write(spark, sf):
         else:
             T.append_new(rows, path, ["ins_code", "date"], ["date"])
         assert spark.read.parquet(path).count() == rows.dropDuplicates(["ins_code", "date"]).count()
+
+
+def test_bucketed_trade_table_gives_the_same_rows(spark, sf):
+    trades = S.read(spark, sf, "intraday_trades")
+    days = [r[0] for r in trades.select("d_even").distinct().orderBy("d_even").limit(8).collect()]
+    few = trades.filter(F.col("d_even").isin(days))
+    landing = tempfile.mkdtemp(prefix="sarraf-landing-")
+    few.write.parquet(f"{landing}/intraday_trades.parquet")
+    few.limit(40).write.mode("append").parquet(f"{landing}/intraday_trades.parquet")
+    out = tempfile.mkdtemp(prefix="sarraf-out-")
+    query = streams.intraday_trades_stream(spark, landing, f"{out}/t", f"{out}/c", max_files_per_trigger=1,
+                                           buckets=3)
+    streams.run_to_end(query)
+    got = spark.read.parquet(f"{out}/t").select(*equities.TICK_COLUMNS)
+    assert _sorted(got) == _sorted(equities.intraday_trade_ticks(few))
