@@ -122,7 +122,24 @@ def _reference_sql():
     watch = records("supervision", "supervision",
                     '{"insCode": "VARCHAR", "reasons": "VARCHAR", '
                     '"instrument": {"lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}', "params['list'] AS list_id")
+    flat = "json_transform(body, '{\"d\": [[\"DOUBLE\"]]}').d"
+    nested = "json_transform(body, '{\"d\": [[[\"DOUBLE\"]]]}').d[1]"
+    good = f"""
+        SELECT params['index'] AS index_name, fetched_at, payload_id,
+               CASE WHEN params['index'] = '{NESTED_INDEX}' THEN {nested} ELSE {flat} END AS series
+        FROM payloads WHERE feed = 'otc_index' AND status = 200 AND body IS NOT NULL"""
+    otc = f"""
+        WITH good AS ({good}), latest AS (
+            SELECT * FROM good WHERE series IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY index_name ORDER BY fetched_at DESC, payload_id DESC) = 1),
+        points AS (SELECT index_name, unnest(series) AS p FROM latest)
+        SELECT index_name, CAST(p[1] AS BIGINT) AS epoch_ms,
+               DATE '1970-01-01' + CAST(floor(CAST(p[1] AS BIGINT) / 86400000) AS INTEGER) AS g_date,
+               {D.jalali_text("DATE '1970-01-01' + CAST(floor(CAST(p[1] AS BIGINT) / 86400000) AS INTEGER)")} AS j_date,
+               p[2] AS level
+        FROM points"""
     return {
+        "otc_index_history": otc,
         "share_changes": f"""
             SELECT market, {D.yyyymmdd('r.dEven')} AS date, {D.jalali_text(D.yyyymmdd('r.dEven'))} AS date_jalali,
                    {D.ticker_key('r.lVal18AFC')} AS ticker, {D.ticker_key('r.lVal30')} AS name,

@@ -51,3 +51,17 @@ def register_lookups(payloads: DataFrame) -> DataFrame:
     entries = r.select(F.inline(lists)).filter(F.col("code").isNotNull())
     return entries.groupBy("list", "code").agg(F.min("label").alias("label"),
                                               F.count("*").alias("n_institutions"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
+
+def _reference_sql():
+    fields = ", ".join(f'"{f}": "VARCHAR"' for f, _ in INSTITUTION_FIELDS)
+    cols = ", ".join(f"r.{f} AS {a}" for f, a in INSTITUTION_FIELDS)
+    return {"institutions": f"""
+        SELECT {cols} FROM (
+            SELECT unnest(json_transform(body, '{{"data": [{{{fields}}}]}}').data) AS r
+            FROM payloads WHERE feed = 'institutions' AND status = 200 AND body IS NOT NULL)"""}
+
+
+REFERENCE_SQL = _reference_sql()
