@@ -10,7 +10,6 @@ the work always grows with the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sarraf.operators import bonds, commodities, equities, indexes, market_feeds, options, otc, pricing, register
 from sarraf.plans import tables as plan_tables
