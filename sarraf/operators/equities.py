@@ -282,6 +282,19 @@ def _reference_sql():
                    CAST(split_part({D.jalali_text('date')}, '-', 3) AS INTEGER) AS jalali_day,
                    isodow(date) AS iso_weekday, n_instruments
             FROM days WHERE date IS NOT NULL""",
+        "resolve_instruments": f"""
+            WITH keys AS (SELECT DISTINCT ticker_ua AS search_key FROM option_quotes),
+                 matches AS (SELECT {D.ticker_key('ticker')} AS k, min(ins_code) AS ins_code FROM instruments
+                             WHERE trade_type = 'Ordinary' GROUP BY 1)
+            SELECT search_key, 'Ordinary' AS trade_type, m.ins_code
+            FROM keys LEFT JOIN matches m ON m.k = {D.ticker_key('search_key')}""",
+        "static_dimensions": f"""
+            WITH codes AS (
+                SELECT 'paper_type' AS kind, {D.ticker_key('paper_type')} AS code, ins_code FROM instruments
+                UNION ALL
+                SELECT 'industry_group', {D.ticker_key('industry_code')}, ins_code FROM instruments)
+            SELECT kind, code, count(DISTINCT ins_code) AS n_instruments FROM codes WHERE code IS NOT NULL
+            GROUP BY 1, 2""",
         "intraday_trade_ticks": f"""
             WITH latest AS (
                 SELECT * FROM intraday_trades

@@ -291,8 +291,18 @@ def _reference_sql():
         SELECT r.contract_code, r.role, r.ins_code, b.date, b.date_jalali, b.transaction_no AS trade_count,
                b.volume, b.value, b.min_price, b.max_price, b.first_price, b.last_price, b.close_price
         FROM roles r JOIN bars b ON b.ins_code = r.ins_code"""
+    chain = f"""
+        SELECT * FROM ({board})
+        WHERE {D.ticker_key('ticker_ua')} IN (SELECT {D.ticker_key('ticker')} FROM instruments)"""
+    current = f"""
+        SELECT {', '.join(c if c not in ('snapshot_date', 'end_date') else
+                          ('CAST(fetched_at AS DATE) AS snapshot_date' if c == 'snapshot_date'
+                           else D.yyyymmdd('end_date') + ' AS end_date') for c in LATEST_BOARD_COLUMNS)}
+        FROM option_quotes
+        QUALIFY row_number() OVER (PARTITION BY instrument_code_c ORDER BY fetched_at DESC, batch_id DESC) = 1"""
     return {"option_board": board, "stacked_option_legs": stacked, "underlying_assets": underlying,
-            "contract_terms": terms, "contract_history": history}
+            "contract_terms": terms, "contract_history": history, "option_chain": chain,
+            "latest_option_board": current}
 
 
 REFERENCE_SQL = _reference_sql()
