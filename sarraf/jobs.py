@@ -258,22 +258,13 @@ def register_lookups(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- OTC grids
 
 def html_grid_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Rows of every landed grid page: each feed's pages with that feed's table suffix."""
-    payloads = _read(spark, base, "payloads")
-    parts = [otc.html_grid_rows(payloads, feed, suffix) for feed, suffix in otc.GRIDS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows of every landed grid page: each feed's pages with that feed's table suffix, in one parse."""
+    return otc.html_grid_rows(_read(spark, base, "payloads"), otc.GRIDS)
 
 
 def merge_grid_pages(spark: SparkSession, base: str) -> DataFrame:
-    payloads = _read(spark, base, "payloads")
-    parts = [otc.merge_grid_pages(payloads, feed, suffix) for feed, suffix in otc.GRIDS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Pages of every grid crawl merged up to its first empty or repeated page, all grid feeds in one parse."""
+    return otc.merge_grid_pages(_read(spark, base, "payloads"), otc.GRIDS)
 
 
 def standard_instruments(spark: SparkSession, base: str) -> DataFrame:

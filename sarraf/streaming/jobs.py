@@ -143,11 +143,10 @@ def triage(payloads: DataFrame) -> DataFrame:
     parsed_json = classified.filter((F.col("outcome") == "parsed") & is_json_feed) \
         .withColumn("n_records", json_count)
 
-    html_parts = []
-    for feed, suffix in HTML_GRID_SUFFIX.items():
-        pages = classified.filter((F.col("outcome") == "parsed") & (F.col("feed") == feed))
-        counted = H.grid_pages(pages, feed, suffix).select("payload_id", F.col("n_rows").cast("long").alias("n_records"))
-        html_parts.append(pages.drop("body").join(counted, "payload_id"))
+    grid_pages = classified.filter((F.col("outcome") == "parsed") & F.col("feed").isin(*HTML_GRID_SUFFIX))
+    counted = H.grid_pages(grid_pages, HTML_GRID_SUFFIX).select(
+        "payload_id", F.col("n_rows").cast("long").alias("n_records"))
+    html_parts = [grid_pages.drop("body").join(counted, "payload_id")]
     panels = classified.filter((F.col("outcome") == "parsed") & (F.col("feed") == "instrument_detail")) \
         .withColumn("n_records", F.lit(0).cast("long"))
     quarantined = classified.filter(F.col("outcome") == "quarantined").withColumn(
