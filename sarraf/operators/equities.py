@@ -117,6 +117,7 @@ def shape_trade_ticks(latest: DataFrame, keep: list[str] = ()) -> DataFrame:
     dated = latest.select(
         *keep,
         "ins_code",
+        "h_even",
         jalali.yyyymmdd_to_date(F.col("d_even")).alias("date"),
         F.col("n_tran").alias("trade_no"),
         time_of_day(F.col("h_even")).alias("time"),
@@ -124,9 +125,12 @@ def shape_trade_ticks(latest: DataFrame, keep: list[str] = ()) -> DataFrame:
         F.col("p_tran").alias("price"),
         (F.col("canceled") == 1).alias("canceled"),
     )
-    stamped = dated.withColumn("trade_ts", F.try_to_timestamp(
-        F.concat_ws(" ", F.col("date").cast("string"), F.col("time")),
-        F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+    # built from its parts, so no session time zone takes part
+    hms = F.lpad(F.col("h_even").cast("string"), 6, "0")
+    stamped = dated.withColumn("trade_ts", F.try_make_timestamp_ntz(
+        F.year("date"), F.month("date"), F.dayofmonth("date"),
+        F.substring(hms, 1, 2).cast("int"), F.substring(hms, 3, 2).cast("int"),
+        F.substring(hms, 5, 2).cast("decimal(8,6)")))
     return jalali.with_twins(stamped, {"date": "date_jalali"}, TICK_COLUMNS + list(keep))
 
 
