@@ -11,7 +11,6 @@ write never reads the files it replaces.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -24,11 +23,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a private one is made only when none is configured."""
+    """The session's shared checkpoint folder; without one, a folder in the warehouse, which executors share too."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
-        current = tempfile.mkdtemp(prefix="sarraf-checkpoints-")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
@@ -59,7 +58,16 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result under the shared folder and go on from the written table.
+
+    Cuts the lineage: lost executors re-read files instead of repeating the
+    work, and several consumers share one computation.
+    """
+    return publish(df, new_location(df.sparkSession, name))
 
 
 def _touched(current: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
