@@ -132,6 +132,7 @@ def read_token_files(blocks: DataFrame) -> DataFrame:
     order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
-    placed = blocks.join(parts, "part").select(
+    # `parts` has a row for each partition that was written, so a copy for each task stays small; blocks stay in place.
+    placed = blocks.join(F.broadcast(parts), "part").select(
         (F.col("before") + F.col("first")).alias("start"), "doc_ids", "lengths", "words", "escapes")
     return placed.mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
