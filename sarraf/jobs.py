@@ -315,7 +315,8 @@ def published_daily_price_bars(spark: SparkSession, base: str) -> DataFrame:
     """Bars merged into a bars table partitioned by date, keyed by (ins_code, date), latest fetch wins."""
     path = _folder(spark, "daily_price_bars")
     rows = equities.shape_bars(_read(spark, base, "daily_prices"), keep=["fetched_at", "batch_id"])
-    table = plan_tables.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"], ["date"])
+    table = plan_tables.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"],
+                                     F.col("batch_id"), ["date"])
     return table.select(*equities.BAR_COLUMNS)
 
 
@@ -323,7 +324,8 @@ def latest_option_board(spark: SparkSession, base: str) -> DataFrame:
     """Current-board table: snapshot rows merged by pair code, latest fetch (then batch) wins."""
     path = _folder(spark, "latest_option_board")
     rows = options.current_board_columns(_read(spark, base, "option_quotes"))
-    return plan_tables.merge_latest(rows, path, ["instrument_code_c"], ["fetched_at", "batch_id"])
+    return plan_tables.merge_latest(rows, path, ["instrument_code_c"], ["fetched_at", "batch_id"],
+                                    F.col("batch_id"))
 
 
 def published_option_board(spark: SparkSession, base: str) -> DataFrame:
@@ -360,12 +362,12 @@ def option_board_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def intraday_trades_stream(spark: SparkSession, base: str) -> DataFrame:
     path = _drain(spark, streams.intraday_trades_stream, base, "intraday_trades_stream")
-    return spark.read.parquet(path).select(*equities.TICK_COLUMNS)
+    return plan_tables.read_merged(spark, path, streams.TRADE_KEYS, streams.TRADE_ORDER).select(*equities.TICK_COLUMNS)
 
 
 def index_status_stream(spark: SparkSession, base: str) -> DataFrame:
     path = _drain(spark, streams.index_status_stream, base, "index_status_stream")
-    return spark.read.parquet(path).select(*indexes.STATUS_COLUMNS)
+    return plan_tables.read_merged(spark, path, streams.STATUS_KEYS, streams.STATUS_ORDER).select(*indexes.STATUS_COLUMNS)
 
 
 def landing_triage_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sarraf.functions import jalali
+from sarraf.sources.payloads import is_json
 
 # Earliest Jalali date each feed accepts.
 FLOORS = {
@@ -157,10 +158,10 @@ def typed_stats(stats: DataFrame, feed: str) -> DataFrame:
 
 def _stats_job(stats: DataFrame, feed: str, extra: list[str], start, end, as_of, only_active=False,
                end_before_as_of=False) -> DataFrame:
-    rows = typed_stats(stats, feed)
+    rows = _in_range(typed_stats(stats, feed), start, end, feed, as_of, end_before_as_of=end_before_as_of,
+                     only_active=only_active)
     if only_active:
         rows = rows.filter(F.col("is_active") == 1)
-    rows = _in_range(rows, start, end, feed, as_of, end_before_as_of=end_before_as_of, only_active=only_active)
     rows = rows.withColumn("is_active", F.col("is_active_flag"))
     return rows.select(*STAT_COLUMNS, *extra)
 
@@ -204,7 +205,7 @@ def _is_list_payload() -> F.Column:
     # A string field keeps a nested list as its JSON text, and a JSON string as its content,
     # so one length test accepts both ``"d": [...]`` and ``"d": "[...]"``.
     d = F.from_json(F.col("body"), "d string").getField("d")
-    return (F.col("status") == 200) & F.json_array_length(d).isNotNull()
+    return (F.col("status") == 200) & is_json(F.col("body")) & F.json_array_length(d).isNotNull()
 
 
 def reconcile_trade_windows(payloads: DataFrame, strict: bool = False) -> DataFrame:

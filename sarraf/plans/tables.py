@@ -2,11 +2,10 @@
 
 Results are Parquet tables under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), so every executor and a restarted job see the
-same files.  Merges are idempotent: a key keeps the row that is greatest by
-the given order, so replaying a batch, or merging batches in any order,
-leaves the same table.  Only the partitions a batch touches are read and
-rewritten, and the merged rows are checkpointed before the overwrite so the
-write never reads the files it replaces.
+same files.  Maintained tables keep the rows of each batch apart and readers
+take the greatest row of a key by the given order, so replaying a batch,
+merging batches in any order or stopping in the middle of a write leaves the
+stored rows as they were.
 """
 
 from __future__ import annotations
@@ -14,12 +13,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sarraf.functions.rows import latest_per_key
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Partition column that tells merged batches apart.
+BATCH = "merged_batch"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -90,34 +91,27 @@ def _touched(current: DataFrame, batch: DataFrame, partition_by: Sequence[str])
     return current.filter(touched)
 
 
-def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
+def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], batch,
                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``: per key, the greatest row by ``order`` wins.
+    """Merge ``updates`` into the table at ``path``; return the table: per key, the greatest row by ``order``.
 
-    ``partition_by`` columns must be functions of the key, so a key's rows
-    always fall in one partition; then only the partitions present in
-    ``updates`` are read and rewritten (dynamic partition overwrite).
-    Returns the table as read back.
+    ``batch`` names the batch (a value, or a column if ``updates`` holds
+    several).  Each batch has files of its own below ``partition_by``, which
+    merging it again replaces.  Files of other batches are never touched, so
+    an interrupted write loses nothing that was stored.
     """
-    spark = updates.sparkSession
-    batch = latest_per_key(updates, keys, order)
-    if exists(spark, path):
-        # Reading with the batch's schema also works on a folder that holds only an interrupted,
-        # uncommitted write (its files stay under a hidden temporary folder).
-        current = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
-        if partition_by:
-            current = _touched(current, batch, partition_by)
-        merged = latest_per_key(current.unionByName(batch), keys, order)
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = batch
-    writer_df = merged.hint("rebalance", *partition_by) if partition_by else merged
-    writer = writer_df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path).select(*updates.columns)
+    batch = batch if isinstance(batch, Column) else F.lit(str(batch))
+    rows = latest_per_key(updates.withColumn(BATCH, batch.cast("string")), [*keys, BATCH], order)
+    parts = [*partition_by, BATCH]
+    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+    return read_merged(updates.sparkSession, path, keys, order, rows.schema).select(*updates.columns)
+
+
+def read_merged(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema=None) -> DataFrame:
+    """A table kept by ``merge_latest``: per key, the greatest row by ``order`` of all batches."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return latest_per_key(reader.parquet(path), keys, order).drop(BATCH)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:

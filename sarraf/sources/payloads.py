@@ -22,6 +22,11 @@ RECORD_KEYS = {"otc_index": "d", "physical_window": "d", "price_adjustments": "p
                "share_changes": "instrumentShareChange", "supervision": "supervision", "institutions": "data"}
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value, without other text after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def of_feed(payloads: DataFrame, feed: str | tuple[str, ...], ok_only: bool = False) -> DataFrame:
     feeds = (feed,) if isinstance(feed, str) else tuple(feed)
     rows = payloads.filter(F.col("feed").isin(*feeds))

@@ -51,37 +51,30 @@ def option_board_stream(spark: SparkSession, source: str, table: str, checkpoint
 # ---------------------------------------------------------------- intraday trades
 
 TRADE_TABLE_COLUMNS = equities.TICK_COLUMNS + ["fetched_at"]
-# Hash buckets per trading day of the trades table at full market scale (16-64): a late trade then
-# rewrites one bucket of its day instead of the whole day.  The count is fixed when a table is created.
-LARGE_MARKET_TRADE_BUCKETS = 32
+TRADE_KEYS, TRADE_ORDER = ["ins_code", "date", "trade_no"], ["fetched_at"]
 
 
 def intraday_trades_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           available_now: bool = True, max_files_per_trigger: int | None = None,
-                           buckets: int = 1) -> StreamingQuery:
-    """Keep one row per (ins_code, date, trade_no) holding its latest fetched copy.
-
-    Each micro-batch is reduced to its latest copy per trade, then merged
-    into the (date, bucket) partitions it touches, the bucket being a hash of
-    the instrument modulo ``buckets`` (keep it fixed for a table; use
-    ``LARGE_MARKET_TRADE_BUCKETS`` when a day of trades is large).  Arrival
-    order and lateness do not matter, a late trade rewrites one bucket of its
-    day, and a hot instrument is spread by trade number within the shuffle.
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the latest fetched copy of each trade (ins_code, date, trade_no).
+
+    Each micro-batch adds its own files to the days it touches, so a late
+    trade rewrites nothing; ``tables.read_merged`` picks the latest copies.
     """
     trades = S.read_stream(spark, source, "intraday_trades", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["ins_code", "d_even", "n_tran"], ["fetched_at"])
-        shaped = equities.shape_trade_ticks(latest, keep=["fetched_at"]).withColumn(
-            "bucket", F.pmod(F.xxhash64("ins_code"), F.lit(int(buckets))).cast("int"))
-        T.merge_latest(shaped, table, ["ins_code", "date", "trade_no"], ["fetched_at"], ["date", "bucket"])
+        shaped = equities.shape_trade_ticks(latest, keep=["fetched_at"])
+        T.merge_latest(shaped, table, TRADE_KEYS, TRADE_ORDER, batch_id, ["date"])
 
     return _start(trades, handle, checkpoint, available_now, "intraday_trades_stream")
 
 
 # ---------------------------------------------------------------- index status
 
-STATUS_TABLE_COLUMNS = indexes.STATUS_COLUMNS + ["d_even", "h_even"]
+STATUS_KEYS, STATUS_ORDER = ["index_code"], ["d_even", "h_even"]
+STATUS_TABLE_COLUMNS = indexes.STATUS_COLUMNS + STATUS_ORDER
 
 
 def index_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -101,7 +94,7 @@ def index_status_stream(spark: SparkSession, source: str, table: str, checkpoint
         flat = batch.select("ins_code", "t.*")
         shaped = indexes.shape_status(flat).join(
             flat.select(F.col("ins_code").alias("index_code"), "d_even", "h_even"), "index_code")
-        T.merge_latest(shaped.select(*STATUS_TABLE_COLUMNS), table, ["index_code"], ["d_even", "h_even"])
+        T.merge_latest(shaped.select(*STATUS_TABLE_COLUMNS), table, STATUS_KEYS, STATUS_ORDER, batch_id)
 
     return _start(latest, handle, checkpoint, available_now, "index_status_stream", output_mode="update")
 
@@ -127,10 +120,9 @@ def triage(payloads: DataFrame) -> DataFrame:
     from sarraf.sources import html as H
 
     is_json_feed = F.col("feed").isin(*P.JSON_FEEDS)
-    valid_json = F.get_json_object(F.col("body"), "$").isNotNull()
     reason = (F.when(F.col("status") != 200, "http_error")
-              .when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), "empty")
-              .when(is_json_feed & (F.col("feed") != "crowdfunding_description") & ~valid_json, "bad_json"))
+              .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), "empty")
+              .when(is_json_feed & (F.col("feed") != "crowdfunding_description") & ~P.is_json(F.col("body")), "bad_json"))
     classified = payloads.withColumn("reason", reason).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined"))
 
@@ -160,9 +152,28 @@ def triage(payloads: DataFrame) -> DataFrame:
     return out.unionByName(other_html.withColumn("n_records", F.lit(0).cast("long")).select(*TRIAGE_COLUMNS))
 
 
+def parsed_records(payloads: DataFrame) -> DataFrame:
+    """Records of good responses, as JSON: payload_id, feed, ``record_no`` from 0 and ``record``.
+
+    A record is an element of a JSON body's record array or the cells of a
+    grid row; a description is one record, its body as it came.
+    """
+    from sarraf.sources import html as H
+
+    listed = F.coalesce(*[F.when(F.col("feed") == feed, F.get_json_object("body", f"$.{key}"))
+                          for feed, key in P.RECORD_KEYS.items()])
+    records = F.when(F.col("feed") == "crowdfunding_description", F.array("body")).otherwise(
+        F.from_json(listed, "array<string>"))
+    bodies = payloads.filter(F.col("feed").isin(*P.JSON_FEEDS)).select(
+        "payload_id", "feed", F.posexplode(records).alias("record_no", "record"))
+    pages = H.grid_pages(payloads.filter(F.col("feed").isin(*HTML_GRID_SUFFIX)), HTML_GRID_SUFFIX)
+    rows = pages.select("payload_id", "feed", F.posexplode("rows").alias("record_no", "row"))
+    return bodies.unionByName(rows.select("payload_id", "feed", "record_no", F.to_json("row.cells").alias("record")))
+
+
 def landing_triage_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Route each landed response: triage rows, quarantined responses and parsed bodies per feed.
+    """Route each landed response: triage rows, quarantined responses and parsed records per feed.
 
     Writes ``<folder>/triage``, ``<folder>/quarantine`` and
     ``<folder>/parsed/feed=<feed>``; each micro-batch writes its own
@@ -174,8 +185,7 @@ def landing_triage_stream(spark: SparkSession, source: str, folder: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            result = triage(batch)
-            result = result.withColumn("batch", F.lit(batch_id))
+            result = triage(batch).withColumn("batch", F.lit(batch_id)).persist()
             (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(f"{folder}/triage"))
             outcome = result.select("payload_id", "outcome")
@@ -183,9 +193,10 @@ def landing_triage_stream(spark: SparkSession, source: str, folder: str, checkpo
             (kept.filter(F.col("outcome") == "quarantined").drop("outcome").withColumn("batch", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(f"{folder}/quarantine"))
-            (kept.filter(F.col("outcome") == "parsed").drop("outcome").withColumn("batch", F.lit(batch_id))
+            (parsed_records(kept.filter(F.col("outcome") == "parsed")).withColumn("batch", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("feed", "batch").parquet(f"{folder}/parsed"))
+            result.unpersist()
         finally:
             batch.unpersist()
 

@@ -47,7 +47,7 @@ def test_intraday_stream_keeps_latest_copy(spark, sf):
     out = tempfile.mkdtemp(prefix="sarraf-out-")
     query = streams.intraday_trades_stream(spark, landing, f"{out}/t", f"{out}/c", max_files_per_trigger=1)
     streams.run_to_end(query)
-    got = spark.read.parquet(f"{out}/t").select(*equities.TICK_COLUMNS)
+    got = T.read_merged(spark, f"{out}/t", streams.TRADE_KEYS, streams.TRADE_ORDER).select(*equities.TICK_COLUMNS)
     assert _sorted(got) == _sorted(jobs.intraday_trade_ticks(spark, sf))
 
 
@@ -55,7 +55,7 @@ def test_index_status_stream_equals_batch(spark, sf):
     landing = _split_landing(spark, sf, "index_ticks", 2)
     out = tempfile.mkdtemp(prefix="sarraf-out-")
     streams.run_to_end(streams.index_status_stream(spark, landing, f"{out}/s", f"{out}/c", max_files_per_trigger=1))
-    got = spark.read.parquet(f"{out}/s").select(*indexes.STATUS_COLUMNS)
+    got = T.read_merged(spark, f"{out}/s", streams.STATUS_KEYS, streams.STATUS_ORDER).select(*indexes.STATUS_COLUMNS)
     assert _sorted(got) == _sorted(jobs.index_status(spark, sf))
 
 
@@ -81,9 +81,9 @@ def test_merge_is_idempotent_and_order_free(spark, sf):
     for order in (batches, list(reversed(batches)), batches + batches[:1]):
         path = tempfile.mkdtemp(prefix="sarraf-merge-") + "/bars"
         for b in order:
-            T.merge_latest(rows.filter(F.col("batch_id") == b), path, ["ins_code", "date"],
-                           ["fetched_at", "batch_id"], ["date"])
-        results.append(_sorted(spark.read.parquet(path).select(*equities.BAR_COLUMNS)))
+            table = T.merge_latest(rows.filter(F.col("batch_id") == b), path, ["ins_code", "date"],
+                                   ["fetched_at", "batch_id"], b, ["date"])
+        results.append(_sorted(table.select(*equities.BAR_COLUMNS)))
     once = _sorted(equities.daily_price_bars(prices.filter(F.col("batch_id").isin(batches))))
     assert results[0] == results[1] == results[2] == once
 
@@ -116,22 +116,21 @@ def test_merge_and_append_survive_an_interrupted_first_write(spark, sf):
         path = tempfile.mkdtemp(prefix="sarraf-interrupted-") + "/t"
         os.makedirs(os.path.join(path, "_temporary", "0"))  # what a job killed before its commit leaves behind
         if action == "merge":
-            T.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"], ["date"])
+            T.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"], "b", ["date"])
         else:
             T.append_new(rows, path, ["ins_code", "date"], ["date"])
         assert spark.read.parquet(path).count() == rows.dropDuplicates(["ins_code", "date"]).count()
 
 
-def test_bucketed_trade_table_gives_the_same_rows(spark, sf):
-    trades = S.read(spark, sf, "intraday_trades")
-    days = [r[0] for r in trades.select("d_even").distinct().orderBy("d_even").limit(8).collect()]
-    few = trades.filter(F.col("d_even").isin(days))
-    landing = tempfile.mkdtemp(prefix="sarraf-landing-")
-    few.write.parquet(f"{landing}/intraday_trades.parquet")
-    few.limit(40).write.mode("append").parquet(f"{landing}/intraday_trades.parquet")
-    out = tempfile.mkdtemp(prefix="sarraf-out-")
-    query = streams.intraday_trades_stream(spark, landing, f"{out}/t", f"{out}/c", max_files_per_trigger=1,
-                                           buckets=3)
-    streams.run_to_end(query)
-    got = spark.read.parquet(f"{out}/t").select(*equities.TICK_COLUMNS)
-    assert _sorted(got) == _sorted(equities.intraday_trade_ticks(few))
+def test_a_failed_merge_loses_no_stored_row(spark):
+    stored = spark.createDataFrame([(i, 1, "old") for i in range(8)], "key long, version int, value string")
+    path = tempfile.mkdtemp(prefix="sarraf-failed-") + "/t"
+    T.merge_latest(stored, path, ["key"], ["version"], "first")
+    later = spark.createDataFrame([(0, 2, "new")], stored.schema)
+    failing = later.withColumn("value", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        T.merge_latest(failing, path, ["key"], ["version"], "second")
+    assert T.read_merged(spark, path, ["key"], ["version"]).count() == 8
+    for _ in range(2):
+        table = T.merge_latest(later, path, ["key"], ["version"], "second")
+        assert sorted((r.key, r.value) for r in table.collect()) == [(0, "new"), *[(i, "old") for i in range(1, 8)]]
