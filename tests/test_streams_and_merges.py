@@ -134,3 +134,11 @@ def test_a_failed_merge_loses_no_stored_row(spark):
     for _ in range(2):
         table = T.merge_latest(later, path, ["key"], ["version"], "second")
         assert sorted((r.key, r.value) for r in table.collect()) == [(0, "new"), *[(i, "old") for i in range(1, 8)]]
+
+
+def test_latest_board_is_merged_from_all_batches(spark, sf):
+    got = {r.instrument_code_c: r for r in jobs.latest_option_board(spark, sf).collect()}
+    newest = {}
+    for r in S.read(spark, sf, "option_quotes").select("instrument_code_c", "fetched_at", "batch_id").collect():
+        newest[r[0]] = max(newest.get(r[0], (r[1], r[2])), (r[1], r[2]))
+    assert {k: (r.fetched_at, r.batch_id) for k, r in got.items()} == newest
