@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sarraf.operators import bonds, commodities, equities, indexes, market_feeds, options, otc, pricing, register
+from sarraf.operators import bonds, commodities, equities, equity_reports, indexes, market_feeds, options, otc, pricing, register
 from sarraf.plans import tables as plan_tables
 from sarraf.sources import tables
 from sarraf.streaming import jobs as streams
@@ -22,6 +22,11 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return tables.read(spark, base, name)
 
 
+def _bar_days(spark: SparkSession, base: str) -> DataFrame:
+    """Instrument and date of all bars, copies included: enough to tell where there is a bar."""
+    return equities.shape_bars(_read(spark, base, "daily_prices")).select("ins_code", "date")
+
+
 def _bars(spark: SparkSession, base: str) -> DataFrame:
     return equities.daily_price_bars(_read(spark, base, "daily_prices"))
 
@@ -60,6 +65,16 @@ def implied_volatility(spark: SparkSession, base: str) -> DataFrame:
                                       _read(spark, base, "bond_quotes"))
 
 
+def realized_vs_implied(spark: SparkSession, base: str) -> DataFrame:
+    return pricing.realized_vs_implied(_read(spark, base, "option_quotes"), _bars(spark, base),
+                                       _read(spark, base, "bond_quotes"))
+
+
+def option_surface(spark: SparkSession, base: str) -> DataFrame:
+    return pricing.option_surface(_read(spark, base, "option_quotes"), _bars(spark, base),
+                                  _read(spark, base, "bond_quotes"))
+
+
 def historical_volatility(spark: SparkSession, base: str) -> DataFrame:
     return pricing.historical_volatility(_bars(spark, base))
 
@@ -87,7 +102,8 @@ def contract_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def contract_history(spark: SparkSession, base: str) -> DataFrame:
-    return options.contract_history(_read(spark, base, "option_quotes"), _bars(spark, base))
+    return options.contract_history(_read(spark, base, "option_quotes"), _bars(spark, base),
+                                    bar_days=_bar_days(spark, base))
 
 
 # ---------------------------------------------------------------- bonds
@@ -104,6 +120,10 @@ def risk_free_rate(spark: SparkSession, base: str) -> DataFrame:
     return bonds.risk_free_rate(bonds.zero_coupon_bonds(_read(spark, base, "bond_quotes")))
 
 
+def treasury_yield_curve(spark: SparkSession, base: str) -> DataFrame:
+    return bonds.treasury_yield_curve(bonds.zero_coupon_bonds(_read(spark, base, "bond_quotes")))
+
+
 # ---------------------------------------------------------------- equities
 
 def daily_price_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -138,11 +158,11 @@ def market_caps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shareholder_history(spark: SparkSession, base: str) -> DataFrame:
-    return equities.shareholder_history(_read(spark, base, "shareholders"), _bars(spark, base))
+    return equities.shareholder_history(_read(spark, base, "shareholders"), _bar_days(spark, base))
 
 
 def client_type_flows(spark: SparkSession, base: str) -> DataFrame:
-    return equities.client_type_flows(_read(spark, base, "client_flows"), _bars(spark, base))
+    return equities.client_type_flows(_read(spark, base, "client_flows"), _bar_days(spark, base))
 
 
 def trading_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -157,6 +177,27 @@ def static_dimensions(spark: SparkSession, base: str) -> DataFrame:
     return equities.static_dimensions(_read(spark, base, "instruments"))
 
 
+def _adjustments(spark: SparkSession, base: str) -> DataFrame:
+    return market_feeds.price_adjustments(_read(spark, base, "payloads"))
+
+
+def adjusted_price_history(spark: SparkSession, base: str) -> DataFrame:
+    return equity_reports.adjusted_price_history(_bars(spark, base), _adjustments(spark, base))
+
+
+def industry_daily_report(spark: SparkSession, base: str) -> DataFrame:
+    return equity_reports.industry_daily_report(_bars(spark, base), _adjustments(spark, base),
+                                                _read(spark, base, "instruments"), _read(spark, base, "client_flows"))
+
+
+def shareholder_changes(spark: SparkSession, base: str) -> DataFrame:
+    return equity_reports.shareholder_changes(shareholder_history(spark, base))
+
+
+def intraday_candles(spark: SparkSession, base: str) -> DataFrame:
+    return equity_reports.intraday_candles(intraday_trade_ticks(spark, base))
+
+
 # ---------------------------------------------------------------- commodities
 
 def physical_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -185,6 +226,10 @@ def producer_export_trades(spark: SparkSession, base: str) -> DataFrame:
     return commodities.busiest_producer_trades(commodities.export_trades(_read(spark, base, "commodity_trades")))
 
 
+def monthly_goods_prices(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.monthly_goods_prices(physical_trades(spark, base))
+
+
 def futures_trades(spark: SparkSession, base: str) -> DataFrame:
     return commodities.futures_trades(_read(spark, base, "contract_stats"))
 
@@ -224,7 +269,8 @@ def index_intraday(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_members(spark: SparkSession, base: str) -> DataFrame:
-    return indexes.index_members(_read(spark, base, "index_ticks"), _read(spark, base, "instruments"))
+    return indexes.index_members(_read(spark, base, "index_ticks"), _read(spark, base, "instruments"),
+                                 _read(spark, base, "daily_prices"))
 
 
 def index_member_history(spark: SparkSession, base: str) -> DataFrame:
@@ -321,6 +367,11 @@ def published_daily_price_bars(spark: SparkSession, base: str) -> DataFrame:
     return table.select(*equities.BAR_COLUMNS)
 
 
+def published_adjusted_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Adjusted daily prices written as a table."""
+    return plan_tables.publish(adjusted_price_history(spark, base), _folder(spark, "adjusted_price_history"))
+
+
 def latest_option_board(spark: SparkSession, base: str) -> DataFrame:
     """Current-board table: snapshot rows merged by pair code, latest fetch (then batch) wins."""
     path = _folder(spark, "latest_option_board")

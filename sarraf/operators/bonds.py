@@ -7,7 +7,9 @@ fractions; the word for "matured" in the yield cell marks matured bonds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sarraf.functions import jalali
@@ -18,6 +20,8 @@ from sarraf.functions.text import grid_text
 MATURED = "سررسید شده"
 # Ticker prefixes of treasury bills (Islamic treasury bills and their predecessors).
 TREASURY_BILL_PREFIXES = ("اخزا", "سخاب")
+# Days to maturity at which the yield curve is read.
+TENORS = (30, 90, 180, 365, 730)
 
 
 def _bond_grid(quotes: DataFrame, grid: str, include_matured: bool, with_simple_return: bool) -> DataFrame:
@@ -57,34 +61,63 @@ def coupon_bonds(quotes: DataFrame, include_matured: bool = False) -> DataFrame:
     return _bond_grid(quotes, "coupon", include_matured, with_simple_return=False)
 
 
+def rate_bills(zero_coupon: DataFrame) -> DataFrame:
+    """Per bond snapshot date, the live treasury bills last traded on its latest trade date, the ``rate_date``."""
+    is_bill = F.lit(False)
+    for prefix in TREASURY_BILL_PREFIXES:
+        is_bill = is_bill | F.col("ticker").contains(prefix)
+    bills = zero_coupon.filter(is_bill & F.col("ytm").isNotNull() & F.col("last_traded_date").isNotNull())
+    # A snapshot date has at most as many bills as were landed on it.
+    latest = F.max("last_traded_date").over(Window.partitionBy("snapshot_date"))
+    return (bills.select("snapshot_date", "last_traded_date", "maturity_date", "ytm", latest.alias("rate_date"))
+            .filter("last_traded_date = rate_date").drop("last_traded_date"))
+
+
 def risk_free_rate(zero_coupon: DataFrame) -> DataFrame:
     """Per bond snapshot date, the mean yield of the treasury bills last traded on the latest trade date.
 
     All batches of a date count.  A date without a priced, dated bill gives no row.
     """
-    is_bill = F.lit(False)
-    for prefix in TREASURY_BILL_PREFIXES:
-        is_bill = is_bill | F.col("ticker").contains(prefix)
-    bills = zero_coupon.filter(is_bill & F.col("ytm").isNotNull() & F.col("last_traded_date").isNotNull())
-    by_day = (bills.groupBy("snapshot_date", "last_traded_date")
-              .agg(F.avg("ytm").alias("risk_free_rate"), F.count("*").alias("n_bills")))
-    latest = by_day.groupBy("snapshot_date").agg(
-        F.max_by(F.struct("last_traded_date", "risk_free_rate", "n_bills"), F.col("last_traded_date")).alias("r"))
-    return latest.select("snapshot_date", F.col("r.last_traded_date").alias("rate_date"),
-                         F.col("r.risk_free_rate").alias("risk_free_rate"), F.col("r.n_bills").alias("n_bills"))
+    return rate_bills(zero_coupon).groupBy("snapshot_date", "rate_date").agg(
+        F.avg("ytm").alias("risk_free_rate"), F.count("*").alias("n_bills"))
 
 
 def rate_as_of(dates: DataFrame, rates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """For each distinct date, the risk-free rate of the latest bond snapshot date on or before it.
 
-    Both sides hold at most one row per calendar date, so the rate table is
-    bounded by the number of days covered and is broadcast for the range join.
+    Both sides hold at most one row per calendar date, so one ordered pass over all of them stays small.
+    """
+    known = rates.select(F.col("snapshot_date").alias("_on"), "risk_free_rate", F.lit(False).alias("_wanted"))
+    wanted = dates.select(F.col(date_col).alias("_on"), F.lit(None).cast("double").alias("risk_free_rate"),
+                          F.lit(True).alias("_wanted")).distinct()
+    so_far = Window.orderBy("_on", "_wanted").rowsBetween(Window.unboundedPreceding, 0)
+    return (known.unionByName(wanted).withColumn("risk_free_rate", F.last("risk_free_rate", ignorenulls=True).over(so_far))
+            .filter("_wanted AND _on IS NOT NULL AND risk_free_rate IS NOT NULL")
+            .select(F.col("_on").alias(date_col), "risk_free_rate"))
+
+
+def treasury_yield_curve(zero_coupon: DataFrame, tenors: Sequence[int] = TENORS) -> DataFrame:
+    """Yields at standard maturities (``tenors``, in days) on each bond snapshot date.
+
+    The points are the bills behind the date's risk-free rate that mature
+    after it, with bills of equal days averaged.  Between points the yield
+    lies on a straight line; beyond them it is null.
     """
-    wanted = dates.select(F.col(date_col).alias("_on")).distinct()
-    cand = wanted.join(F.broadcast(rates.select(F.col("snapshot_date").alias("_rate_day"), "risk_free_rate")),
-                       F.col("_rate_day") <= F.col("_on"))
-    return (cand.groupBy("_on").agg(F.max_by("risk_free_rate", "_rate_day").alias("risk_free_rate"))
-            .withColumnRenamed("_on", date_col))
+    days = F.datediff("maturity_date", "snapshot_date")
+    points = (rate_bills(zero_coupon).withColumn("days", days).filter("days > 0")
+              .groupBy("snapshot_date", "rate_date", "days").agg(F.avg("ytm").alias("ytm")))
+    asked = points.withColumn("tenor", F.explode(F.array(*[F.lit(int(t)) for t in sorted(set(tenors))])))
+    point = F.struct("days", "ytm")
+    around = asked.groupBy("snapshot_date", "tenor", "rate_date").agg(
+        F.max(F.when(F.col("days") <= F.col("tenor"), point)).alias("lo"),
+        F.min(F.when(F.col("days") >= F.col("tenor"), point)).alias("hi"), F.count("*").alias("n_points"))
+    part = (F.col("tenor") - F.col("lo.days")) / (F.col("hi.days") - F.col("lo.days"))
+    line = F.col("lo.ytm") * (1 - part) + F.col("hi.ytm") * part
+    # Rounding must not take the yield beyond its two points.
+    inside = F.greatest(F.least(line, F.greatest("lo.ytm", "hi.ytm")), F.least("lo.ytm", "hi.ytm"))
+    curve = F.when(F.col("lo.days") == F.col("hi.days"), F.col("lo.ytm")).when(
+        F.col("lo").isNotNull() & F.col("hi").isNotNull(), inside)
+    return around.select("snapshot_date", "tenor", "rate_date", curve.alias("yield"), "n_points")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
@@ -97,7 +130,8 @@ def _reference_sql():
         matured = f"coalesce({ytm_text} = '{MATURED}', false)"
 
         def frac(c):
-            return f"{D.number(f'trim(replace(replace({D.ascii_digits(c)}, chr(37), chr(32)), chr(47), chr(46)), chr(32))')} / 100.0"
+            plain = f"trim(replace(replace({D.ascii_digits(c)}, '%', ' '), '/', '.'), ' ')"
+            return f"{D.number(plain)} / 100.0"
 
         extra = f"CASE WHEN NOT is_matured THEN {frac('simple_return')} END AS simple_return," if simple_return else ""
         return f"""
@@ -122,7 +156,22 @@ def _reference_sql():
         SELECT l.snapshot_date, l.rate_date, avg(b.ytm) AS risk_free_rate, count(*) AS n_bills
         FROM latest l JOIN bills b ON b.snapshot_date = l.snapshot_date AND b.last_traded_date = l.rate_date
         GROUP BY 1, 2"""
-    return {"zero_coupon_bonds": zero, "coupon_bonds": grid("coupon", False), "risk_free_rate": rate}
+    curve = f"""
+        WITH bills AS (SELECT * FROM ({zero}) WHERE ({bills}) AND ytm IS NOT NULL AND last_traded_date IS NOT NULL),
+        points AS (
+            SELECT snapshot_date, last_traded_date AS rate_date, maturity_date - snapshot_date AS days, avg(ytm) AS y
+            FROM (SELECT * FROM bills QUALIFY last_traded_date = max(last_traded_date) OVER (PARTITION BY snapshot_date))
+            WHERE maturity_date > snapshot_date GROUP BY 1, 2, 3),
+        around AS (
+            SELECT snapshot_date, tenor, rate_date, max(days) FILTER (days <= tenor) AS a, min(days) FILTER (days >= tenor) AS b,
+                   arg_max(y, days) FILTER (days <= tenor) AS ya, arg_min(y, days) FILTER (days >= tenor) AS yb,
+                   count(*) AS n_points
+            FROM points, (SELECT unnest({list(TENORS)}) AS tenor) GROUP BY 1, 2, 3)
+        SELECT snapshot_date, tenor, rate_date, CASE WHEN a = b THEN ya ELSE ya + (yb - ya) * (tenor - a) / (b - a) END AS yield,
+               n_points
+        FROM around"""
+    return {"zero_coupon_bonds": zero, "coupon_bonds": grid("coupon", False), "risk_free_rate": rate,
+            "treasury_yield_curve": curve}
 
 
 REFERENCE_SQL = _reference_sql()

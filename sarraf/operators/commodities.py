@@ -1,8 +1,8 @@
 """Commodity exchange: physical and export trade reports, contract statistics, producers.
 
 Trade reports and contract statistics land repeatedly from overlapping
-download windows, so every operator first keeps one row per report or per
-(contract, day).  Date ranges are given in the Jalali calendar and applied as
+download windows, so every operator keeps one row per report or per
+(contract, day), once the date range has thinned them out.  Date ranges are given in the Jalali calendar and applied as
 inclusive filters on typed dates, after each feed's earliest accepted date
 (its floor) and the ``as_of`` cap.
 """
@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sarraf.functions import jalali
+from sarraf.functions.text import ticker_key
 from sarraf.sources.payloads import is_json
 
 # Earliest Jalali date each feed accepts.
@@ -90,8 +91,8 @@ def _in_range(df: DataFrame, start, end, feed: str, as_of, end_before_as_of: boo
 # ---------------------------------------------------------------- trade reports
 
 def typed_trades(trades: DataFrame, feed: str) -> DataFrame:
-    """One typed row per report of ``feed`` (physical or export), dates in both calendars."""
-    rows = trades.filter(F.col("feed") == feed).drop("feed").dropDuplicates(["report_id"])
+    """Typed rows of ``feed`` (physical or export), dates in both calendars; copies stay."""
+    rows = trades.filter(F.col("feed") == feed).drop("feed")
     if feed == "export":
         rows = rows.withColumn("goods_name", F.replace(F.col("goods_name"), F.lit(EXPORT_MARKER), F.lit("")))
     dated = rows.withColumns({"date": jalali.parse_text("trade_date"),
@@ -101,13 +102,13 @@ def typed_trades(trades: DataFrame, feed: str) -> DataFrame:
 
 
 def physical_trades(trades: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
-    """Physical-market trade reports inside the Jalali range [start, end] (floor 1385-01-01)."""
-    return _in_range(typed_trades(trades, "physical"), start, end, "physical", as_of)
+    """Physical-market trade reports inside the Jalali range [start, end] (floor 1385-01-01), each once."""
+    return _in_range(typed_trades(trades, "physical"), start, end, "physical", as_of).dropDuplicates(["report_id"])
 
 
 def export_trades(trades: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
     """Export-hall trade reports with the export marker removed from goods names (floor 1387-12-01)."""
-    return _in_range(typed_trades(trades, "export"), start, end, "export", as_of)
+    return _in_range(typed_trades(trades, "export"), start, end, "export", as_of).dropDuplicates(["report_id"])
 
 
 def producer_products(trades: DataFrame) -> DataFrame:
@@ -139,12 +140,39 @@ def busiest_producer_trades(trades: DataFrame) -> DataFrame:
     return trades.join(top, "producer_name", "left_semi").select(*trades.columns)
 
 
+PRICE_GROUP = ["goods_name", "contract_type", "unit", "currency"]
+
+
+def monthly_goods_prices(trades: DataFrame) -> DataFrame:
+    """Per good, contract type, unit, currency and Jalali month: mean price, its change, premium and demand.
+
+    ``trades`` are typed reports (see ``physical_trades``).  Prices are
+    weighted by traded volume over the reports that have a price and a volume.
+    """
+    volume, priced = F.col("contract_size"), F.col("close_price").isNotNull() & (F.col("contract_size") > 0)
+    monthly = (trades.withColumns({"goods_name": ticker_key(F.col("goods_name")), "month": F.left("date_jalali", F.lit(7))})
+               .filter("goods_name IS NOT NULL").groupBy(*PRICE_GROUP, "month")
+               .agg(F.count("*").alias("n_reports"), F.sum("supply_volume").alias("supply_volume"),
+                    F.sum("demand").alias("demand"), F.sum(volume).alias("volume"),
+                    F.sum(F.when(priced, volume)).alias("_weight"),
+                    F.sum(F.when(priced, volume * F.col("close_price"))).alias("_paid"),
+                    F.sum(F.when(priced, volume * F.col("supply_base_price"))).alias("_base")))
+    number = F.left("month", F.lit(4)).cast("int") * 12 + F.right("month", F.lit(2)).cast("int")
+    by_month = Window.partitionBy(*PRICE_GROUP).orderBy("_number")
+    monthly = monthly.withColumns({"_number": number, "mean_price": F.col("_paid") / F.col("_weight")})
+    before = F.when(F.lag("_number").over(by_month) == F.col("_number") - 1, F.lag("mean_price").over(by_month))
+    return monthly.select(
+        *PRICE_GROUP, "month", "n_reports", "supply_volume", "demand", "volume", "mean_price",
+        (F.try_divide("_paid", "_base") - 1).alias("base_premium"),
+        (F.try_divide(F.col("mean_price"), before) - 1).alias("price_change"),
+        F.try_divide("demand", "supply_volume").alias("demand_ratio"))
+
+
 # ---------------------------------------------------------------- contract statistics
 
 def typed_stats(stats: DataFrame, feed: str) -> DataFrame:
-    """One row per (contract_id, dt) of ``feed`` with typed dates and retail/institutional flows."""
-    rows = stats.filter(F.col("feed") == feed).dropDuplicates(["contract_id", "dt"])
-    rows = rows.withColumnsRenamed(FLOW_RENAMES)
+    """Rows of ``feed`` with typed dates and retail/institutional flows; copies stay."""
+    rows = stats.filter(F.col("feed") == feed).withColumnsRenamed(FLOW_RENAMES)
     dated = rows.withColumns({
         "date": jalali.parse_text("dt"),
         "delivery_date": jalali.parse_text("delivery_date"),
@@ -159,7 +187,7 @@ def typed_stats(stats: DataFrame, feed: str) -> DataFrame:
 def _stats_job(stats: DataFrame, feed: str, extra: list[str], start, end, as_of, only_active=False,
                end_before_as_of=False) -> DataFrame:
     rows = _in_range(typed_stats(stats, feed), start, end, feed, as_of, end_before_as_of=end_before_as_of,
-                     only_active=only_active)
+                     only_active=only_active).dropDuplicates(["contract_id", "dt"])
     if only_active:
         rows = rows.filter(F.col("is_active") == 1)
     rows = rows.withColumn("is_active", F.col("is_active_flag"))
@@ -284,7 +312,25 @@ def _reference_sql():
     products = """
         SELECT producer_name AS producer, list_sort(list(DISTINCT goods_name) FILTER (goods_name IS NOT NULL)) AS products
         FROM ({}) WHERE producer_name IS NOT NULL GROUP BY 1"""
+    goods = f"""
+        WITH monthly AS (
+            SELECT {D.ticker_key('goods_name')} AS goods_name, contract_type, unit, currency, date_jalali[:7] AS month,
+                   count(*) AS n_reports, sum(supply_volume) AS supply_volume, sum(demand) AS demand,
+                   sum(contract_size) AS volume,
+                   sum(contract_size * close_price) FILTER (contract_size > 0)
+                       / sum(contract_size) FILTER (contract_size > 0 AND close_price IS NOT NULL) AS mean_price,
+                   sum(contract_size * supply_base_price) FILTER (contract_size > 0 AND close_price IS NOT NULL)
+                       / sum(contract_size) FILTER (contract_size > 0 AND close_price IS NOT NULL) AS base_price,
+                   CAST(date_jalali[:4] AS INTEGER) * 12 + CAST(date_jalali[6:7] AS INTEGER) AS month_no
+            FROM ({trades("physical")}) WHERE goods_name IS NOT NULL GROUP BY ALL)
+        SELECT m.goods_name, m.contract_type, m.unit, m.currency, m.month, m.n_reports, m.supply_volume, m.demand, m.volume,
+               m.mean_price, m.mean_price / nullif(m.base_price, 0) - 1 AS base_premium,
+               m.mean_price / nullif(b.mean_price, 0) - 1 AS price_change, m.demand / nullif(m.supply_volume, 0) AS demand_ratio
+        FROM monthly m LEFT JOIN monthly b
+          ON b.goods_name = m.goods_name AND b.contract_type IS NOT DISTINCT FROM m.contract_type
+         AND b.unit IS NOT DISTINCT FROM m.unit AND b.currency IS NOT DISTINCT FROM m.currency AND b.month_no = m.month_no - 1"""
     return {
+        "monthly_goods_prices": goods,
         "physical_trades": trades("physical"),
         "export_trades": trades("export"),
         "producer_products": products.format(trades("physical")),

@@ -149,6 +149,7 @@ def market_caps(bars: DataFrame, share_counts: DataFrame) -> DataFrame:
 
 
 def _trading_days(bars: DataFrame) -> DataFrame:
+    """Days with a bar; ``bars`` may still hold copies, as only semi-joins read this."""
     return bars.select("ins_code", "date").filter(F.col("date").isNotNull())
 
 
@@ -174,18 +175,21 @@ def shareholder_history(holders: DataFrame, bars: DataFrame) -> DataFrame:
 CLIENT_SIDES = (("n", "retail"), ("i", "institutional"))
 
 
-def client_type_flows(flows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Retail and institutional buy/sell volume, value and count per instrument and trading day."""
-    dated = flows.withColumn("date", jalali.yyyymmdd_to_date(F.col("rec_date")))
-    kept = dated.join(_trading_days(bars), ["ins_code", "date"], "left_semi")
+def shape_client_flows(flows: DataFrame) -> DataFrame:
+    """Retail and institutional buy/sell volume, value and count per instrument and date."""
     measures = []
     for side in ("buy", "sell"):
         for code, label in CLIENT_SIDES:
             for kind in ("volume", "value", "count"):
                 measures.append(F.col(f"{side}_{code}_{kind}").alias(f"{label}_{side}_{kind}"))
-    shaped = kept.select("ins_code", "date", *measures)
-    return jalali.with_twins(shaped, {"date": "date_jalali"},
-                             ["ins_code", "date", "date_jalali"] + [m for m in shaped.columns[2:]])
+    return flows.select("ins_code", jalali.yyyymmdd_to_date(F.col("rec_date")).alias("date"), *measures)
+
+
+def client_type_flows(flows: DataFrame, bars: DataFrame) -> DataFrame:
+    """Flows of trading days, with the date in both calendars."""
+    kept = shape_client_flows(flows).join(_trading_days(bars), ["ins_code", "date"], "left_semi")
+    return jalali.with_twins(kept, {"date": "date_jalali"},
+                             ["ins_code", "date", "date_jalali"] + [m for m in kept.columns[2:]])
 
 
 def trading_calendar(prices: DataFrame) -> DataFrame:

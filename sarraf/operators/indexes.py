@@ -7,12 +7,13 @@ arrive in either order, so the day's low and high are their ``least`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sarraf.functions import jalali
 from sarraf.functions.rows import latest_per_key, time_of_day
 from sarraf.functions.text import ticker_key
+from sarraf.operators.equities import shape_bars
 
 # One index name is published without a space before its parenthesis; this is the fix.
 NAME_FIXES = {"شاخص قیمت(وزنی-ارزشی)": "شاخص قیمت (وزنی-ارزشی)"}
@@ -85,23 +86,30 @@ def index_intraday(ticks: DataFrame, index: str | None = None) -> DataFrame:
         "index_code", "date", "date_jalali", "time", "value", "min_value", "max_value", "percentage_change"])
 
 
-def index_members(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Members of the two main indexes: the listed Ordinary instruments of the index's market.
-
-    One row per (index, instrument) with the index's latest session date and
-    level, so every member carries the quote of the index it belongs to.
-    """
-    status = index_status(ticks)
+def _members(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The listed Ordinary instruments of each main index's market: index_code, index_name, market, ins_code and labels."""
     markets = F.create_map(*[x for name, market in MAIN_INDEXES.items() for x in (F.lit(name), F.lit(market))])
-    main = status.withColumn("market", markets[F.col("index_name")]).filter(F.col("market").isNotNull())
+    main = index_status(ticks).select("index_code", "index_name", markets[F.col("index_name")].alias("market"))
     members = instruments.filter(F.col("trade_type") == "Ordinary").select(
         "ins_code", ticker_key(F.col("ticker")).alias("ticker"), ticker_key(F.col("name")).alias("name"),
         "market", "listed_shares")
     # At most one row per main index, so broadcasting it is bounded; the members are never shuffled by market.
-    joined = members.join(F.broadcast(main.select("index_code", "index_name", "market", "date",
-                                                  F.col("value").alias("index_value"))), "market")
-    return joined.select("index_code", "index_name", "market", "ins_code", "ticker", "name", "listed_shares",
-                         "date", "index_value")
+    return members.join(F.broadcast(main.filter("market IS NOT NULL")), "market").select(
+        "index_code", "index_name", "market", "ins_code", "ticker", "name", "listed_shares")
+
+
+def index_members(ticks: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
+    """Members of the two main indexes, each with its latest daily quote (null without any).
+
+    ``prices`` are raw daily rows; of a day's copies the latest fetched counts.
+    """
+    latest = latest_per_key(prices.filter(jalali.yyyymmdd_to_date(F.col("d_even")).isNotNull()), ["ins_code"],
+                            ["d_even", "fetched_at", "batch_id"])
+    quotes = shape_bars(latest).withColumnRenamed("transaction_no", "trade_count")
+    return _members(ticks, instruments).join(quotes, "ins_code", "left").select(
+        "index_code", "index_name", "market", "ins_code", "ticker", "name", "listed_shares", "date", "date_jalali",
+        "close_price", "last_price", "price_change", "first_price", "min_price", "max_price", "yesterday_price", "trade_count",
+        "volume", "value")
 
 
 def index_member_history(ticks: DataFrame, bars: DataFrame, instruments: DataFrame, days: int = 30) -> DataFrame:
@@ -110,15 +118,11 @@ def index_member_history(ticks: DataFrame, bars: DataFrame, instruments: DataFra
     The sessions are the index's own trading days, so members that did not
     trade on a session simply have no row for it.
     """
-    members = index_members(ticks, instruments).select("index_code", "ins_code", "ticker")
     sessions = (ticks.select(F.col("ins_code").alias("index_code"),
                              jalali.yyyymmdd_to_date(F.col("d_even")).alias("date")).distinct())
-    from pyspark.sql import Window
-
-    recent = (sessions.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("index_code").orderBy(F.desc("date"))))
-        .filter(F.col("_rank") <= days).drop("_rank"))
-    wanted = members.join(recent, "index_code")
+    latest_first = Window.partitionBy("index_code").orderBy(F.desc("date"))
+    recent = sessions.withColumn("_rank", F.row_number().over(latest_first)).filter(F.col("_rank") <= days).drop("_rank")
+    wanted = _members(ticks, instruments).select("index_code", "ins_code", "ticker").join(recent, "index_code")
     return wanted.join(bars.select("ins_code", "date", "date_jalali", "close_price"), ["ins_code", "date"]) \
         .select("index_code", "ins_code", "ticker", "date", "date_jalali", "close_price")
 

@@ -176,16 +176,22 @@ def contract_terms(quotes: DataFrame, as_of=None) -> DataFrame:
         "maturity_date_jalali", "days_to_maturity", "type", "last_price", "last_price_ua"])
 
 
-def contract_history(quotes: DataFrame, bars: DataFrame, start=None, end=None) -> DataFrame:
+def contract_history(quotes: DataFrame, bars: DataFrame, start=None, end=None,
+                     bar_days: DataFrame | None = None) -> DataFrame:
     """Daily bars of each contract (role option) and of its underlying (role underlying).
 
     A contract whose own or underlying history is empty gives no rows.  Each
     date bound is optional and inclusive.  A widely-optioned underlying's bars
-    repeat once per contract, which is the size of the answer itself.
+    repeat once per contract, which is the size of the answer itself; they are
+    joined year by year, so no task makes all of them.  ``bar_days`` has the
+    ins_code and date of all bars, copies allowed, if that is cheaper to read
+    than ``bars``.
     """
     legs = latest_legs(quotes).select(F.col("instrument_code").alias("contract_code"),
                                       F.col("instrument_code_ua").alias("ua_code"))
-    with_bars = bars.select("ins_code").distinct()
+    year = F.coalesce(F.year("date"), F.lit(0)).alias("year")
+    years = (bars if bar_days is None else bar_days).select("ins_code", year).distinct()
+    with_bars = years.select("ins_code").distinct()
     legs = (legs.join(with_bars.withColumnRenamed("ins_code", "contract_code"), "contract_code", "left_semi")
             .join(with_bars.withColumnRenamed("ins_code", "ua_code"), "ua_code", "left_semi"))
     roles = legs.select("contract_code", F.inline(F.array(
@@ -196,7 +202,7 @@ def contract_history(quotes: DataFrame, bars: DataFrame, start=None, end=None) -
         window = window.filter(F.col("date") >= F.lit(start))
     if end is not None:
         window = window.filter(F.col("date") <= F.lit(end))
-    return roles.join(window, "ins_code").select(
+    return roles.join(years, "ins_code").join(window.withColumn("year", year), ["ins_code", "year"]).select(
         "contract_code", "role", "ins_code", "date", "date_jalali",
         F.col("transaction_no").alias("trade_count"), "volume", "value", "min_price", "max_price",
         "first_price", "last_price", "close_price")

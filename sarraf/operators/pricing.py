@@ -14,6 +14,8 @@ the one place where an iterative solver is needed.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -89,22 +91,26 @@ def history_stats_as_of(bars: DataFrame, requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- inputs
 
 def pricing_inputs(board: DataFrame, bars: DataFrame, rates: DataFrame | None, window: int | None = None,
-                   rate: float | None = None, min_history: int = DEFAULT_MIN_HISTORY) -> DataFrame:
+                   rate: float | None = None, min_history: int = DEFAULT_MIN_HISTORY,
+                   quoted: DataFrame | None = None) -> DataFrame:
     """Board plus n, window, skip_reason, volatility and rate for every pair.
 
     ``rates`` is the output of :func:`bonds.risk_free_rate`; a given ``rate``
-    replaces it.  Skip reasons, first that applies: short_history,
+    replaces it.  ``quoted`` has at least the board's pairs of
+    instrument_code_ua and snapshot_date, if there is a cheaper source than
+    the board.  Skip reasons, first that applies: short_history,
     near_expiry, small_window, no_returns, zero_volatility.
     """
-    requests = board.select(F.col("instrument_code_ua").alias("ins_code"),
-                            F.col("snapshot_date").alias("as_of")).distinct()
+    quoted = board if quoted is None else quoted
+    requests = quoted.select(F.col("instrument_code_ua").alias("ins_code"),
+                             F.col("snapshot_date").alias("as_of")).distinct()
     stats = history_stats_as_of(bars, requests).withColumnsRenamed(
         {"ins_code": "instrument_code_ua", "as_of": "snapshot_date"})
     df = board.join(stats, ["instrument_code_ua", "snapshot_date"], "left")
     if rate is not None:
         df = df.withColumn("risk_free_rate", F.lit(float(rate)))
     elif rates is not None:
-        df = df.join(bonds.rate_as_of(board, rates), "snapshot_date", "left")
+        df = df.join(bonds.rate_as_of(quoted, rates), "snapshot_date", "left")
     else:
         df = df.withColumn("risk_free_rate", F.lit(None).cast("double"))
 
@@ -276,8 +282,11 @@ def priced_pairs(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFrame, win
                  market: str = "all", implied: bool = True) -> DataFrame:
     """Board joined to history statistics and the rate, with measures for both legs."""
     board = options.option_board(quotes, market=market)
+    # Copies of a row ask for the same date, so the snapshots need not be de-duplicated a second time.
+    quoted = options.select_market(quotes, market).select(
+        "instrument_code_ua", F.col("fetched_at").cast("date").alias("snapshot_date"))
     rates = None if rate is not None else bonds.risk_free_rate(bonds.zero_coupon_bonds(bond_quotes))
-    inputs = pricing_inputs(board, bars, rates, window=window, rate=rate, min_history=min_history)
+    inputs = pricing_inputs(board, bars, rates, window=window, rate=rate, min_history=min_history, quoted=quoted)
     return price_pairs(inputs, implied=implied)
 
 
@@ -305,8 +314,8 @@ def priced_option_legs(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFram
 
 
 def priced_option_chain(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFrame, tickers, **params) -> DataFrame:
-    """The priced board restricted to chosen underlyings after pricing, so values equal the full board's."""
-    return options.option_chain(priced_option_board(quotes, bars, bond_quotes, **params), tickers)
+    """The priced board of chosen underlyings; no value depends on other pairs, so only theirs are priced."""
+    return priced_option_board(options.option_chain(quotes, tickers), bars, bond_quotes, **params)
 
 
 def bsm_prices(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFrame, window: int | None = None,
@@ -335,6 +344,40 @@ def implied_volatility(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFram
                                       "skip_reason", "implied_volatility")
 
 
+# ---------------------------------------------------------------- volatility reports
+
+def realized_vs_implied(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFrame, band: float = 10,
+                        days_per_year: int = 252) -> DataFrame:
+    """Per snapshot and underlying, yearly historical volatility next to the mean implied one of near-money options.
+
+    Near-money strikes lie within ``band`` percent of the underlying's last price.
+    """
+    legs = stack_priced(priced_pairs(quotes, bars, bond_quotes), extra=["return_stddev"])
+    spot = F.col("last_price_ua")
+    near = F.when(100 * F.abs(F.col("strike_price") - spot) <= band * spot, F.col("implied_volatility"))
+    return legs.groupBy("batch_id", "snapshot_date", "instrument_code_ua").agg(
+        F.max("return_stddev").alias("return_stddev"),
+        (F.max("return_stddev") * math.sqrt(days_per_year)).alias("historical_volatility"),
+        F.count(near).alias("n_options"), F.avg(near).alias("implied_volatility"))
+
+
+def option_surface(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFrame, width: int = 5) -> DataFrame:
+    """Mean implied volatility per snapshot, underlying, expiry and moneyness, for smiles and term structures.
+
+    ``moneyness`` is the strike in percent of the underlying's last price, to
+    the nearest multiple of ``width``; 100 is at the money.
+    """
+    legs = stack_priced(priced_pairs(quotes, bars, bond_quotes), extra=["end_date"]).filter("implied_volatility IS NOT NULL")
+    strike, spot = F.col("strike_price"), F.col("last_price_ua")
+    moneyness = F.floor((200 * strike + width * spot) / (2 * width * spot)) * width
+    volatility = F.col("implied_volatility")
+    call, put = (F.when(F.col("type") == kind, volatility) for kind in ("Call", "Put"))
+    return legs.groupBy("batch_id", "snapshot_date", "instrument_code_ua", F.col("end_date").alias("expiry"),
+                        moneyness.cast("int").alias("moneyness")).agg(
+        F.avg(volatility).alias("implied_volatility"), F.avg(call).alias("call_volatility"), F.avg(put).alias("put_volatility"),
+        F.count(call).alias("n_calls"), F.count(put).alias("n_puts"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 def _reference_sql():
@@ -466,8 +509,25 @@ def _reference_sql():
                CASE WHEN ok THEN w * t * disc * n2 END AS rho,
                s.iv AS implied_volatility
         FROM measured m LEFT JOIN solved s ON s.batch_id = m.batch_id AND s.instrument_code = m.instrument_code"""
+    solved_legs = solved_only + """,
+        solved_legs AS (
+            SELECT l.*, s.iv FROM legs l LEFT JOIN solved s ON s.batch_id = l.batch_id AND s.instrument_code = l.instrument_code)"""
+    realized = solved_legs + """
+        SELECT batch_id, snapshot_date, instrument_code_ua, max(sd) AS return_stddev,
+               max(sd) * sqrt(252) AS historical_volatility,
+               count(iv) FILTER (100 * abs(strike_price - last_price_ua) <= 10 * last_price_ua) AS n_options,
+               avg(iv) FILTER (100 * abs(strike_price - last_price_ua) <= 10 * last_price_ua) AS implied_volatility
+        FROM solved_legs GROUP BY 1, 2, 3"""
+    surface = solved_legs + """
+        SELECT batch_id, snapshot_date, instrument_code_ua, end_date AS expiry,
+               CAST(5 * floor(100 * strike_price / last_price_ua / 5 + 0.5) AS INTEGER) AS moneyness,
+               avg(iv) AS implied_volatility, avg(iv) FILTER (type = 'Call') AS call_volatility,
+               avg(iv) FILTER (type = 'Put') AS put_volatility, count(*) FILTER (type = 'Call') AS n_calls,
+               count(*) FILTER (type = 'Put') AS n_puts
+        FROM solved_legs WHERE iv IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
     return {"historical_volatility": history, "bsm_prices": bsm, "option_greeks": greeks,
-            "implied_volatility": implied, "priced_option_legs": priced_legs}
+            "implied_volatility": implied, "priced_option_legs": priced_legs, "realized_vs_implied": realized,
+            "option_surface": surface}
 
 
 REFERENCE_SQL = _reference_sql()

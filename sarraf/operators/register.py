@@ -31,9 +31,9 @@ def institutions(payloads: DataFrame) -> DataFrame:
 def register_lookups(payloads: DataFrame) -> DataFrame:
     """The register's code lists as seen in its records: list, code, label and how many institutions use it.
 
-    Institute types carry a numeric code; kinds, licence statuses and
-    activity areas (``state``) are keyed by their label; cities and provinces
-    by their numeric code.
+    Institute types carry a numeric code; kinds and licence statuses are keyed
+    by their label; cities and provinces by their numeric code.  Records do
+    not tell activity types, so there is no such list.
     """
     r = _records(payloads)
     lists = F.array(
@@ -45,9 +45,7 @@ def register_lookups(payloads: DataFrame) -> DataFrame:
         F.struct(F.lit("provinces").alias("list"), F.col("r.provinceId").alias("code"),
                  F.lit(None).cast("string").alias("label")),
         F.struct(F.lit("license_statuses").alias("list"), F.col("r.status").alias("code"),
-                 F.col("r.status").alias("label")),
-        F.struct(F.lit("activity_areas").alias("list"), F.col("r.state").alias("code"),
-                 F.col("r.state").alias("label")))
+                 F.col("r.status").alias("label")))
     entries = r.select(F.inline(lists)).filter(F.col("code").isNotNull())
     return entries.groupBy("list", "code").agg(F.min("label").alias("label"),
                                               F.count("*").alias("n_institutions"))

@@ -9,13 +9,13 @@ import duckdb
 import pytest
 
 from sarraf import jobs
-from sarraf.operators import bonds, commodities, equities, indexes, market_feeds, options, pricing, register
+from sarraf.operators import bonds, commodities, equities, equity_reports, indexes, market_feeds, options, pricing, register
 
 TABLES = ["instruments", "daily_prices", "intraday_trades", "option_quotes", "bond_quotes", "commodity_trades",
           "contract_stats", "shareholders", "client_flows", "share_counts", "index_ticks", "payloads"]
 
 REFERENCE = {}
-for module in (equities, bonds, commodities, indexes, options, pricing, market_feeds, register):
+for module in (equities, equity_reports, bonds, commodities, indexes, options, pricing, market_feeds, register):
     REFERENCE.update(getattr(module, "REFERENCE_SQL", {}))
 
 
