@@ -48,6 +48,9 @@ STAT_COLUMNS = [
     "institutional_sell_volume", "retail_buy_value", "retail_sell_value", "institutional_buy_value",
     "institutional_sell_value", "last_settlement_price", "today_settlement_price"]
 
+# Dates and the columns that give them in the Jalali calendar.
+TWINS = {"date": "date_jalali", "delivery_date": "delivery_date_jalali"}
+
 # Wire flow fields: ``haghighi`` natural persons (retail), ``hoghooghi`` legal persons (institutional).
 FLOW_RENAMES = {
     f"{kind}_{wire}_{side}": f"{label}_{side}_{'volume' if kind == 'vol' else 'value'}"
@@ -91,24 +94,28 @@ def _in_range(df: DataFrame, start, end, feed: str, as_of, end_before_as_of: boo
 # ---------------------------------------------------------------- trade reports
 
 def typed_trades(trades: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of ``feed`` (physical or export), dates in both calendars; copies stay."""
+    """Rows of ``feed`` (physical or export) with typed dates; copies stay."""
     rows = trades.filter(F.col("feed") == feed).drop("feed")
     if feed == "export":
         rows = rows.withColumn("goods_name", F.replace(F.col("goods_name"), F.lit(EXPORT_MARKER), F.lit("")))
-    dated = rows.withColumns({"date": jalali.parse_text("trade_date"),
-                              "delivery_date": jalali.parse_text("delivery_date")}).drop("trade_date")
-    return jalali.with_twins(dated, {"date": "date_jalali", "delivery_date": "delivery_date_jalali"},
-                             TRADE_COLUMNS)
+    return rows.withColumns({"date": jalali.parse_text("trade_date"),
+                             "delivery_date": jalali.parse_text("delivery_date")}).drop("trade_date")
+
+
+def _reports(trades: DataFrame, feed: str, start, end, as_of) -> DataFrame:
+    """Reports in the range, each once, dates in both calendars."""
+    rows = _in_range(typed_trades(trades, feed), start, end, feed, as_of).dropDuplicates(["report_id"])
+    return jalali.with_twins(rows, TWINS, TRADE_COLUMNS)
 
 
 def physical_trades(trades: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
-    """Physical-market trade reports inside the Jalali range [start, end] (floor 1385-01-01), each once."""
-    return _in_range(typed_trades(trades, "physical"), start, end, "physical", as_of).dropDuplicates(["report_id"])
+    """Physical-market trade reports inside the Jalali range [start, end] (floor 1385-01-01)."""
+    return _reports(trades, "physical", start, end, as_of)
 
 
 def export_trades(trades: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
     """Export-hall trade reports with the export marker removed from goods names (floor 1387-12-01)."""
-    return _in_range(typed_trades(trades, "export"), start, end, "export", as_of).dropDuplicates(["report_id"])
+    return _reports(trades, "export", start, end, as_of)
 
 
 def producer_products(trades: DataFrame) -> DataFrame:
@@ -173,7 +180,7 @@ def monthly_goods_prices(trades: DataFrame) -> DataFrame:
 def typed_stats(stats: DataFrame, feed: str) -> DataFrame:
     """Rows of ``feed`` with typed dates and retail/institutional flows; copies stay."""
     rows = stats.filter(F.col("feed") == feed).withColumnsRenamed(FLOW_RENAMES)
-    dated = rows.withColumns({
+    return rows.withColumns({
         "date": jalali.parse_text("dt"),
         "delivery_date": jalali.parse_text("delivery_date"),
         "g_date": F.try_to_date(F.col("dt_en"), "yyyy-MM-dd"),
@@ -181,7 +188,6 @@ def typed_stats(stats: DataFrame, feed: str) -> DataFrame:
                                   F.try_to_date(F.substring("create_date_time", 1, 10), "yyyy-MM-dd")),
         "is_active_flag": F.col("is_active") == 1,
     })
-    return jalali.with_twins(dated, {"date": "date_jalali", "delivery_date": "delivery_date_jalali"})
 
 
 def _stats_job(stats: DataFrame, feed: str, extra: list[str], start, end, as_of, only_active=False,
@@ -191,7 +197,7 @@ def _stats_job(stats: DataFrame, feed: str, extra: list[str], start, end, as_of,
     if only_active:
         rows = rows.filter(F.col("is_active") == 1)
     rows = rows.withColumn("is_active", F.col("is_active_flag"))
-    return rows.select(*STAT_COLUMNS, *extra)
+    return jalali.with_twins(rows, TWINS, [*STAT_COLUMNS, *extra])
 
 
 def futures_trades(stats: DataFrame, only_active: bool = False, start=None, end=None, as_of=None) -> DataFrame:
