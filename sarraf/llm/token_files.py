@@ -49,11 +49,11 @@ class ChunkIds(dict):
 
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode()
-        if text[-1] in ".," and text[-2:-1].isalpha():
+        # Normalised, a few letters end in a mark, which the tokenizer puts with the punctuation.
+        if text[-1] in ".," and unicodedata.normalize("NFC", text[-2:-1]).lower()[-1:].isalpha():
             ids = self[chunk[:-1]] + self[chunk[-1:]]
-        elif text.isalpha() and max(text) < "ɐ" and unicodedata.is_normalized("NFC", text):
-            # One word of Latin letters: only the model's merges are left to do.
-            word = text.lower()
+        elif text.isalpha() and max(text) < "ɐ" and (word := text.lower()).isalpha() and unicodedata.is_normalized("NFC", text):
+            # One word of Latin letters, in lower case too (İ gets a mark): only the model's merges are left to do.
             word = word if word.isascii() else self.as_bytes.pre_tokenize_str(word)[0][0]
             ids = np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
         else:

@@ -135,7 +135,8 @@ def test_token_files_hold_the_tokenizers_ids(spark, tmp_path):
 
     # Made-up texts with what the tokenizer treats in special ways.
     texts = ["Don't stop, it's 12.5% off...", None, "", "ÉCOLE école école ΣΑΣ", "a<|endoftext|>b <|ENDOFTEXT|>", "x" * 5000,
-             "tab\tnew space end.", "word. word, word; (word)"]
+             "tab\tnew space end.", "word. word, word; (word)",
+             "İstanbul DİYARBAKIR. Ǆ Aİ. \u095d,"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(3, "again"), (None, "no id")], "doc_id long, text string")
     path, content = str(tmp_path / "tokens"), jobs.read_tokenizer()
     token_files.write_token_files(docs, path, content, end_id=2, block_ids=50)
