@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sarraf.functions import jalali
+from sarraf.functions import duck, jalali
 from sarraf.functions.numbers import amount, yield_fraction
 from sarraf.functions.text import grid_text
 
@@ -121,56 +121,56 @@ def treasury_yield_curve(zero_coupon: DataFrame, tenors: Sequence[int] = TENORS)
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
-
-    def grid(name: str, simple_return: bool) -> str:
-        ytm_text = D.grid_text("ytm")
-        matured = f"coalesce({ytm_text} = '{MATURED}', false)"
-
-        def frac(c):
-            plain = f"trim(replace(replace({D.ascii_digits(c)}, '%', ' '), '/', '.'), ' ')"
-            return f"{D.number(plain)} / 100.0"
-
-        extra = f"CASE WHEN NOT is_matured THEN {frac('simple_return')} END AS simple_return," if simple_return else ""
-        return f"""
-            WITH rows AS (
-                SELECT *, {D.grid_text('ticker')} AS clean_ticker, {matured} AS is_matured FROM bond_quotes
-                WHERE grid = '{name}'
-                QUALIFY row_number() OVER (PARTITION BY batch_id, {D.grid_text('ticker')} ORDER BY page, row_no) = 1)
-            SELECT batch_id, CAST(fetched_at AS DATE) AS snapshot_date, clean_ticker AS ticker,
-                   {D.amount('price')} AS last_traded_price,
-                   {D.parse_jalali('trade_date')} AS last_traded_date,
-                   {D.jalali_text(D.parse_jalali('trade_date'))} AS last_traded_date_jalali,
-                   {D.parse_jalali('maturity_date')} AS maturity_date,
-                   {D.jalali_text(D.parse_jalali('maturity_date'))} AS maturity_date_jalali,
-                   CASE WHEN NOT is_matured THEN {frac('ytm')} END AS ytm, {extra} is_matured
-            FROM rows WHERE NOT is_matured"""
-
-    zero = grid("zero_coupon", True)
-    bills = " OR ".join(f"contains(ticker, '{p}')" for p in TREASURY_BILL_PREFIXES)
-    rate = f"""
-        WITH bills AS (SELECT * FROM ({zero}) WHERE ({bills}) AND ytm IS NOT NULL AND last_traded_date IS NOT NULL),
-             latest AS (SELECT snapshot_date, max(last_traded_date) AS rate_date FROM bills GROUP BY 1)
-        SELECT l.snapshot_date, l.rate_date, avg(b.ytm) AS risk_free_rate, count(*) AS n_bills
-        FROM latest l JOIN bills b ON b.snapshot_date = l.snapshot_date AND b.last_traded_date = l.rate_date
-        GROUP BY 1, 2"""
-    curve = f"""
-        WITH bills AS (SELECT * FROM ({zero}) WHERE ({bills}) AND ytm IS NOT NULL AND last_traded_date IS NOT NULL),
-        points AS (
-            SELECT snapshot_date, last_traded_date AS rate_date, maturity_date - snapshot_date AS days, avg(ytm) AS y
-            FROM (SELECT * FROM bills QUALIFY last_traded_date = max(last_traded_date) OVER (PARTITION BY snapshot_date))
-            WHERE maturity_date > snapshot_date GROUP BY 1, 2, 3),
-        around AS (
-            SELECT snapshot_date, tenor, rate_date, max(days) FILTER (days <= tenor) AS a, min(days) FILTER (days >= tenor) AS b,
-                   arg_max(y, days) FILTER (days <= tenor) AS ya, arg_min(y, days) FILTER (days >= tenor) AS yb,
-                   count(*) AS n_points
-            FROM points, (SELECT unnest({list(TENORS)}) AS tenor) GROUP BY 1, 2, 3)
-        SELECT snapshot_date, tenor, rate_date, CASE WHEN a = b THEN ya ELSE ya + (yb - ya) * (tenor - a) / (b - a) END AS yield,
-               n_points
-        FROM around"""
-    return {"zero_coupon_bonds": zero, "coupon_bonds": grid("coupon", False), "risk_free_rate": rate,
-            "treasury_yield_curve": curve}
-
-
-REFERENCE_SQL = _reference_sql()
+
+def _grid_sql(name: str, simple_return: bool) -> str:
+    ytm_text = duck.grid_text("ytm")
+    matured = f"coalesce({ytm_text} = '{MATURED}', false)"
+
+    def frac(c):
+        plain = f"trim(replace(replace({duck.ascii_digits(c)}, '%', ' '), '/', '.'), ' ')"
+        return f"{duck.number(plain)} / 100.0"
+
+    extra = f"CASE WHEN NOT is_matured THEN {frac('simple_return')} END AS simple_return," if simple_return else ""
+    return f"""
+        WITH rows AS (
+            SELECT *, {duck.grid_text('ticker')} AS clean_ticker, {matured} AS is_matured FROM bond_quotes
+            WHERE grid = '{name}'
+            QUALIFY row_number() OVER (PARTITION BY batch_id, {duck.grid_text('ticker')} ORDER BY page, row_no) = 1)
+        SELECT batch_id, CAST(fetched_at AS DATE) AS snapshot_date, clean_ticker AS ticker,
+               {duck.amount('price')} AS last_traded_price,
+               {duck.parse_jalali('trade_date')} AS last_traded_date,
+               {duck.jalali_text(duck.parse_jalali('trade_date'))} AS last_traded_date_jalali,
+               {duck.parse_jalali('maturity_date')} AS maturity_date,
+               {duck.jalali_text(duck.parse_jalali('maturity_date'))} AS maturity_date_jalali,
+               CASE WHEN NOT is_matured THEN {frac('ytm')} END AS ytm, {extra} is_matured
+        FROM rows WHERE NOT is_matured"""
+
+
+ZERO_COUPON_BONDS_SQL = _grid_sql("zero_coupon", True)
+_IS_BILL_SQL = " OR ".join(f"contains(ticker, '{p}')" for p in TREASURY_BILL_PREFIXES)
+
+RISK_FREE_RATE_SQL = f"""
+    WITH bills AS (SELECT * FROM ({ZERO_COUPON_BONDS_SQL})
+                   WHERE ({_IS_BILL_SQL}) AND ytm IS NOT NULL AND last_traded_date IS NOT NULL),
+         latest AS (SELECT snapshot_date, max(last_traded_date) AS rate_date FROM bills GROUP BY 1)
+    SELECT l.snapshot_date, l.rate_date, avg(b.ytm) AS risk_free_rate, count(*) AS n_bills
+    FROM latest l JOIN bills b ON b.snapshot_date = l.snapshot_date AND b.last_traded_date = l.rate_date
+    GROUP BY 1, 2"""
+
+TREASURY_YIELD_CURVE_SQL = f"""
+    WITH bills AS (SELECT * FROM ({ZERO_COUPON_BONDS_SQL})
+                   WHERE ({_IS_BILL_SQL}) AND ytm IS NOT NULL AND last_traded_date IS NOT NULL),
+    points AS (
+        SELECT snapshot_date, last_traded_date AS rate_date, maturity_date - snapshot_date AS days, avg(ytm) AS y
+        FROM (SELECT * FROM bills QUALIFY last_traded_date = max(last_traded_date) OVER (PARTITION BY snapshot_date))
+        WHERE maturity_date > snapshot_date GROUP BY 1, 2, 3),
+    around AS (
+        SELECT snapshot_date, tenor, rate_date, max(days) FILTER (days <= tenor) AS a, min(days) FILTER (days >= tenor) AS b,
+               arg_max(y, days) FILTER (days <= tenor) AS ya, arg_min(y, days) FILTER (days >= tenor) AS yb,
+               count(*) AS n_points
+        FROM points, (SELECT unnest({list(TENORS)}) AS tenor) GROUP BY 1, 2, 3)
+    SELECT snapshot_date, tenor, rate_date, CASE WHEN a = b THEN ya ELSE ya + (yb - ya) * (tenor - a) / (b - a) END AS yield,
+           n_points
+    FROM around"""
+
+COUPON_BONDS_SQL = _grid_sql("coupon", False)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sarraf.functions import jalali
+from sarraf.functions import duck, jalali
 from sarraf.functions.text import ticker_key
 from sarraf.sources.payloads import is_json
 
@@ -270,85 +270,82 @@ def reconcile_trade_windows(payloads: DataFrame, strict: bool = False) -> DataFr
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
-
-    def floor(feed: str) -> str:
-        return f"DATE '{jalali.py_to_gregorian(*map(int, FLOORS[feed].split('-')))}'"
-
-    def trades(feed: str) -> str:
-        goods = f"replace(goods_name, '{EXPORT_MARKER}', '')" if feed == "export" else "goods_name"
-        cols = [c for c in TRADE_COLUMNS if c not in ("goods_name", "date", "date_jalali", "delivery_date",
-                                                       "delivery_date_jalali")]
-        rest = ", ".join(cols[1:])
-        typed = f"""
-            SELECT report_id, {goods} AS goods_name, {D.parse_jalali('trade_date')} AS date,
-                   {D.parse_jalali('delivery_date')} AS delivery_date_, * EXCLUDE (report_id, goods_name, delivery_date)
-            FROM commodity_trades WHERE feed = '{feed}'
-            QUALIFY row_number() OVER (PARTITION BY report_id) = 1"""
-        return f"""
-            WITH typed AS ({typed})
-            SELECT report_id, goods_name, symbol, producer_name, contract_type, min_price, close_price, max_price,
-                   supply_volume, supply_base_price, supply_min_price, demand, demand_max_price, contract_size,
-                   transaction_value, date, {D.jalali_text('date')} AS date_jalali, delivery_date_ AS delivery_date,
-                   {D.jalali_text('delivery_date_')} AS delivery_date_jalali, warehouse, supplier, settlement_date,
-                   broker, supply_type, buy_type, currency, unit, exchange_hall, packet_type, settlement
-            FROM typed
-            WHERE date BETWEEN {floor(feed)} AND (SELECT max(date) FROM typed)"""
-
-    def stats(feed: str, extra: str, end_shift: str = "", code: str | None = None) -> str:
-        flows = ", ".join(f"{wire} AS {name}" for wire, name in FLOW_RENAMES.items())
-        where = f"feed = '{feed}'" + (f" AND contract_code = '{code}'" if code else "")
-        return f"""
-            WITH typed AS (
-                SELECT *, {D.parse_jalali('dt')} AS date, {D.parse_jalali('delivery_date')} AS delivery,
-                       {flows}
-                FROM contract_stats WHERE {where}
-                QUALIFY row_number() OVER (PARTITION BY contract_id, dt) = 1)
-            SELECT contract_id, contract_code, contract_description, date, {D.jalali_text('date')} AS date_jalali,
-                   delivery AS delivery_date, {D.jalali_text('delivery')} AS delivery_date_jalali,
-                   trades_volume, trades_value, first_price, last_price, min_price, max_price, open_interest,
-                   change_open_interest, active_customers, active_brokers, c_buy, c_sell, retail_buy_volume,
-                   retail_sell_volume, institutional_buy_volume, institutional_sell_volume, retail_buy_value,
-                   retail_sell_value, institutional_buy_value, institutional_sell_value, last_settlement_price,
-                   today_settlement_price {extra}
-            FROM typed WHERE date BETWEEN {floor(feed)} AND (SELECT max(date) FROM typed){end_shift}"""
-
-    g_date = ", CAST(try_strptime(dt_en, '%Y-%m-%d') AS DATE) AS g_date"
-    products = """
-        SELECT producer_name AS producer, list_sort(list(DISTINCT goods_name) FILTER (goods_name IS NOT NULL)) AS products
-        FROM ({}) WHERE producer_name IS NOT NULL GROUP BY 1"""
-    goods = f"""
-        WITH monthly AS (
-            SELECT {D.ticker_key('goods_name')} AS goods_name, contract_type, unit, currency, date_jalali[:7] AS month,
-                   count(*) AS n_reports, sum(supply_volume) AS supply_volume, sum(demand) AS demand,
-                   sum(contract_size) AS volume,
-                   sum(contract_size * close_price) FILTER (contract_size > 0)
-                       / sum(contract_size) FILTER (contract_size > 0 AND close_price IS NOT NULL) AS mean_price,
-                   sum(contract_size * supply_base_price) FILTER (contract_size > 0 AND close_price IS NOT NULL)
-                       / sum(contract_size) FILTER (contract_size > 0 AND close_price IS NOT NULL) AS base_price,
-                   CAST(date_jalali[:4] AS INTEGER) * 12 + CAST(date_jalali[6:7] AS INTEGER) AS month_no
-            FROM ({trades("physical")}) WHERE goods_name IS NOT NULL GROUP BY ALL)
-        SELECT m.goods_name, m.contract_type, m.unit, m.currency, m.month, m.n_reports, m.supply_volume, m.demand, m.volume,
-               m.mean_price, m.mean_price / nullif(m.base_price, 0) - 1 AS base_premium,
-               m.mean_price / nullif(b.mean_price, 0) - 1 AS price_change, m.demand / nullif(m.supply_volume, 0) AS demand_ratio
-        FROM monthly m LEFT JOIN monthly b
-          ON b.goods_name = m.goods_name AND b.contract_type IS NOT DISTINCT FROM m.contract_type
-         AND b.unit IS NOT DISTINCT FROM m.unit AND b.currency IS NOT DISTINCT FROM m.currency AND b.month_no = m.month_no - 1"""
-    return {
-        "monthly_goods_prices": goods,
-        "physical_trades": trades("physical"),
-        "export_trades": trades("export"),
-        "producer_products": products.format(trades("physical")),
-        "export_producer_products": products.format(trades("export")),
-        "futures_trades": stats("futures", ""),
-        "commodity_option_trades": stats(
-            "options", ", option_type, is_active = 1 AS is_active" + g_date
-            + ", CAST(CAST(create_date_time AS TIMESTAMP) AS DATE) AS create_date", " - INTERVAL 1 DAY"),
-        "certificate_trades": stats("cd", g_date),
-        "salaf_trades": stats("salaf", g_date),
-        "bullion_trades": stats("bullion", g_date, code=BULLION_CODES["gold_coin_cd"]),
-    }
-
-
-REFERENCE_SQL = _reference_sql()
+
+def _floor_sql(feed: str) -> str:
+    return f"DATE '{jalali.py_to_gregorian(*map(int, FLOORS[feed].split('-')))}'"
+
+
+def _trades_sql(feed: str) -> str:
+    name = f"replace(goods_name, '{EXPORT_MARKER}', '')" if feed == "export" else "goods_name"
+    typed = f"""
+        SELECT report_id, {name} AS goods_name, {duck.parse_jalali('trade_date')} AS date,
+               {duck.parse_jalali('delivery_date')} AS delivery_date_, * EXCLUDE (report_id, goods_name, delivery_date)
+        FROM commodity_trades WHERE feed = '{feed}'
+        QUALIFY row_number() OVER (PARTITION BY report_id) = 1"""
+    return f"""
+        WITH typed AS ({typed})
+        SELECT report_id, goods_name, symbol, producer_name, contract_type, min_price, close_price, max_price,
+               supply_volume, supply_base_price, supply_min_price, demand, demand_max_price, contract_size,
+               transaction_value, date, {duck.jalali_text('date')} AS date_jalali, delivery_date_ AS delivery_date,
+               {duck.jalali_text('delivery_date_')} AS delivery_date_jalali, warehouse, supplier, settlement_date,
+               broker, supply_type, buy_type, currency, unit, exchange_hall, packet_type, settlement
+        FROM typed
+        WHERE date BETWEEN {_floor_sql(feed)} AND (SELECT max(date) FROM typed)"""
+
+
+def _stats_sql(feed: str, extra: str, end_shift: str = "", code: str | None = None) -> str:
+    flows = ", ".join(f"{wire} AS {name}" for wire, name in FLOW_RENAMES.items())
+    where = f"feed = '{feed}'" + (f" AND contract_code = '{code}'" if code else "")
+    return f"""
+        WITH typed AS (
+            SELECT *, {duck.parse_jalali('dt')} AS date, {duck.parse_jalali('delivery_date')} AS delivery,
+                   {flows}
+            FROM contract_stats WHERE {where}
+            QUALIFY row_number() OVER (PARTITION BY contract_id, dt) = 1)
+        SELECT contract_id, contract_code, contract_description, date, {duck.jalali_text('date')} AS date_jalali,
+               delivery AS delivery_date, {duck.jalali_text('delivery')} AS delivery_date_jalali,
+               trades_volume, trades_value, first_price, last_price, min_price, max_price, open_interest,
+               change_open_interest, active_customers, active_brokers, c_buy, c_sell, retail_buy_volume,
+               retail_sell_volume, institutional_buy_volume, institutional_sell_volume, retail_buy_value,
+               retail_sell_value, institutional_buy_value, institutional_sell_value, last_settlement_price,
+               today_settlement_price {extra}
+        FROM typed WHERE date BETWEEN {_floor_sql(feed)} AND (SELECT max(date) FROM typed){end_shift}"""
+
+
+_G_DATE_SQL = ", CAST(try_strptime(dt_en, '%Y-%m-%d') AS DATE) AS g_date"
+
+_PRODUCTS_SQL = """
+    SELECT producer_name AS producer, list_sort(list(DISTINCT goods_name) FILTER (goods_name IS NOT NULL)) AS products
+    FROM ({}) WHERE producer_name IS NOT NULL GROUP BY 1"""
+
+MONTHLY_GOODS_PRICES_SQL = f"""
+    WITH monthly AS (
+        SELECT {duck.ticker_key('goods_name')} AS goods_name, contract_type, unit, currency, date_jalali[:7] AS month,
+               count(*) AS n_reports, sum(supply_volume) AS supply_volume, sum(demand) AS demand,
+               sum(contract_size) AS volume,
+               sum(contract_size * close_price) FILTER (contract_size > 0)
+                   / sum(contract_size) FILTER (contract_size > 0 AND close_price IS NOT NULL) AS mean_price,
+               sum(contract_size * supply_base_price) FILTER (contract_size > 0 AND close_price IS NOT NULL)
+                   / sum(contract_size) FILTER (contract_size > 0 AND close_price IS NOT NULL) AS base_price,
+               CAST(date_jalali[:4] AS INTEGER) * 12 + CAST(date_jalali[6:7] AS INTEGER) AS month_no
+        FROM ({_trades_sql("physical")}) WHERE goods_name IS NOT NULL GROUP BY ALL)
+    SELECT m.goods_name, m.contract_type, m.unit, m.currency, m.month, m.n_reports, m.supply_volume, m.demand, m.volume,
+           m.mean_price, m.mean_price / nullif(m.base_price, 0) - 1 AS base_premium,
+           m.mean_price / nullif(b.mean_price, 0) - 1 AS price_change, m.demand / nullif(m.supply_volume, 0) AS demand_ratio
+    FROM monthly m LEFT JOIN monthly b
+      ON b.goods_name = m.goods_name AND b.contract_type IS NOT DISTINCT FROM m.contract_type
+     AND b.unit IS NOT DISTINCT FROM m.unit AND b.currency IS NOT DISTINCT FROM m.currency AND b.month_no = m.month_no - 1"""
+
+PHYSICAL_TRADES_SQL = _trades_sql("physical")
+EXPORT_TRADES_SQL = _trades_sql("export")
+PRODUCER_PRODUCTS_SQL = _PRODUCTS_SQL.format(_trades_sql("physical"))
+EXPORT_PRODUCER_PRODUCTS_SQL = _PRODUCTS_SQL.format(_trades_sql("export"))
+FUTURES_TRADES_SQL = _stats_sql("futures", "")
+
+COMMODITY_OPTION_TRADES_SQL = _stats_sql(
+    "options", ", option_type, is_active = 1 AS is_active" + _G_DATE_SQL
+    + ", CAST(CAST(create_date_time AS TIMESTAMP) AS DATE) AS create_date", " - INTERVAL 1 DAY")
+
+CERTIFICATE_TRADES_SQL = _stats_sql("cd", _G_DATE_SQL)
+SALAF_TRADES_SQL = _stats_sql("salaf", _G_DATE_SQL)
+BULLION_TRADES_SQL = _stats_sql("bullion", _G_DATE_SQL, code=BULLION_CODES["gold_coin_cd"])

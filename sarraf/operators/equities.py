@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sarraf.functions import jalali
+from sarraf.functions import duck, jalali
 from sarraf.functions.rows import latest_per_key, time_of_day
 from sarraf.functions.text import grid_text, letters_text, light_text, ticker_key
 
@@ -233,90 +233,93 @@ def static_dimensions(instruments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
-
-    bars = f"""
-        WITH latest AS (
-            SELECT * FROM daily_prices
-            QUALIFY row_number() OVER (PARTITION BY ins_code, d_even ORDER BY fetched_at DESC, batch_id DESC) = 1)
-        SELECT ins_code, {D.yyyymmdd('d_even')} AS date, {D.jalali_text(D.yyyymmdd('d_even'))} AS date_jalali,
-               price_change, price_min AS min_price, price_max AS max_price, price_yesterday AS yesterday_price,
-               price_first AS first_price, p_closing AS close_price, p_dr_cot_val AS last_price,
-               z_tot_tran AS transaction_no, q_tot_tran5j AS volume, q_tot_cap AS value
-        FROM latest"""
-    return {
-        "daily_price_bars": bars,
-        "named_daily_bars": f"""
-            SELECT b.*, {D.ticker_key('i.ticker')} AS ticker, {D.ticker_key('i.name')} AS name
-            FROM ({bars}) b LEFT JOIN instruments i USING (ins_code)""",
-        "instrument_directory": f"""
-            SELECT ins_code, {D.ticker_key('ticker')} AS ticker, {D.ticker_key('name')} AS name, market, trade_type
-            FROM instruments""",
-        "ticker_universe": f"""
-            SELECT ins_code, {D.ticker_key('ticker')} AS ticker, {D.ticker_key('name')} AS name, market
-            FROM instruments WHERE trade_type = 'Ordinary' AND market IN ('TSE', 'IFB')""",
-        "market_caps": f"""
-            SELECT b.ins_code, b.date, b.date_jalali, b.close_price, s.z_titad AS shares_no,
-                   CAST(round(CAST(b.close_price AS DECIMAL(38, 8)) * CAST(s.z_titad AS DECIMAL(38, 0)), 2)
-                        AS DECIMAL(38, 2)) AS market_cap
-            FROM ({bars}) b LEFT JOIN share_counts s
-              ON s.ins_code = b.ins_code AND {D.yyyymmdd('s.d_even')} = b.date""",
-        "client_type_flows": f"""
-            SELECT f.ins_code, {D.yyyymmdd('f.rec_date')} AS date, {D.jalali_text(D.yyyymmdd('f.rec_date'))} AS date_jalali,
-                   buy_n_volume AS retail_buy_volume, buy_n_value AS retail_buy_value, buy_n_count AS retail_buy_count,
-                   buy_i_volume AS institutional_buy_volume, buy_i_value AS institutional_buy_value,
-                   buy_i_count AS institutional_buy_count, sell_n_volume AS retail_sell_volume,
-                   sell_n_value AS retail_sell_value, sell_n_count AS retail_sell_count,
-                   sell_i_volume AS institutional_sell_volume, sell_i_value AS institutional_sell_value,
-                   sell_i_count AS institutional_sell_count
-            FROM client_flows f
-            WHERE EXISTS (SELECT 1 FROM ({bars}) b WHERE b.ins_code = f.ins_code AND b.date = {D.yyyymmdd('f.rec_date')})""",
-        "shareholder_history": f"""
-            SELECT s.ins_code, {D.yyyymmdd('s.req_date')} AS request_date, {D.yyyymmdd('s.d_even')} AS date,
-                   {D.jalali_text(D.yyyymmdd('s.d_even'))} AS date_jalali,
-                   {D.ticker_key('s.share_holder_name')} AS name, s.number_of_shares AS shares_no,
-                   s.per_of_shares AS share_percentage
-            FROM shareholders s
-            WHERE EXISTS (SELECT 1 FROM ({bars}) b WHERE b.ins_code = s.ins_code AND b.date = {D.yyyymmdd('s.req_date')})""",
-        "trading_calendar": f"""
-            WITH days AS (
-                SELECT {D.yyyymmdd('d_even')} AS date,
-                       count(DISTINCT CASE WHEN z_tot_tran > 0 THEN ins_code END) AS n_instruments
-                FROM daily_prices GROUP BY 1)
-            SELECT date, {D.jalali_text('date')} AS jalali_date,
-                   CAST(split_part({D.jalali_text('date')}, '-', 1) AS INTEGER) AS jalali_year,
-                   CAST(split_part({D.jalali_text('date')}, '-', 2) AS INTEGER) AS jalali_month,
-                   CAST(split_part({D.jalali_text('date')}, '-', 3) AS INTEGER) AS jalali_day,
-                   isodow(date) AS iso_weekday, n_instruments
-            FROM days WHERE date IS NOT NULL""",
-        "resolve_instruments": f"""
-            WITH keys AS (SELECT DISTINCT ticker_ua AS search_key FROM option_quotes),
-                 matches AS (SELECT {D.ticker_key('ticker')} AS k, min(ins_code) AS ins_code FROM instruments
-                             WHERE trade_type = 'Ordinary' GROUP BY 1)
-            SELECT search_key, 'Ordinary' AS trade_type, m.ins_code
-            FROM keys LEFT JOIN matches m ON m.k = {D.ticker_key('search_key')}""",
-        "static_dimensions": f"""
-            WITH codes AS (
-                SELECT 'paper_type' AS kind, {D.ticker_key('paper_type')} AS code, ins_code FROM instruments
-                UNION ALL
-                SELECT 'industry_group', {D.ticker_key('industry_code')}, ins_code FROM instruments)
-            SELECT kind, code, count(DISTINCT ins_code) AS n_instruments FROM codes WHERE code IS NOT NULL
-            GROUP BY 1, 2""",
-        "intraday_trade_ticks": f"""
-            WITH latest AS (
-                SELECT * FROM intraday_trades
-                QUALIFY row_number() OVER (PARTITION BY ins_code, d_even, n_tran ORDER BY fetched_at DESC) = 1)
-            SELECT ins_code, {D.yyyymmdd('d_even')} AS date, {D.jalali_text(D.yyyymmdd('d_even'))} AS date_jalali,
-                   n_tran AS trade_no,
-                   substr(lpad(CAST(h_even AS VARCHAR), 6, '0'), 1, 2) || ':' ||
-                   substr(lpad(CAST(h_even AS VARCHAR), 6, '0'), 3, 2) || ':' ||
-                   substr(lpad(CAST(h_even AS VARCHAR), 6, '0'), 5, 2) AS time,
-                   CAST(try_strptime(CAST(d_even AS VARCHAR) || lpad(CAST(h_even AS VARCHAR), 6, '0'),
-                                     '%Y%m%d%H%M%S') AS TIMESTAMP) AS trade_ts,
-                   q_tit_tran AS volume, p_tran AS price, canceled = 1 AS canceled
-            FROM latest""",
-    }
-
-
-REFERENCE_SQL = _reference_sql()
+DAILY_PRICE_BARS_SQL = f"""
+    WITH latest AS (
+        SELECT * FROM daily_prices
+        QUALIFY row_number() OVER (PARTITION BY ins_code, d_even ORDER BY fetched_at DESC, batch_id DESC) = 1)
+    SELECT ins_code, {duck.yyyymmdd('d_even')} AS date, {duck.jalali_text(duck.yyyymmdd('d_even'))} AS date_jalali,
+           price_change, price_min AS min_price, price_max AS max_price, price_yesterday AS yesterday_price,
+           price_first AS first_price, p_closing AS close_price, p_dr_cot_val AS last_price,
+           z_tot_tran AS transaction_no, q_tot_tran5j AS volume, q_tot_cap AS value
+    FROM latest"""
+
+NAMED_DAILY_BARS_SQL = f"""
+    SELECT b.*, {duck.ticker_key('i.ticker')} AS ticker, {duck.ticker_key('i.name')} AS name
+    FROM ({DAILY_PRICE_BARS_SQL}) b LEFT JOIN instruments i USING (ins_code)"""
+
+INSTRUMENT_DIRECTORY_SQL = f"""
+    SELECT ins_code, {duck.ticker_key('ticker')} AS ticker, {duck.ticker_key('name')} AS name, market, trade_type
+    FROM instruments"""
+
+TICKER_UNIVERSE_SQL = f"""
+    SELECT ins_code, {duck.ticker_key('ticker')} AS ticker, {duck.ticker_key('name')} AS name, market
+    FROM instruments WHERE trade_type = 'Ordinary' AND market IN ('TSE', 'IFB')"""
+
+MARKET_CAPS_SQL = f"""
+    SELECT b.ins_code, b.date, b.date_jalali, b.close_price, s.z_titad AS shares_no,
+           CAST(round(CAST(b.close_price AS DECIMAL(38, 8)) * CAST(s.z_titad AS DECIMAL(38, 0)), 2)
+                AS DECIMAL(38, 2)) AS market_cap
+    FROM ({DAILY_PRICE_BARS_SQL}) b LEFT JOIN share_counts s
+      ON s.ins_code = b.ins_code AND {duck.yyyymmdd('s.d_even')} = b.date"""
+
+CLIENT_TYPE_FLOWS_SQL = f"""
+    SELECT f.ins_code, {duck.yyyymmdd('f.rec_date')} AS date, {duck.jalali_text(duck.yyyymmdd('f.rec_date'))} AS date_jalali,
+           buy_n_volume AS retail_buy_volume, buy_n_value AS retail_buy_value, buy_n_count AS retail_buy_count,
+           buy_i_volume AS institutional_buy_volume, buy_i_value AS institutional_buy_value,
+           buy_i_count AS institutional_buy_count, sell_n_volume AS retail_sell_volume,
+           sell_n_value AS retail_sell_value, sell_n_count AS retail_sell_count,
+           sell_i_volume AS institutional_sell_volume, sell_i_value AS institutional_sell_value,
+           sell_i_count AS institutional_sell_count
+    FROM client_flows f
+    WHERE EXISTS (SELECT 1 FROM ({DAILY_PRICE_BARS_SQL}) b
+                  WHERE b.ins_code = f.ins_code AND b.date = {duck.yyyymmdd('f.rec_date')})"""
+
+SHAREHOLDER_HISTORY_SQL = f"""
+    SELECT s.ins_code, {duck.yyyymmdd('s.req_date')} AS request_date, {duck.yyyymmdd('s.d_even')} AS date,
+           {duck.jalali_text(duck.yyyymmdd('s.d_even'))} AS date_jalali,
+           {duck.ticker_key('s.share_holder_name')} AS name, s.number_of_shares AS shares_no,
+           s.per_of_shares AS share_percentage
+    FROM shareholders s
+    WHERE EXISTS (SELECT 1 FROM ({DAILY_PRICE_BARS_SQL}) b
+                  WHERE b.ins_code = s.ins_code AND b.date = {duck.yyyymmdd('s.req_date')})"""
+
+TRADING_CALENDAR_SQL = f"""
+    WITH days AS (
+        SELECT {duck.yyyymmdd('d_even')} AS date,
+               count(DISTINCT CASE WHEN z_tot_tran > 0 THEN ins_code END) AS n_instruments
+        FROM daily_prices GROUP BY 1)
+    SELECT date, {duck.jalali_text('date')} AS jalali_date,
+           CAST(split_part({duck.jalali_text('date')}, '-', 1) AS INTEGER) AS jalali_year,
+           CAST(split_part({duck.jalali_text('date')}, '-', 2) AS INTEGER) AS jalali_month,
+           CAST(split_part({duck.jalali_text('date')}, '-', 3) AS INTEGER) AS jalali_day,
+           isodow(date) AS iso_weekday, n_instruments
+    FROM days WHERE date IS NOT NULL"""
+
+RESOLVE_INSTRUMENTS_SQL = f"""
+    WITH keys AS (SELECT DISTINCT ticker_ua AS search_key FROM option_quotes),
+         matches AS (SELECT {duck.ticker_key('ticker')} AS k, min(ins_code) AS ins_code FROM instruments
+                     WHERE trade_type = 'Ordinary' GROUP BY 1)
+    SELECT search_key, 'Ordinary' AS trade_type, m.ins_code
+    FROM keys LEFT JOIN matches m ON m.k = {duck.ticker_key('search_key')}"""
+
+STATIC_DIMENSIONS_SQL = f"""
+    WITH codes AS (
+        SELECT 'paper_type' AS kind, {duck.ticker_key('paper_type')} AS code, ins_code FROM instruments
+        UNION ALL
+        SELECT 'industry_group', {duck.ticker_key('industry_code')}, ins_code FROM instruments)
+    SELECT kind, code, count(DISTINCT ins_code) AS n_instruments FROM codes WHERE code IS NOT NULL
+    GROUP BY 1, 2"""
+
+INTRADAY_TRADE_TICKS_SQL = f"""
+    WITH latest AS (
+        SELECT * FROM intraday_trades
+        QUALIFY row_number() OVER (PARTITION BY ins_code, d_even, n_tran ORDER BY fetched_at DESC) = 1)
+    SELECT ins_code, {duck.yyyymmdd('d_even')} AS date, {duck.jalali_text(duck.yyyymmdd('d_even'))} AS date_jalali,
+           n_tran AS trade_no,
+           substr(lpad(CAST(h_even AS VARCHAR), 6, '0'), 1, 2) || ':' ||
+           substr(lpad(CAST(h_even AS VARCHAR), 6, '0'), 3, 2) || ':' ||
+           substr(lpad(CAST(h_even AS VARCHAR), 6, '0'), 5, 2) AS time,
+           CAST(try_strptime(CAST(d_even AS VARCHAR) || lpad(CAST(h_even AS VARCHAR), 6, '0'),
+                             '%Y%m%d%H%M%S') AS TIMESTAMP) AS trade_ts,
+           q_tit_tran AS volume, p_tran AS price, canceled = 1 AS canceled
+    FROM latest"""

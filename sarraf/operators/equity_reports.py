@@ -133,10 +133,10 @@ def intraday_candles(ticks: DataFrame, minutes: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- the same results in DuckDB SQL, for the tests
 
 _ADJUSTED_BARS_SQL = f"""
-    WITH bars AS ({equities.REFERENCE_SQL["daily_price_bars"]}),
+    WITH bars AS ({equities.DAILY_PRICE_BARS_SQL}),
     events AS (
         SELECT DISTINCT ins_code, date, close_price, not_adjusted_close_price
-        FROM ({market_feeds.REFERENCE_SQL["price_adjustments"]})
+        FROM ({market_feeds.PRICE_ADJUSTMENTS_SQL})
         WHERE ins_code IS NOT NULL AND date IS NOT NULL AND close_price > 0 AND not_adjusted_close_price > 0),
     factors AS (
         SELECT b.ins_code, b.date, product(e.close_price / e.not_adjusted_close_price) AS factor
@@ -172,7 +172,7 @@ INDUSTRY_DAILY_REPORT_SQL = f"""{_ADJUSTED_BARS_SQL},
     FROM prices p LEFT JOIN flows f ON f.date = p.date AND f.industry_code = p.industry_code"""
 
 SHAREHOLDER_CHANGES_SQL = f"""
-    WITH history AS ({equities.REFERENCE_SQL["shareholder_history"]}),
+    WITH history AS ({equities.SHAREHOLDER_HISTORY_SQL}),
     holdings AS (
         SELECT ins_code, request_date, name, sum(shares_no)::BIGINT AS shares
         FROM (SELECT DISTINCT ins_code, request_date, name, shares_no FROM history) GROUP BY 1, 2, 3),
@@ -200,12 +200,5 @@ INTRADAY_CANDLES_SQL = f"""
            arg_min(price, (trade_ts, trade_no)) AS open_price, max(price) AS max_price, min(price) AS min_price,
            arg_max(price, (trade_ts, trade_no)) AS close_price, count(*) AS n_trades, sum(volume)::BIGINT AS volume,
            sum(price * volume) AS value, sum(price * volume) / nullif(sum(volume), 0) AS average_price
-    FROM ({equities.REFERENCE_SQL["intraday_trade_ticks"]})
+    FROM ({equities.INTRADAY_TRADE_TICKS_SQL})
     WHERE NOT canceled AND trade_ts IS NOT NULL GROUP BY 1, 2"""
-
-REFERENCE_SQL = {
-    "adjusted_price_history": ADJUSTED_PRICE_HISTORY_SQL,
-    "industry_daily_report": INDUSTRY_DAILY_REPORT_SQL,
-    "shareholder_changes": SHAREHOLDER_CHANGES_SQL,
-    "intraday_candles": INTRADAY_CANDLES_SQL,
-}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sarraf.functions import jalali
+from sarraf.functions import duck, jalali
 from sarraf.functions.rows import latest_per_key, time_of_day
 from sarraf.functions.text import ticker_key
 from sarraf.operators.equities import shape_bars
@@ -129,32 +129,29 @@ def index_member_history(ticks: DataFrame, bars: DataFrame, instruments: DataFra
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
+_NAME_SQL = duck.ticker_key("l_val30")
 
-    name = D.ticker_key("l_val30")
-    for bad, good in NAME_FIXES.items():
-        name = f"replace({name}, '{bad}', '{good}')"
-    date = D.yyyymmdd("d_even")
-    hhmmss = "lpad(CAST(h_even AS VARCHAR), 6, '0')"
-    time = f"substr({hhmmss}, 1, 2) || ':' || substr({hhmmss}, 3, 2) || ':' || substr({hhmmss}, 5, 2)"
-    return {
-        "index_status": f"""
-            SELECT ins_code AS index_code, {name} AS index_name, {date} AS date, h_even AS hour_minute,
-                   x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
-                   greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value,
-                   x_var_idx_j_rf_v AS percentage_change, index_change AS change
-            FROM index_ticks QUALIFY row_number() OVER (PARTITION BY ins_code ORDER BY d_even DESC, h_even DESC) = 1""",
-        "index_history": f"""
-            SELECT ins_code AS index_code, {date} AS date, {D.jalali_text(date)} AS date_jalali,
-                   x_dr_niv_j_idx004 AS value
-            FROM index_ticks QUALIFY row_number() OVER (PARTITION BY ins_code, d_even ORDER BY h_even DESC) = 1""",
-        "index_intraday": f"""
-            SELECT ins_code AS index_code, {date} AS date, {D.jalali_text(date)} AS date_jalali, {time} AS time,
-                   x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
-                   greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value, x_var_idx_j_rf_v AS percentage_change
-            FROM index_ticks QUALIFY d_even = max(d_even) OVER (PARTITION BY ins_code)""",
-    }
-
-
-REFERENCE_SQL = _reference_sql()
+for _bad, _good in NAME_FIXES.items():
+    _NAME_SQL = f"replace({_NAME_SQL}, '{_bad}', '{_good}')"
+
+_DATE_SQL = duck.yyyymmdd("d_even")
+_HHMMSS_SQL = "lpad(CAST(h_even AS VARCHAR), 6, '0')"
+_TIME_SQL = f"substr({_HHMMSS_SQL}, 1, 2) || ':' || substr({_HHMMSS_SQL}, 3, 2) || ':' || substr({_HHMMSS_SQL}, 5, 2)"
+
+INDEX_STATUS_SQL = f"""
+    SELECT ins_code AS index_code, {_NAME_SQL} AS index_name, {_DATE_SQL} AS date, h_even AS hour_minute,
+           x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
+           greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value,
+           x_var_idx_j_rf_v AS percentage_change, index_change AS change
+    FROM index_ticks QUALIFY row_number() OVER (PARTITION BY ins_code ORDER BY d_even DESC, h_even DESC) = 1"""
+
+INDEX_HISTORY_SQL = f"""
+    SELECT ins_code AS index_code, {_DATE_SQL} AS date, {duck.jalali_text(_DATE_SQL)} AS date_jalali,
+           x_dr_niv_j_idx004 AS value
+    FROM index_ticks QUALIFY row_number() OVER (PARTITION BY ins_code, d_even ORDER BY h_even DESC) = 1"""
+
+INDEX_INTRADAY_SQL = f"""
+    SELECT ins_code AS index_code, {_DATE_SQL} AS date, {duck.jalali_text(_DATE_SQL)} AS date_jalali, {_TIME_SQL} AS time,
+           x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
+           greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value, x_var_idx_j_rf_v AS percentage_change
+    FROM index_ticks QUALIFY d_even = max(d_even) OVER (PARTITION BY ins_code)"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sarraf.functions import jalali
+from sarraf.functions import duck, jalali
 from sarraf.functions.rows import latest_per_key
 from sarraf.functions.text import ticker_key
 from sarraf.sources import payloads as P
@@ -103,61 +103,66 @@ def otc_index_history(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
-
-    def records(feed: str, key: str, record: str, keep: str) -> str:
-        return f"""
-            SELECT {keep}, unnest(json_transform(body, '{{"{key}": [{record}]}}').{key}) AS r
-            FROM payloads WHERE feed = '{feed}' AND status = 200 AND body IS NOT NULL"""
-
-    market = "CASE params['market'] WHEN '1' THEN 'TSE' WHEN '2' THEN 'IFB' END"
-    changes = records("share_changes", "instrumentShareChange",
-                      '{"dEven": "INTEGER", "lVal18AFC": "VARCHAR", "lVal30": "VARCHAR", '
-                      '"numberOfShareOld": "BIGINT", "numberOfShareNew": "BIGINT"}', f"{market} AS market")
-    adjust = records("price_adjustments", "priceAdjust",
-                     '{"dEven": "INTEGER", "pClosing": "DOUBLE", "pClosingNotAdjusted": "DOUBLE", '
-                     '"instrument": {"insCode": "VARCHAR", "lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}',
-                     f"{market} AS market")
-    watch = records("supervision", "supervision",
-                    '{"insCode": "VARCHAR", "reasons": "VARCHAR", '
-                    '"instrument": {"lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}', "params['list'] AS list_id")
-    flat = "json_transform(body, '{\"d\": [[\"DOUBLE\"]]}').d"
-    nested = "json_transform(body, '{\"d\": [[[\"DOUBLE\"]]]}').d[1]"
-    good = f"""
-        SELECT params['index'] AS index_name, fetched_at, payload_id,
-               CASE WHEN params['index'] = '{NESTED_INDEX}' THEN {nested} ELSE {flat} END AS series
-        FROM payloads WHERE feed = 'otc_index' AND status = 200 AND body IS NOT NULL"""
-    otc = f"""
-        WITH good AS ({good}), latest AS (
-            SELECT * FROM good WHERE series IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY index_name ORDER BY fetched_at DESC, payload_id DESC) = 1),
-        points AS (SELECT index_name, unnest(series) AS p FROM latest)
-        SELECT index_name, CAST(p[1] AS BIGINT) AS epoch_ms,
-               DATE '1970-01-01' + CAST(floor(CAST(p[1] AS BIGINT) / 86400000) AS INTEGER) AS g_date,
-               {D.jalali_text("DATE '1970-01-01' + CAST(floor(CAST(p[1] AS BIGINT) / 86400000) AS INTEGER)")} AS j_date,
-               p[2] AS level
-        FROM points"""
-    return {
-        "otc_index_history": otc,
-        "share_changes": f"""
-            SELECT market, {D.yyyymmdd('r.dEven')} AS date, {D.jalali_text(D.yyyymmdd('r.dEven'))} AS date_jalali,
-                   {D.ticker_key('r.lVal18AFC')} AS ticker, {D.ticker_key('r.lVal30')} AS name,
-                   r.numberOfShareOld AS old_shares, r.numberOfShareNew AS new_shares
-            FROM ({changes})""",
-        "price_adjustments": f"""
-            SELECT market, r.instrument.insCode AS ins_code, {D.ticker_key('r.instrument.lVal18AFC')} AS ticker,
-                   {D.ticker_key('r.instrument.lVal30')} AS name, {D.yyyymmdd('r.dEven')} AS date,
-                   {D.jalali_text(D.yyyymmdd('r.dEven'))} AS date_jalali, r.pClosing AS close_price,
-                   r.pClosingNotAdjusted AS not_adjusted_close_price
-            FROM ({adjust})""",
-        "supervision_reasons": f"""
-            SELECT list_id, r.insCode AS ins_code, {D.ticker_key('r.instrument.lVal18AFC')} AS ticker,
-                   r.instrument.lVal30 AS name,
-                   unnest(CASE WHEN r.reasons IS NULL THEN [NULL::VARCHAR]
-                               ELSE list_filter(string_split(r.reasons, '<br>'), lambda x: x <> '') END) AS reason
-            FROM ({watch})""",
-    }
-
-
-REFERENCE_SQL = _reference_sql()
+
+def _records_sql(feed: str, key: str, record: str, keep: str) -> str:
+    return f"""
+        SELECT {keep}, unnest(json_transform(body, '{{"{key}": [{record}]}}').{key}) AS r
+        FROM payloads WHERE feed = '{feed}' AND status = 200 AND body IS NOT NULL"""
+
+
+_MARKET_SQL = "CASE params['market'] WHEN '1' THEN 'TSE' WHEN '2' THEN 'IFB' END"
+
+_SHARE_CHANGE_RECORDS_SQL = _records_sql(
+    "share_changes", "instrumentShareChange",
+    '{"dEven": "INTEGER", "lVal18AFC": "VARCHAR", "lVal30": "VARCHAR", '
+    '"numberOfShareOld": "BIGINT", "numberOfShareNew": "BIGINT"}', f"{_MARKET_SQL} AS market")
+
+_ADJUSTMENT_RECORDS_SQL = _records_sql(
+    "price_adjustments", "priceAdjust",
+    '{"dEven": "INTEGER", "pClosing": "DOUBLE", "pClosingNotAdjusted": "DOUBLE", '
+    '"instrument": {"insCode": "VARCHAR", "lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}',
+    f"{_MARKET_SQL} AS market")
+
+_SUPERVISION_RECORDS_SQL = _records_sql(
+    "supervision", "supervision",
+    '{"insCode": "VARCHAR", "reasons": "VARCHAR", '
+    '"instrument": {"lVal18AFC": "VARCHAR", "lVal30": "VARCHAR"}}', "params['list'] AS list_id")
+
+_FLAT_SERIES_SQL = "json_transform(body, '{\"d\": [[\"DOUBLE\"]]}').d"
+_NESTED_SERIES_SQL = "json_transform(body, '{\"d\": [[[\"DOUBLE\"]]]}').d[1]"
+
+_INDEX_SERIES_SQL = f"""
+    SELECT params['index'] AS index_name, fetched_at, payload_id,
+           CASE WHEN params['index'] = '{NESTED_INDEX}' THEN {_NESTED_SERIES_SQL} ELSE {_FLAT_SERIES_SQL} END AS series
+    FROM payloads WHERE feed = 'otc_index' AND status = 200 AND body IS NOT NULL"""
+
+OTC_INDEX_HISTORY_SQL = f"""
+    WITH good AS ({_INDEX_SERIES_SQL}), latest AS (
+        SELECT * FROM good WHERE series IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY index_name ORDER BY fetched_at DESC, payload_id DESC) = 1),
+    points AS (SELECT index_name, unnest(series) AS p FROM latest)
+    SELECT index_name, CAST(p[1] AS BIGINT) AS epoch_ms,
+           DATE '1970-01-01' + CAST(floor(CAST(p[1] AS BIGINT) / 86400000) AS INTEGER) AS g_date,
+           {duck.jalali_text("DATE '1970-01-01' + CAST(floor(CAST(p[1] AS BIGINT) / 86400000) AS INTEGER)")} AS j_date,
+           p[2] AS level
+    FROM points"""
+
+SHARE_CHANGES_SQL = f"""
+    SELECT market, {duck.yyyymmdd('r.dEven')} AS date, {duck.jalali_text(duck.yyyymmdd('r.dEven'))} AS date_jalali,
+           {duck.ticker_key('r.lVal18AFC')} AS ticker, {duck.ticker_key('r.lVal30')} AS name,
+           r.numberOfShareOld AS old_shares, r.numberOfShareNew AS new_shares
+    FROM ({_SHARE_CHANGE_RECORDS_SQL})"""
+
+PRICE_ADJUSTMENTS_SQL = f"""
+    SELECT market, r.instrument.insCode AS ins_code, {duck.ticker_key('r.instrument.lVal18AFC')} AS ticker,
+           {duck.ticker_key('r.instrument.lVal30')} AS name, {duck.yyyymmdd('r.dEven')} AS date,
+           {duck.jalali_text(duck.yyyymmdd('r.dEven'))} AS date_jalali, r.pClosing AS close_price,
+           r.pClosingNotAdjusted AS not_adjusted_close_price
+    FROM ({_ADJUSTMENT_RECORDS_SQL})"""
+
+SUPERVISION_REASONS_SQL = f"""
+    SELECT list_id, r.insCode AS ins_code, {duck.ticker_key('r.instrument.lVal18AFC')} AS ticker,
+           r.instrument.lVal30 AS name,
+           unnest(CASE WHEN r.reasons IS NULL THEN [NULL::VARCHAR]
+                       ELSE list_filter(string_split(r.reasons, '<br>'), lambda x: x <> '') END) AS reason
+    FROM ({_SUPERVISION_RECORDS_SQL})"""

@@ -13,10 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sarraf.functions import jalali
+from sarraf.functions import duck, jalali
 from sarraf.functions.rows import latest_per_key
 from sarraf.functions.text import ticker_key
 from sarraf.functions.text import py_ticker_key
+from sarraf.operators import equities
 
 # Instrument page prefix of the market-data site; a code appended gives the page.
 DEFAULT_BASE_URL = "https://tsetmc.ir/instInfo/"
@@ -229,86 +230,87 @@ def latest_board_rows(quotes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
 
-    def status(call: bool) -> str:
-        above, below = ("ITM", "OTM") if call else ("OTM", "ITM")
-        return (f"CASE WHEN last_price_ua > strike_price THEN '{above}' "
-                f"WHEN last_price_ua < strike_price THEN '{below}' ELSE 'ATM' END")
-
-    derived = {
-        "snapshot_date": "CAST(fetched_at AS DATE)",
-        "status_c": status(True), "status_p": status(False),
-        "url_c": f"'{DEFAULT_BASE_URL}' || instrument_code_c", "url_p": f"'{DEFAULT_BASE_URL}' || instrument_code_p",
-        "url_ua": f"'{DEFAULT_BASE_URL}' || instrument_code_ua",
-        "begin_date": D.yyyymmdd("begin_date"), "end_date": D.yyyymmdd("end_date"),
-        "begin_date_jalali": D.jalali_text(D.yyyymmdd("begin_date")),
-        "end_date_jalali": D.jalali_text(D.yyyymmdd("end_date")),
-    }
-    board = "SELECT " + ", ".join(f"{derived[c]} AS {c}" if c in derived else c for c in BOARD_COLUMNS) + """
-        FROM option_quotes QUALIFY row_number() OVER (PARTITION BY batch_id, instrument_code_c) = 1"""
-
-    def leg(suffix: str, kind: str) -> str:
-        fields = ", ".join(f"{f}_{suffix} AS {f}" for f in LEG_FIELDS)
-        return (f"SELECT batch_id, snapshot_date, market, instrument_code_c AS pair_code, '{kind}' AS type, "
-                f"{fields}, {', '.join(SHARED_FIELDS)} FROM board")
-
-    stacked = f"WITH board AS ({board}) {leg('c', 'Call')} UNION ALL {leg('p', 'Put')}"
-    underlying = f"""
-        SELECT DISTINCT batch_id, CAST(fetched_at AS DATE) AS snapshot_date, ticker_ua AS ticker,
-               instrument_code_ua AS instrument_code, close_price_ua AS close_price, last_price_ua AS last_price,
-               yesterday_price_ua AS yesterday_price, '{DEFAULT_BASE_URL}' || instrument_code_ua AS url
-        FROM option_quotes"""
-    legs = """
-        WITH legs AS (
-            SELECT batch_id, fetched_at, instrument_code_ua, last_price_ua, instrument_code_c AS instrument_code,
-                   name_c AS name, ticker_c AS ticker, last_price_c AS last_price FROM option_quotes
-            UNION ALL
-            SELECT batch_id, fetched_at, instrument_code_ua, last_price_ua, instrument_code_p, name_p, ticker_p,
-                   last_price_p FROM option_quotes)
-        SELECT * FROM legs
-        QUALIFY row_number() OVER (PARTITION BY instrument_code ORDER BY fetched_at DESC, batch_id DESC) = 1"""
-    head = "string_split(string_split(name, '-')[1], ' ')"
-    mat = "string_split(string_split(name, '-')[3], '/')"
-    maturity = D.jalali_date(*(f"TRY_CAST({mat}[{i}] AS INTEGER)" for i in (1, 2, 3)))
-    terms = f"""
-        WITH latest AS ({legs}), parsed AS (
-            SELECT *, {head}[1] AS kind, {maturity} AS maturity_date FROM latest)
-        SELECT instrument_code, batch_id, ticker, name, {D.ticker_key(f'{head}[2]')} AS ua_ticker,
-               TRY_CAST(string_split(name, '-')[2] AS BIGINT) AS strike_price, maturity_date,
-               {D.jalali_text('maturity_date')} AS maturity_date_jalali,
-               CAST(maturity_date - (SELECT max(CAST(fetched_at AS DATE)) FROM option_quotes) AS INTEGER)
-                   AS days_to_maturity,
-               CASE WHEN kind IS NULL THEN NULL WHEN suffix(kind, 'خ') THEN 'Call' ELSE 'Put' END AS type,
-               last_price, last_price_ua
-        FROM parsed"""
-    from sarraf.operators.equities import REFERENCE_SQL as EQUITY_SQL
-
-    history = f"""
-        WITH latest AS ({legs}), bars AS ({EQUITY_SQL["daily_price_bars"]}),
-        coded AS (SELECT DISTINCT ins_code FROM bars),
-        kept AS (
-            SELECT instrument_code AS contract_code, instrument_code_ua AS ua_code FROM latest
-            WHERE instrument_code IN (SELECT ins_code FROM coded) AND instrument_code_ua IN (SELECT ins_code FROM coded)),
-        roles AS (
-            SELECT contract_code, 'option' AS role, contract_code AS ins_code FROM kept
-            UNION ALL SELECT contract_code, 'underlying', ua_code FROM kept)
-        SELECT r.contract_code, r.role, r.ins_code, b.date, b.date_jalali, b.transaction_no AS trade_count,
-               b.volume, b.value, b.min_price, b.max_price, b.first_price, b.last_price, b.close_price
-        FROM roles r JOIN bars b ON b.ins_code = r.ins_code"""
-    chain = f"""
-        SELECT * FROM ({board})
-        WHERE {D.ticker_key('ticker_ua')} IN (SELECT {D.ticker_key('ticker')} FROM instruments)"""
-    current = f"""
-        SELECT {', '.join(c if c not in ('snapshot_date', 'end_date') else
-                          ('CAST(fetched_at AS DATE) AS snapshot_date' if c == 'snapshot_date'
-                           else D.yyyymmdd('end_date') + ' AS end_date') for c in LATEST_BOARD_COLUMNS)}
-        FROM option_quotes
-        QUALIFY row_number() OVER (PARTITION BY instrument_code_c ORDER BY fetched_at DESC, batch_id DESC) = 1"""
-    return {"option_board": board, "stacked_option_legs": stacked, "underlying_assets": underlying,
-            "contract_terms": terms, "contract_history": history, "option_chain": chain,
-            "latest_option_board": current}
-
-
-REFERENCE_SQL = _reference_sql()
+def _status_sql(call: bool) -> str:
+    above, below = ("ITM", "OTM") if call else ("OTM", "ITM")
+    return (f"CASE WHEN last_price_ua > strike_price THEN '{above}' "
+            f"WHEN last_price_ua < strike_price THEN '{below}' ELSE 'ATM' END")
+
+
+_DERIVED_SQL = {
+    "snapshot_date": "CAST(fetched_at AS DATE)",
+    "status_c": _status_sql(True), "status_p": _status_sql(False),
+    "url_c": f"'{DEFAULT_BASE_URL}' || instrument_code_c", "url_p": f"'{DEFAULT_BASE_URL}' || instrument_code_p",
+    "url_ua": f"'{DEFAULT_BASE_URL}' || instrument_code_ua",
+    "begin_date": duck.yyyymmdd("begin_date"), "end_date": duck.yyyymmdd("end_date"),
+    "begin_date_jalali": duck.jalali_text(duck.yyyymmdd("begin_date")),
+    "end_date_jalali": duck.jalali_text(duck.yyyymmdd("end_date")),
+}
+
+OPTION_BOARD_SQL = "SELECT " + ", ".join(f"{_DERIVED_SQL[c]} AS {c}" if c in _DERIVED_SQL else c for c in BOARD_COLUMNS) + """
+    FROM option_quotes QUALIFY row_number() OVER (PARTITION BY batch_id, instrument_code_c) = 1"""
+
+
+def _leg_sql(suffix: str, kind: str) -> str:
+    fields = ", ".join(f"{f}_{suffix} AS {f}" for f in LEG_FIELDS)
+    return (f"SELECT batch_id, snapshot_date, market, instrument_code_c AS pair_code, '{kind}' AS type, "
+            f"{fields}, {', '.join(SHARED_FIELDS)} FROM board")
+
+
+STACKED_OPTION_LEGS_SQL = f"WITH board AS ({OPTION_BOARD_SQL}) {_leg_sql('c', 'Call')} UNION ALL {_leg_sql('p', 'Put')}"
+
+UNDERLYING_ASSETS_SQL = f"""
+    SELECT DISTINCT batch_id, CAST(fetched_at AS DATE) AS snapshot_date, ticker_ua AS ticker,
+           instrument_code_ua AS instrument_code, close_price_ua AS close_price, last_price_ua AS last_price,
+           yesterday_price_ua AS yesterday_price, '{DEFAULT_BASE_URL}' || instrument_code_ua AS url
+    FROM option_quotes"""
+
+_LATEST_LEGS_SQL = """
+    WITH legs AS (
+        SELECT batch_id, fetched_at, instrument_code_ua, last_price_ua, instrument_code_c AS instrument_code,
+               name_c AS name, ticker_c AS ticker, last_price_c AS last_price FROM option_quotes
+        UNION ALL
+        SELECT batch_id, fetched_at, instrument_code_ua, last_price_ua, instrument_code_p, name_p, ticker_p,
+               last_price_p FROM option_quotes)
+    SELECT * FROM legs
+    QUALIFY row_number() OVER (PARTITION BY instrument_code ORDER BY fetched_at DESC, batch_id DESC) = 1"""
+
+_NAME_HEAD_SQL = "string_split(string_split(name, '-')[1], ' ')"
+_NAME_DATE_SQL = "string_split(string_split(name, '-')[3], '/')"
+_MATURITY_SQL = duck.jalali_date(*(f"TRY_CAST({_NAME_DATE_SQL}[{i}] AS INTEGER)" for i in (1, 2, 3)))
+
+CONTRACT_TERMS_SQL = f"""
+    WITH latest AS ({_LATEST_LEGS_SQL}), parsed AS (
+        SELECT *, {_NAME_HEAD_SQL}[1] AS kind, {_MATURITY_SQL} AS maturity_date FROM latest)
+    SELECT instrument_code, batch_id, ticker, name, {duck.ticker_key(f'{_NAME_HEAD_SQL}[2]')} AS ua_ticker,
+           TRY_CAST(string_split(name, '-')[2] AS BIGINT) AS strike_price, maturity_date,
+           {duck.jalali_text('maturity_date')} AS maturity_date_jalali,
+           CAST(maturity_date - (SELECT max(CAST(fetched_at AS DATE)) FROM option_quotes) AS INTEGER)
+               AS days_to_maturity,
+           CASE WHEN kind IS NULL THEN NULL WHEN suffix(kind, 'خ') THEN 'Call' ELSE 'Put' END AS type,
+           last_price, last_price_ua
+    FROM parsed"""
+
+CONTRACT_HISTORY_SQL = f"""
+    WITH latest AS ({_LATEST_LEGS_SQL}), bars AS ({equities.DAILY_PRICE_BARS_SQL}),
+    coded AS (SELECT DISTINCT ins_code FROM bars),
+    kept AS (
+        SELECT instrument_code AS contract_code, instrument_code_ua AS ua_code FROM latest
+        WHERE instrument_code IN (SELECT ins_code FROM coded) AND instrument_code_ua IN (SELECT ins_code FROM coded)),
+    roles AS (
+        SELECT contract_code, 'option' AS role, contract_code AS ins_code FROM kept
+        UNION ALL SELECT contract_code, 'underlying', ua_code FROM kept)
+    SELECT r.contract_code, r.role, r.ins_code, b.date, b.date_jalali, b.transaction_no AS trade_count,
+           b.volume, b.value, b.min_price, b.max_price, b.first_price, b.last_price, b.close_price
+    FROM roles r JOIN bars b ON b.ins_code = r.ins_code"""
+
+OPTION_CHAIN_SQL = f"""
+    SELECT * FROM ({OPTION_BOARD_SQL})
+    WHERE {duck.ticker_key('ticker_ua')} IN (SELECT {duck.ticker_key('ticker')} FROM instruments)"""
+
+LATEST_OPTION_BOARD_SQL = f"""
+    SELECT {', '.join(c if c not in ('snapshot_date', 'end_date') else
+                      ('CAST(fetched_at AS DATE) AS snapshot_date' if c == 'snapshot_date'
+                       else duck.yyyymmdd('end_date') + ' AS end_date') for c in LATEST_BOARD_COLUMNS)}
+    FROM option_quotes
+    QUALIFY row_number() OVER (PARTITION BY instrument_code_c ORDER BY fetched_at DESC, batch_id DESC) = 1"""

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from sarraf.functions import normal
-from sarraf.operators import bonds, options
+from sarraf.functions import duck, normal
+from sarraf.operators import bonds, equities, options
 
 DEFAULT_MIN_HISTORY = 30
 NEAR_EXPIRY_DAYS = 10
@@ -380,154 +380,150 @@ def option_surface(quotes: DataFrame, bars: DataFrame, bond_quotes: DataFrame, w
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    from sarraf.functions import duck as D
-    from sarraf.operators.equities import REFERENCE_SQL as EQUITY_SQL
-
-    bars = EQUITY_SQL["daily_price_bars"]
-    history = f"""
-        WITH bars AS ({bars}), last_day AS (SELECT max(date) AS d FROM bars),
-        rets AS (
-            SELECT ins_code, date, close_price AS close,
-                   CASE WHEN close_price > 0 AND lag(close_price) OVER w > 0
-                        THEN ln(close_price / lag(close_price) OVER w) END AS ret
-            FROM bars WHERE date IS NOT NULL AND date <= (SELECT d FROM last_day)
-            WINDOW w AS (PARTITION BY ins_code ORDER BY date))
-        SELECT ins_code, (SELECT d FROM last_day) AS as_of, count(*) AS n_bars, count(ret) AS n_returns,
-               stddev_samp(ret) AS return_stddev, max(date) AS last_date, arg_max(close, date) AS last_close
-        FROM rets GROUP BY ins_code"""
-    from sarraf.operators.bonds import REFERENCE_SQL as BOND_SQL
-    from sarraf.operators.options import REFERENCE_SQL as OPTION_SQL
-
-    board = OPTION_SQL["option_board"]
-    inputs = f"""
-        WITH board AS ({board}), bars AS ({bars}), rates AS ({BOND_SQL["risk_free_rate"]}),
-        rets AS (
-            SELECT ins_code, date, CASE WHEN close_price > 0 AND lag(close_price) OVER w > 0
-                                        THEN ln(close_price / lag(close_price) OVER w) END AS ret
-            FROM bars WHERE date IS NOT NULL WINDOW w AS (PARTITION BY ins_code ORDER BY date)),
-        req AS (SELECT DISTINCT instrument_code_ua AS ins_code, snapshot_date FROM board),
-        stats AS (
-            SELECT q.ins_code, q.snapshot_date, count(x.date) AS n, stddev_samp(x.ret) AS sd
-            FROM req q LEFT JOIN rets x ON x.ins_code = q.ins_code AND x.date <= q.snapshot_date GROUP BY 1, 2),
-        board_rates AS (
-            SELECT b.snapshot_date, arg_max(r.risk_free_rate, r.snapshot_date) AS rate
-            FROM (SELECT DISTINCT snapshot_date FROM board) b JOIN rates r ON r.snapshot_date <= b.snapshot_date
-            GROUP BY 1),
-        joined AS (
-            SELECT board.*, coalesce(s.n, 0) AS n, s.sd, br.rate,
-                   least(30, greatest(5, floor(least(coalesce(s.n, 0), days_to_maturity) / 2))) AS win
-            FROM board LEFT JOIN stats s ON s.ins_code = board.instrument_code_ua
-                                         AND s.snapshot_date = board.snapshot_date
-                       LEFT JOIN board_rates br ON br.snapshot_date = board.snapshot_date),
-        skipped AS (
-            SELECT *, CASE WHEN n < 30 THEN 'short_history' WHEN days_to_maturity < 10 THEN 'near_expiry'
-                           WHEN win < 5 THEN 'small_window' WHEN sd IS NULL THEN 'no_returns'
-                           WHEN sd = 0 THEN 'zero_volatility' END AS skip_reason
-            FROM joined),
-        vols AS (
-            SELECT *, CASE WHEN skip_reason IS NULL THEN sqrt(win) * sd
-                           WHEN skip_reason = 'zero_volatility' THEN 0.0 END AS volatility,
-                   days_to_maturity / 365.0 AS t,
-                   skip_reason IS NULL AND last_price_ua > 0 AND strike_price > 0 AND rate IS NOT NULL
-                       AND days_to_maturity > 0 AS ok
-            FROM skipped),
-        legs AS (
-            SELECT *, instrument_code_c AS instrument_code, 'Call' AS type, 1.0 AS w, last_price_c AS premium
-            FROM vols
-            UNION ALL
-            SELECT *, instrument_code_p, 'Put', -1.0, last_price_p FROM vols),
-        staged AS (
-            SELECT *, CASE WHEN ok THEN (ln(last_price_ua / strike_price) + (rate + volatility * volatility / 2.0) * t)
-                                       / (volatility * sqrt(t)) END AS d1,
-                   strike_price * exp(-rate * t) AS disc
-            FROM legs),
-        staged2 AS (SELECT *, d1 - volatility * sqrt(t) AS d2, w * d1 AS wd1 FROM staged),
-        staged3 AS (SELECT *, w * d2 AS wd2 FROM staged2),
-        measured AS (
-            SELECT *, {D.norm_cdf('wd1')} AS n1, {D.norm_cdf('wd2')} AS n2,
-                   exp(-d1 * d1 / 2.0) / 2.506628274631 AS phi1
-            FROM staged3)"""
-    bsm = inputs + """
-        SELECT batch_id, snapshot_date, instrument_code, type, instrument_code_ua, last_price_ua AS spot,
-               strike_price, days_to_maturity, rate,
-               CAST(CASE WHEN skip_reason IN ('short_history', 'near_expiry') THEN NULL ELSE win END AS INTEGER)
-                   AS window, skip_reason, volatility,
-               CASE WHEN ok THEN w * (last_price_ua * n1 - disc * n2)
-                    WHEN skip_reason = 'zero_volatility' THEN 0.0 END AS bsm_price
-        FROM measured"""
-    greeks = inputs + """
-        SELECT batch_id, snapshot_date, instrument_code, type, skip_reason, volatility,
-               CASE WHEN ok THEN w * n1 END AS delta,
-               CASE WHEN ok THEN phi1 / (last_price_ua * volatility * sqrt(t)) END AS gamma,
-               CASE WHEN ok THEN -last_price_ua * phi1 * volatility / (2.0 * sqrt(t)) - w * rate * disc * n2 END
-                   AS theta,
-               CASE WHEN ok THEN last_price_ua * sqrt(t) * phi1 END AS vega,
-               CASE WHEN ok THEN w * t * disc * n2 END AS rho
-        FROM measured"""
-
-    def price_at(sigma: str) -> str:
-        d1 = f"((ln(last_price_ua / strike_price) + (rate + {sigma} * {sigma} / 2.0) * t) / ({sigma} * sqrt(t)))"
-        d2 = f"({d1} - {sigma} * sqrt(t))"
-        return (f"(w * (last_price_ua * {D.norm_cdf(f'(w * {d1})')} - "
-                f"strike_price * exp(-rate * t) * {D.norm_cdf(f'(w * {d2})')}))")
-
-    implied = inputs.replace("WITH board AS", "WITH RECURSIVE board AS", 1) + f""",
-        cand AS (
-            SELECT batch_id, instrument_code, last_price_ua, strike_price, t, rate, w, premium FROM legs
-            WHERE skip_reason IS NULL AND last_price_ua > 0 AND strike_price > 0 AND rate IS NOT NULL
-              AND premium > 0 AND t > 0),
-        bracketed AS (
-            SELECT * FROM (SELECT *, {price_at('CAST(1e-6 AS DOUBLE)')} - premium AS f_lo, {price_at('CAST(5.0 AS DOUBLE)')} - premium AS f_hi
-                           FROM cand) WHERE f_lo <= 0 AND f_hi >= 0),
-        bisect AS (
-            SELECT *, CAST(1e-6 AS DOUBLE) AS lo, CAST(5.0 AS DOUBLE) AS hi, 0 AS step FROM bracketed
-            UNION ALL
-            SELECT * REPLACE (
-                CASE WHEN {price_at('((lo + hi) / 2.0)')} - premium < 0 THEN (lo + hi) / 2.0 ELSE lo END AS lo,
-                CASE WHEN {price_at('((lo + hi) / 2.0)')} - premium < 0 THEN hi ELSE (lo + hi) / 2.0 END AS hi,
-                step + 1 AS step)
-            FROM bisect WHERE step < {IV_STEPS}),
-        solved AS (SELECT batch_id, instrument_code, (lo + hi) / 2.0 AS iv FROM bisect WHERE step = {IV_STEPS})
-        SELECT l.batch_id, l.snapshot_date, l.instrument_code, l.type, l.premium, l.rate, l.skip_reason,
-               s.iv AS implied_volatility
-        FROM legs l LEFT JOIN solved s ON s.batch_id = l.batch_id AND s.instrument_code = l.instrument_code"""
-    solved_only = implied[:implied.rindex("SELECT l.batch_id")]
-    priced_legs = solved_only + """
-        SELECT m.batch_id, m.snapshot_date, m.instrument_code_c AS pair_code, m.instrument_code, m.type,
-               CASE WHEN m.type = 'Call' THEN m.ticker_c ELSE m.ticker_p END AS ticker, m.instrument_code_ua,
-               m.ticker_ua, m.strike_price, m.days_to_maturity, m.premium AS last_price, m.last_price_ua,
-               CASE WHEN m.type = 'Call' THEN m.status_c ELSE m.status_p END AS status,
-               m.rate AS risk_free_rate, m.skip_reason, m.volatility,
-               CASE WHEN ok THEN w * (last_price_ua * n1 - disc * n2)
-                    WHEN skip_reason = 'zero_volatility' THEN 0.0 END AS bsm_price,
-               CASE WHEN ok THEN w * n1 END AS delta,
-               CASE WHEN ok THEN phi1 / (last_price_ua * volatility * sqrt(t)) END AS gamma,
-               CASE WHEN ok THEN -last_price_ua * phi1 * volatility / (2.0 * sqrt(t)) - w * rate * disc * n2 END
-                   AS theta,
-               CASE WHEN ok THEN last_price_ua * sqrt(t) * phi1 END AS vega,
-               CASE WHEN ok THEN w * t * disc * n2 END AS rho,
-               s.iv AS implied_volatility
-        FROM measured m LEFT JOIN solved s ON s.batch_id = m.batch_id AND s.instrument_code = m.instrument_code"""
-    solved_legs = solved_only + """,
-        solved_legs AS (
-            SELECT l.*, s.iv FROM legs l LEFT JOIN solved s ON s.batch_id = l.batch_id AND s.instrument_code = l.instrument_code)"""
-    realized = solved_legs + """
-        SELECT batch_id, snapshot_date, instrument_code_ua, max(sd) AS return_stddev,
-               max(sd) * sqrt(252) AS historical_volatility,
-               count(iv) FILTER (100 * abs(strike_price - last_price_ua) <= 10 * last_price_ua) AS n_options,
-               avg(iv) FILTER (100 * abs(strike_price - last_price_ua) <= 10 * last_price_ua) AS implied_volatility
-        FROM solved_legs GROUP BY 1, 2, 3"""
-    surface = solved_legs + """
-        SELECT batch_id, snapshot_date, instrument_code_ua, end_date AS expiry,
-               CAST(5 * floor(100 * strike_price / last_price_ua / 5 + 0.5) AS INTEGER) AS moneyness,
-               avg(iv) AS implied_volatility, avg(iv) FILTER (type = 'Call') AS call_volatility,
-               avg(iv) FILTER (type = 'Put') AS put_volatility, count(*) FILTER (type = 'Call') AS n_calls,
-               count(*) FILTER (type = 'Put') AS n_puts
-        FROM solved_legs WHERE iv IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
-    return {"historical_volatility": history, "bsm_prices": bsm, "option_greeks": greeks,
-            "implied_volatility": implied, "priced_option_legs": priced_legs, "realized_vs_implied": realized,
-            "option_surface": surface}
-
-
-REFERENCE_SQL = _reference_sql()
+HISTORICAL_VOLATILITY_SQL = f"""
+    WITH bars AS ({equities.DAILY_PRICE_BARS_SQL}), last_day AS (SELECT max(date) AS d FROM bars),
+    rets AS (
+        SELECT ins_code, date, close_price AS close,
+               CASE WHEN close_price > 0 AND lag(close_price) OVER w > 0
+                    THEN ln(close_price / lag(close_price) OVER w) END AS ret
+        FROM bars WHERE date IS NOT NULL AND date <= (SELECT d FROM last_day)
+        WINDOW w AS (PARTITION BY ins_code ORDER BY date))
+    SELECT ins_code, (SELECT d FROM last_day) AS as_of, count(*) AS n_bars, count(ret) AS n_returns,
+           stddev_samp(ret) AS return_stddev, max(date) AS last_date, arg_max(close, date) AS last_close
+    FROM rets GROUP BY ins_code"""
+
+_PRICING_INPUTS_SQL = f"""
+    WITH board AS ({options.OPTION_BOARD_SQL}), bars AS ({equities.DAILY_PRICE_BARS_SQL}),
+    rates AS ({bonds.RISK_FREE_RATE_SQL}),
+    rets AS (
+        SELECT ins_code, date, CASE WHEN close_price > 0 AND lag(close_price) OVER w > 0
+                                    THEN ln(close_price / lag(close_price) OVER w) END AS ret
+        FROM bars WHERE date IS NOT NULL WINDOW w AS (PARTITION BY ins_code ORDER BY date)),
+    req AS (SELECT DISTINCT instrument_code_ua AS ins_code, snapshot_date FROM board),
+    stats AS (
+        SELECT q.ins_code, q.snapshot_date, count(x.date) AS n, stddev_samp(x.ret) AS sd
+        FROM req q LEFT JOIN rets x ON x.ins_code = q.ins_code AND x.date <= q.snapshot_date GROUP BY 1, 2),
+    board_rates AS (
+        SELECT b.snapshot_date, arg_max(r.risk_free_rate, r.snapshot_date) AS rate
+        FROM (SELECT DISTINCT snapshot_date FROM board) b JOIN rates r ON r.snapshot_date <= b.snapshot_date
+        GROUP BY 1),
+    joined AS (
+        SELECT board.*, coalesce(s.n, 0) AS n, s.sd, br.rate,
+               least(30, greatest(5, floor(least(coalesce(s.n, 0), days_to_maturity) / 2))) AS win
+        FROM board LEFT JOIN stats s ON s.ins_code = board.instrument_code_ua
+                                     AND s.snapshot_date = board.snapshot_date
+                   LEFT JOIN board_rates br ON br.snapshot_date = board.snapshot_date),
+    skipped AS (
+        SELECT *, CASE WHEN n < 30 THEN 'short_history' WHEN days_to_maturity < 10 THEN 'near_expiry'
+                       WHEN win < 5 THEN 'small_window' WHEN sd IS NULL THEN 'no_returns'
+                       WHEN sd = 0 THEN 'zero_volatility' END AS skip_reason
+        FROM joined),
+    vols AS (
+        SELECT *, CASE WHEN skip_reason IS NULL THEN sqrt(win) * sd
+                       WHEN skip_reason = 'zero_volatility' THEN 0.0 END AS volatility,
+               days_to_maturity / 365.0 AS t,
+               skip_reason IS NULL AND last_price_ua > 0 AND strike_price > 0 AND rate IS NOT NULL
+                   AND days_to_maturity > 0 AS ok
+        FROM skipped),
+    legs AS (
+        SELECT *, instrument_code_c AS instrument_code, 'Call' AS type, 1.0 AS w, last_price_c AS premium
+        FROM vols
+        UNION ALL
+        SELECT *, instrument_code_p, 'Put', -1.0, last_price_p FROM vols),
+    staged AS (
+        SELECT *, CASE WHEN ok THEN (ln(last_price_ua / strike_price) + (rate + volatility * volatility / 2.0) * t)
+                                   / (volatility * sqrt(t)) END AS d1,
+               strike_price * exp(-rate * t) AS disc
+        FROM legs),
+    staged2 AS (SELECT *, d1 - volatility * sqrt(t) AS d2, w * d1 AS wd1 FROM staged),
+    staged3 AS (SELECT *, w * d2 AS wd2 FROM staged2),
+    measured AS (
+        SELECT *, {duck.norm_cdf('wd1')} AS n1, {duck.norm_cdf('wd2')} AS n2,
+               exp(-d1 * d1 / 2.0) / 2.506628274631 AS phi1
+        FROM staged3)"""
+
+BSM_PRICES_SQL = _PRICING_INPUTS_SQL + """
+    SELECT batch_id, snapshot_date, instrument_code, type, instrument_code_ua, last_price_ua AS spot,
+           strike_price, days_to_maturity, rate,
+           CAST(CASE WHEN skip_reason IN ('short_history', 'near_expiry') THEN NULL ELSE win END AS INTEGER)
+               AS window, skip_reason, volatility,
+           CASE WHEN ok THEN w * (last_price_ua * n1 - disc * n2)
+                WHEN skip_reason = 'zero_volatility' THEN 0.0 END AS bsm_price
+    FROM measured"""
+
+OPTION_GREEKS_SQL = _PRICING_INPUTS_SQL + """
+    SELECT batch_id, snapshot_date, instrument_code, type, skip_reason, volatility,
+           CASE WHEN ok THEN w * n1 END AS delta,
+           CASE WHEN ok THEN phi1 / (last_price_ua * volatility * sqrt(t)) END AS gamma,
+           CASE WHEN ok THEN -last_price_ua * phi1 * volatility / (2.0 * sqrt(t)) - w * rate * disc * n2 END
+               AS theta,
+           CASE WHEN ok THEN last_price_ua * sqrt(t) * phi1 END AS vega,
+           CASE WHEN ok THEN w * t * disc * n2 END AS rho
+    FROM measured"""
+
+
+def _price_at_sql(sigma: str) -> str:
+    d1 = f"((ln(last_price_ua / strike_price) + (rate + {sigma} * {sigma} / 2.0) * t) / ({sigma} * sqrt(t)))"
+    d2 = f"({d1} - {sigma} * sqrt(t))"
+    return (f"(w * (last_price_ua * {duck.norm_cdf(f'(w * {d1})')} - "
+            f"strike_price * exp(-rate * t) * {duck.norm_cdf(f'(w * {d2})')}))")
+
+
+IMPLIED_VOLATILITY_SQL = _PRICING_INPUTS_SQL.replace("WITH board AS", "WITH RECURSIVE board AS", 1) + f""",
+    cand AS (
+        SELECT batch_id, instrument_code, last_price_ua, strike_price, t, rate, w, premium FROM legs
+        WHERE skip_reason IS NULL AND last_price_ua > 0 AND strike_price > 0 AND rate IS NOT NULL
+          AND premium > 0 AND t > 0),
+    bracketed AS (
+        SELECT * FROM (SELECT *, {_price_at_sql('CAST(1e-6 AS DOUBLE)')} - premium AS f_lo, {_price_at_sql('CAST(5.0 AS DOUBLE)')} - premium AS f_hi
+                       FROM cand) WHERE f_lo <= 0 AND f_hi >= 0),
+    bisect AS (
+        SELECT *, CAST(1e-6 AS DOUBLE) AS lo, CAST(5.0 AS DOUBLE) AS hi, 0 AS step FROM bracketed
+        UNION ALL
+        SELECT * REPLACE (
+            CASE WHEN {_price_at_sql('((lo + hi) / 2.0)')} - premium < 0 THEN (lo + hi) / 2.0 ELSE lo END AS lo,
+            CASE WHEN {_price_at_sql('((lo + hi) / 2.0)')} - premium < 0 THEN hi ELSE (lo + hi) / 2.0 END AS hi,
+            step + 1 AS step)
+        FROM bisect WHERE step < {IV_STEPS}),
+    solved AS (SELECT batch_id, instrument_code, (lo + hi) / 2.0 AS iv FROM bisect WHERE step = {IV_STEPS})
+    SELECT l.batch_id, l.snapshot_date, l.instrument_code, l.type, l.premium, l.rate, l.skip_reason,
+           s.iv AS implied_volatility
+    FROM legs l LEFT JOIN solved s ON s.batch_id = l.batch_id AND s.instrument_code = l.instrument_code"""
+
+_SOLVED_SQL = IMPLIED_VOLATILITY_SQL[:IMPLIED_VOLATILITY_SQL.rindex("SELECT l.batch_id")]
+
+PRICED_OPTION_LEGS_SQL = _SOLVED_SQL + """
+    SELECT m.batch_id, m.snapshot_date, m.instrument_code_c AS pair_code, m.instrument_code, m.type,
+           CASE WHEN m.type = 'Call' THEN m.ticker_c ELSE m.ticker_p END AS ticker, m.instrument_code_ua,
+           m.ticker_ua, m.strike_price, m.days_to_maturity, m.premium AS last_price, m.last_price_ua,
+           CASE WHEN m.type = 'Call' THEN m.status_c ELSE m.status_p END AS status,
+           m.rate AS risk_free_rate, m.skip_reason, m.volatility,
+           CASE WHEN ok THEN w * (last_price_ua * n1 - disc * n2)
+                WHEN skip_reason = 'zero_volatility' THEN 0.0 END AS bsm_price,
+           CASE WHEN ok THEN w * n1 END AS delta,
+           CASE WHEN ok THEN phi1 / (last_price_ua * volatility * sqrt(t)) END AS gamma,
+           CASE WHEN ok THEN -last_price_ua * phi1 * volatility / (2.0 * sqrt(t)) - w * rate * disc * n2 END
+               AS theta,
+           CASE WHEN ok THEN last_price_ua * sqrt(t) * phi1 END AS vega,
+           CASE WHEN ok THEN w * t * disc * n2 END AS rho,
+           s.iv AS implied_volatility
+    FROM measured m LEFT JOIN solved s ON s.batch_id = m.batch_id AND s.instrument_code = m.instrument_code"""
+
+_SOLVED_LEGS_SQL = _SOLVED_SQL + """,
+    solved_legs AS (
+        SELECT l.*, s.iv FROM legs l LEFT JOIN solved s ON s.batch_id = l.batch_id AND s.instrument_code = l.instrument_code)"""
+
+REALIZED_VS_IMPLIED_SQL = _SOLVED_LEGS_SQL + """
+    SELECT batch_id, snapshot_date, instrument_code_ua, max(sd) AS return_stddev,
+           max(sd) * sqrt(252) AS historical_volatility,
+           count(iv) FILTER (100 * abs(strike_price - last_price_ua) <= 10 * last_price_ua) AS n_options,
+           avg(iv) FILTER (100 * abs(strike_price - last_price_ua) <= 10 * last_price_ua) AS implied_volatility
+    FROM solved_legs GROUP BY 1, 2, 3"""
+
+OPTION_SURFACE_SQL = _SOLVED_LEGS_SQL + """
+    SELECT batch_id, snapshot_date, instrument_code_ua, end_date AS expiry,
+           CAST(5 * floor(100 * strike_price / last_price_ua / 5 + 0.5) AS INTEGER) AS moneyness,
+           avg(iv) AS implied_volatility, avg(iv) FILTER (type = 'Call') AS call_volatility,
+           avg(iv) FILTER (type = 'Put') AS put_volatility, count(*) FILTER (type = 'Call') AS n_calls,
+           count(*) FILTER (type = 'Put') AS n_puts
+    FROM solved_legs WHERE iv IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""

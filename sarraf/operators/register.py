@@ -53,13 +53,10 @@ def register_lookups(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
-def _reference_sql():
-    fields = ", ".join(f'"{f}": "VARCHAR"' for f, _ in INSTITUTION_FIELDS)
-    cols = ", ".join(f"r.{f} AS {a}" for f, a in INSTITUTION_FIELDS)
-    return {"institutions": f"""
-        SELECT {cols} FROM (
-            SELECT unnest(json_transform(body, '{{"data": [{{{fields}}}]}}').data) AS r
-            FROM payloads WHERE feed = 'institutions' AND status = 200 AND body IS NOT NULL)"""}
+_FIELDS_SQL = ", ".join(f'"{f}": "VARCHAR"' for f, _ in INSTITUTION_FIELDS)
+_COLUMNS_SQL = ", ".join(f"r.{f} AS {a}" for f, a in INSTITUTION_FIELDS)
 
-
-REFERENCE_SQL = _reference_sql()
+INSTITUTIONS_SQL = f"""
+    SELECT {_COLUMNS_SQL} FROM (
+        SELECT unnest(json_transform(body, '{{"data": [{{{_FIELDS_SQL}}}]}}').data) AS r
+        FROM payloads WHERE feed = 'institutions' AND status = 200 AND body IS NOT NULL)"""

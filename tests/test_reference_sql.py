@@ -14,9 +14,10 @@ from sarraf.operators import bonds, commodities, equities, equity_reports, index
 TABLES = ["instruments", "daily_prices", "intraday_trades", "option_quotes", "bond_quotes", "commodity_trades",
           "contract_stats", "shareholders", "client_flows", "share_counts", "index_ticks", "payloads"]
 
-REFERENCE = {}
-for module in (equities, equity_reports, bonds, commodities, indexes, options, pricing, market_feeds, register):
-    REFERENCE.update(getattr(module, "REFERENCE_SQL", {}))
+#: The job of the same name gives what the constant <NAME>_SQL states.
+REFERENCE = {name.removesuffix("_SQL").lower(): sql
+             for module in (equities, equity_reports, bonds, commodities, indexes, options, pricing, market_feeds, register)
+             for name, sql in vars(module).items() if name.endswith("_SQL") and not name.startswith("_")}
 
 
 def _value(v):
