@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,9 +44,11 @@ def candidates(text: str | None) -> list[tuple[int, int, str, int, str]]:
     text = text or ""
     found = [(m, 0, m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= SHORTEST_VALUE]
     found += [(m, rank, m[0]) for rank, kind in ((1, ACCESS_KEY), (2, HEX)) for m in kind.finditer(text)]
-    covered = [m.span() for m, _, _ in found]
+    covered = sorted(m.span() for m, _, _ in found)
+    starts, reached = [a for a, _ in covered], [0, *accumulate((b for _, b in covered), max)]
+    # Of the known spans that begin before a match ends, none may reach into it.
     found += [(m, 3, m[0]) for m in RANDOM.finditer(text)
-              if _looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in covered)]
+              if _looks_random(m[0]) and reached[bisect_left(starts, m.end())] <= m.start()]
     return sorted((m.start(), rank, (*KINDS, "random")[rank], m.end(), hashlib.sha256(value.encode()).hexdigest())
                   for m, rank, value in found)
 
