@@ -1,8 +1,8 @@
 """Secrets in texts, told apart by how many repositories and owners hold the same value.
 
-A value that many owners hold is an example that was copied around; one that
-a single owner holds looks live.  Known forms of secrets are always reported;
-other random-looking strings only when one owner alone has them.
+A value that many owners hold in many repositories is an example that was
+copied around; one that few hold looks live, also when a document with it was
+mirrored.  All secrets are reported, each with the class it falls into.
 """
 
 from __future__ import annotations
@@ -61,15 +61,16 @@ def _count(kind: str) -> F.Column:
     return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def scan(docs: DataFrame, repository: str, owner: str, most_owners: int = 1) -> DataFrame:
+def scan(docs: DataFrame, repository: str, owner: str, most_owners: int = 4, most_repositories: int = 9) -> DataFrame:
     """For each row: doc_id, ``base`` and ``spans`` (arrays of spans by start, then kind) and counts.
 
-    ``base`` has the known forms, whatever their frequency.  ``spans`` adds
-    random-looking strings that at most ``most_owners`` owners hold.
-    ``n_owner_specific`` and ``n_widely_copied`` divide all ``spans`` by the
-    same limit.  ``repository`` and ``owner`` name columns; a null owner or
-    repository counts as one of its own.  A null text has no spans.  Values
-    are compared by their SHA-256 hash and never written.
+    ``base`` has the known forms; ``spans`` adds random-looking strings.  A
+    span is ``widely_copied`` if more than ``most_owners`` owners hold its
+    value, in more than ``most_repositories`` repositories, and else specific
+    to its owners; ``n_widely_copied`` and ``n_owner_specific`` count the two.
+    ``repository`` and ``owner`` name columns; a null owner or repository
+    counts as one of its own.  A null text has no spans.  Values are compared
+    by their SHA-256 hash and never written.
     """
 
     @F.pandas_udf(SPANS)
@@ -85,12 +86,13 @@ def scan(docs: DataFrame, repository: str, owner: str, most_owners: int = 1) ->
     held = (single.groupBy("value", "owner", "repository").agg(F.lit(1).alias("n"))
             .groupBy("value", "owner").agg(F.sum("n").alias("n"))
             .groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners")))
-    judged = single.join(held, "value").filter((F.col("span.rank") < len(KINDS)) | (F.col("owners") <= most_owners))
-    span = F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories")
+    widely_copied = (F.col("owners") > most_owners) & (F.col("repositories") > most_repositories)
+    judged = single.join(held.withColumn("widely_copied", widely_copied), "value")
+    span = F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories", "widely_copied")
     by_row = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(span)).alias("spans"),
-        F.count_if(F.col("owners") <= most_owners).alias("n_owner_specific"),
-        F.count_if(F.col("owners") > most_owners).alias("n_widely_copied"))
+        F.count_if(~F.col("widely_copied")).alias("n_owner_specific"),
+        F.count_if("widely_copied").alias("n_widely_copied"))
     return found.join(by_row, "row", "left").select(
         "doc_id", F.filter("found", lambda s: s["rank"] < len(KINDS)).alias("base"),
         F.coalesce("spans", F.array()).alias("spans"),
