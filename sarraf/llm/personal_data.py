@@ -1,7 +1,7 @@
 """Personal data in texts: labelers vote, their reliability is estimated, and a classifier learns from both.
 
-Everything runs as DataFrame functions.  Patterns find candidate spans.  For
-each one, three labelers look at its form, at lists of known names and
+Everything runs as DataFrame functions.  Patterns find candidate spans.  Those
+of known forms are always reported.  For each other one, three labelers look at its form, at lists of known names and
 placeholders, and at the words before it, and vote for or against it.
 Expectation-maximisation over the votes gives each labeler's reliability and
 each candidate's probability, from which a naive Bayes classifier learns what
@@ -105,33 +105,31 @@ def _votes() -> dict[str, F.Column]:
 def estimate_reliability(counts: dict[tuple[int, ...], int], rounds: int = 30) -> dict[tuple[int, ...], float]:
     """Probability of personal data for each pattern of votes (0, 1, 2), by expectation-maximisation.
 
-    ``counts`` has how often each pattern occurs.  Each labeler has a chance
-    of each vote given the truth; the start takes votes to be mostly right.
+    ``counts`` has how often each pattern occurs.  Each labeler has a chance of
+    being right when it votes, at least one half; abstaining tells nothing, as
+    it depends on the kind of span.  The start takes votes to be mostly right,
+    and both truths stay equally likely before the votes: else a labeler that
+    nearly always votes for would outvote the others.
     """
-    labelers = len(next(iter(counts), ()))
-    chance = [{True: [0.1, 0.3, 0.6], False: [0.6, 0.3, 0.1]} for _ in range(labelers)]
-    prior, total = 0.5, sum(counts.values())
+    right = [0.8] * len(next(iter(counts), ()))
     probable: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         for votes in counts:
-            yes, no = (p * math.prod(chance[i][truth][v] for i, v in enumerate(votes))
-                       for truth, p in ((True, prior), (False, 1 - prior)))
-            probable[votes] = yes / (yes + no)
-        yes_total = sum(n * probable[votes] for votes, n in counts.items())
-        prior = (yes_total + 1) / (total + 2)
-        for i in range(labelers):
-            for truth in (True, False):
-                seen = [1.0 + 4 * (v == (2 if truth else 0)) for v in range(3)]
-                for votes, n in counts.items():
-                    seen[votes[i]] += n * (probable[votes] if truth else 1 - probable[votes])
-                chance[i][truth] = [s / sum(seen) for s in seen]
+            odds = sum((v - 1) * math.log(r / (1 - r)) for v, r in zip(votes, right))
+            probable[votes] = 1 / (1 + math.exp(-odds))
+        for i in range(len(right)):
+            voted = {votes: n for votes, n in counts.items() if votes[i] != 1}
+            agreed = sum(n * (probable[votes] if votes[i] == 2 else 1 - probable[votes]) for votes, n in voted.items())
+            right[i] = max(0.5, (agreed + 4) / (sum(voted.values()) + 5))
     return probable
 
 
 def _classified(spans: DataFrame) -> DataFrame:
-    """Add ``odds``: the classifier's log odds that a span is personal data."""
+    """Add ``odds``: the classifier's log odds that a span of a possible kind is personal data, null for known ones."""
     labelers = _votes()
-    voted = tables.stage(spans.withColumns(labelers), "personal_data_votes")
+    found = tables.stage(spans.withColumns(labelers), "personal_data_votes")
+    # Known spans are reported anyway; learning from them would tie the others to how many of them there are.
+    voted = found.filter(~F.col("known"))
     # At most 27 patterns of votes.
     counts = {tuple(r[n] for n in labelers): r["count"] for r in voted.groupBy(*labelers).count().collect()}
     probable = estimate_reliability(counts)
@@ -142,18 +140,21 @@ def _classified(spans: DataFrame) -> DataFrame:
     described = voted.select("row", "kind", "start", share.alias("share"), F.explode(features).alias("feature"))
     learned = described.groupBy("feature").agg(F.sum("share").alias("yes"), F.sum(1 - F.col("share")).alias("no"))
     yes = sum(n * probable[votes] for votes, n in counts.items())
-    no = sum(counts.values()) - yes
-    weight = F.log((F.col("yes") + 1) / (yes + 2)) - F.log((F.col("no") + 1) / (no + 2))
+    prior = (yes + 1) / (sum(counts.values()) + 2)
+    prior_odds = math.log(prior / (1 - prior))
+    # One more occurrence of each feature is split like all spans, so a rare feature tells little, for neither side.
+    weight = F.log((F.col("yes") + prior) / (F.col("no") + (1 - prior))) - prior_odds
     odds = (described.join(learned.select("feature", weight.alias("weight")), "feature").groupBy("row", "kind", "start")
-            .agg((F.sum("weight") + math.log((yes + 1) / (no + 1))).alias("odds")))
-    return voted.join(odds, ["row", "kind", "start"])
+            .agg((F.sum("weight") + prior_odds).alias("odds")))
+    return found.join(odds, ["row", "kind", "start"], "left")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """For each row: doc_id and ``spans``, an array of (rank, start, kind, end, known, odds) by kind, then start.
 
     Spans of the known kinds are all there; of the possible kinds, those that
-    the classifier finds likelier than not.  ``start`` and ``end`` count code
+    the classifier finds likelier than not.  ``odds`` is null for known kinds.
+    ``start`` and ``end`` count code
     points.  A null text has no spans; repeated rows each give a row.
     """
     text = F.coalesce("text", F.lit(""))
