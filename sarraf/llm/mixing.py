@@ -96,7 +96,10 @@ def _schedule(sources: DataFrame, most: float) -> DataFrame:
 
 
 def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The documents with their sources' sizes and targets, and the pieces of them that slots take."""
+    """The documents with their sources' sizes and targets, and the pieces of them that slots take.
+
+    ``first`` marks the piece with a document's first word.
+    """
     sizes = tables.stage(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"),
                                      F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                          "document_sizes")
@@ -110,7 +113,8 @@ def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most: float,
         "source_no", "start", "size", "block_words",
         F.explode(F.sequence(F.floor(F.col("start") / words), F.floor((end - 1) / words))).alias("block"))
     inside = (F.least(end, (F.col("block") + 1) * words) - F.greatest("start", F.col("block") * words)).cast("long")
-    pieces = pieces.select("source_no", "start", "block", inside.alias("words"))
+    pieces = pieces.select("source_no", "start", "block", inside.alias("words"),
+                           (F.col("start") >= F.col("block") * words).alias("first"))
     return placed, pieces.join(_schedule(sources, most), ["source_no", "block"])
 
 
@@ -135,20 +139,16 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
                   seed: int = 1) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``: a row for each time that a document is taken.
 
-    Where the schedule ends within a document, its row has the words up to
-    there; ``n_chars``, if there is one, is set anew for such rows.  Of rows
-    alike in doc_id, source and text, one stands for all.
+    Texts stay whole: a document is taken each time that the schedule takes
+    its first word, which exceeds a source's target by less than one document
+    for each turn through the source.  Of rows alike in doc_id, source and
+    text, one stands for all.
     """
     placed, pieces = _mixed(docs, weights, share, most, seed)
-    turns = pieces.groupBy("source_no", "start", "turn").agg(F.sum("words").alias("_words"))
+    turns = pieces.filter("first").select("source_no", "start", "turn")
     turns = placed.filter("size > 0").join(turns, ["source_no", "start"]).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"),
-        F.col("size").alias("_size"), "_words")
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
     rows = docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "source", "_text_hash"])
     same = (rows["doc_id"].eqNullSafe(turns["_id"]) & rows["source"].eqNullSafe(turns["_source"])
             & (rows["_text_hash"] == turns["_hash"]))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD})")), 1, F.col("_words").cast("int")), "")
-    mixed = rows.join(turns, same).withColumn("text", F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_words") < F.col("_size"), F.length("text")).otherwise(F.col("n_chars")))
-    return mixed.select(*docs.columns)
+    return rows.join(turns, same).select(*docs.columns)

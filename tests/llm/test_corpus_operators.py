@@ -130,6 +130,13 @@ def test_source_mix(spark):
     assert mixing.mix_report(docs.limit(0)).count() == mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_stay_whole(spark):
+    rows = [(i, " ".join(f"{s}{n}" for n in range(1000)), s, 7) for i, s in enumerate("abcde")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    mixed = [tuple(r) for r in mixing.mix_documents(docs).collect()]
+    assert set(mixed) == set(rows) and all(mixed.count(r) <= 2 for r in rows)
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, tmp_path):
     from tokenizers import Tokenizer
 
