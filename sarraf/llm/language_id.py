@@ -138,8 +138,15 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5, **limits: int) -> DataFrame:
-    """Drop documents without letters or without a clear language; fill in ``lang`` where it is null."""
+    """Drop documents without letters or without a clear language; fill in ``lang`` where it is null.
+
+    The model learns from the documents with a ``lang``; texts of which none
+    has one are an error, as all of them would be dropped.
+    """
     columns = docs.columns
-    judged = predict(docs.select(F.struct("*").alias("_row"), "text"), fit(docs, **limits))
+    model = fit(docs, **limits)
+    if not model.languages and not docs.filter("text is not null").isEmpty():
+        raise ValueError("no document with a text has a lang to learn from")
+    judged = predict(docs.select(F.struct("*").alias("_row"), "text"), model)
     kept = judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
     return kept.select("_row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)

@@ -88,6 +88,9 @@ def test_language_of_odd_texts(spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict(docs, model).collect()}
     assert got[1][0] == got[5][0] == "en" and got[2][0] == "fr" and got[3] == got[4] == ("und", 0.0)
     assert sorted(r.doc_id for r in language_id.keep_identified(docs).collect()) == [1, 2, 5]
+    with pytest.raises(ValueError, match="lang"):
+        language_id.keep_identified(docs.filter("lang is null"))
+    assert language_id.keep_identified(docs.limit(0)).count() == 0
     nothing = language_id.fit(docs.limit(0))
     assert {r.lang_pred for r in language_id.predict(docs, nothing).collect()} == {"und"}
 
