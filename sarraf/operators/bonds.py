@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sarraf.functions import duck, jalali
@@ -82,17 +82,24 @@ def risk_free_rate(zero_coupon: DataFrame) -> DataFrame:
         F.avg("ytm").alias("risk_free_rate"), F.count("*").alias("n_bills"))
 
 
-def rate_as_of(dates: DataFrame, rates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    """For each distinct date, the risk-free rate of the latest bond snapshot date on or before it.
+def daily_rates(rates: DataFrame, until: Column) -> DataFrame:
+    """The risk-free rate on every calendar day from the first bond snapshot date to ``until``: (day, risk_free_rate).
 
-    Both sides hold at most one row per calendar date, so the rate table is
-    bounded by the number of days covered and is broadcast for the range join.
+    Each rate holds until the day before the next snapshot date.  There is one
+    row a day, so the sorted history fits one row and joins use plain equality.
     """
-    wanted = dates.select(F.col(date_col).alias("_on")).distinct()
-    cand = wanted.join(F.broadcast(rates.select(F.col("snapshot_date").alias("_rate_day"), "risk_free_rate")),
-                       F.col("_rate_day") <= F.col("_on"))
-    return (cand.groupBy("_on").agg(F.max_by("risk_free_rate", "_rate_day").alias("risk_free_rate"))
-            .withColumnRenamed("_on", date_col))
+    history = rates.groupBy().agg(F.array_sort(F.collect_list(F.struct("snapshot_date", "risk_free_rate"))).alias("dated"))
+    dated = history.select("dated", F.posexplode("dated").alias("at", "rate"))
+    next_date = F.get("dated", F.col("at") + 1).getField("snapshot_date")
+    first = F.col("rate.snapshot_date")
+    last = F.coalesce(F.date_sub(next_date, 1), F.greatest(first, until))
+    return dated.select(F.explode(F.sequence(first, last)).alias("day"), "rate.risk_free_rate")
+
+
+def rate_as_of(dates: DataFrame, rates: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+    """For each distinct date, the risk-free rate of the latest bond snapshot date on or before it."""
+    days = daily_rates(rates, dates.agg(F.max(date_col)).scalar()).withColumnRenamed("day", date_col)
+    return dates.select(date_col).distinct().join(days, date_col)
 
 
 def treasury_yield_curve(zero_coupon: DataFrame, tenors: Sequence[int] = TENORS) -> DataFrame:

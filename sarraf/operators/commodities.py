@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sarraf.functions import duck, jalali
 from sarraf.functions.text import ticker_key
-from sarraf.sources.payloads import is_json
+from sarraf.sources.payloads import is_json, record_list
 
 # Earliest Jalali date each feed accepts.
 FLOORS = {
@@ -236,10 +236,7 @@ def bullion_trades(stats: DataFrame, contract_type: str, start=None, end=None, a
 # ---------------------------------------------------------------- download windows
 
 def _is_list_payload() -> F.Column:
-    # A string field keeps a nested list as its JSON text, and a JSON string as its content,
-    # so one length test accepts both ``"d": [...]`` and ``"d": "[...]"``.
-    d = F.from_json(F.col("body"), "d string").getField("d")
-    return (F.col("status") == 200) & is_json(F.col("body")) & F.json_array_length(d).isNotNull()
+    return (F.col("status") == 200) & is_json(F.col("body")) & record_list(F.col("body"), "d").isNotNull()
 
 
 def reconcile_trade_windows(payloads: DataFrame, strict: bool = False) -> DataFrame:

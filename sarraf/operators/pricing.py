@@ -110,7 +110,8 @@ def pricing_inputs(board: DataFrame, bars: DataFrame, rates: DataFrame | None, w
     if rate is not None:
         df = df.withColumn("risk_free_rate", F.lit(float(rate)))
     elif rates is not None:
-        df = df.join(bonds.rate_as_of(quoted, rates), "snapshot_date", "left")
+        days = bonds.daily_rates(rates, quoted.agg(F.max("snapshot_date")).scalar())
+        df = df.join(days.withColumnRenamed("day", "snapshot_date"), "snapshot_date", "left")
     else:
         df = df.withColumn("risk_free_rate", F.lit(None).cast("double"))
 

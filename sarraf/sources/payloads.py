@@ -23,8 +23,15 @@ RECORD_KEYS = {"otc_index": "d", "physical_window": "d", "price_adjustments": "p
 
 
 def is_json(body: Column) -> Column:
-    """Whether a text is exactly one JSON value, without other text after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    """Whether a text is exactly one JSON value by the standard, without other text around it.
+
+    The strict parser refuses single quotes and bare words, but may ignore
+    what follows the value.  As an array's only element, and as the first of
+    two, the text must count as one element, which text after the value breaks.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False)) & F.try_parse_json(body).isNotNull()
 
 
 def of_feed(payloads: DataFrame, feed: str | tuple[str, ...], ok_only: bool = False) -> DataFrame:
@@ -35,6 +42,17 @@ def of_feed(payloads: DataFrame, feed: str | tuple[str, ...], ok_only: bool = Fa
     return rows
 
 
+def record_list(body: Column, key: str) -> Column:
+    """The record array under ``key`` as JSON text; null if there is none.
+
+    Only under ``d`` may the array also come as a string that holds its text.
+    """
+    value = F.try_variant_get(F.try_parse_json(body), f"$.{key}", "string")
+    is_array = F.try_variant_get(F.try_parse_json(body), f"$.{key}", "array<variant>").isNotNull()
+    as_text = is_json(value) & value.rlike(r"^\s*\[") if key == "d" else F.lit(False)
+    return F.when(is_array | as_text, value)
+
+
 def latest_by_param(payloads: DataFrame, param: str, alias: str) -> DataFrame:
     """The latest fetched payload per value of ``params[param]`` (ties: greatest payload_id)."""
     keyed = payloads.withColumn(alias, F.col("params").getItem(param))

@@ -128,9 +128,8 @@ def triage(payloads: DataFrame) -> DataFrame:
 
     json_count = F.lit(0).cast("long")
     for feed, key in P.RECORD_KEYS.items():
-        records = F.from_json(F.col("body"), f"`{key}` string").getField(key)
-        json_count = F.when(F.col("feed") == feed, F.coalesce(F.json_array_length(records).cast("long"), F.lit(0)))\
-            .otherwise(json_count)
+        json_count = F.when(F.col("feed") == feed, F.coalesce(
+            F.json_array_length(P.record_list(F.col("body"), key)).cast("long"), F.lit(0))).otherwise(json_count)
     json_count = F.when(F.col("feed") == "crowdfunding_description", F.lit(1).cast("long")).otherwise(json_count)
     parsed_json = classified.filter((F.col("outcome") == "parsed") & is_json_feed) \
         .withColumn("n_records", json_count)
@@ -160,7 +159,7 @@ def parsed_records(payloads: DataFrame) -> DataFrame:
     """
     from sarraf.sources import html as H
 
-    listed = F.coalesce(*[F.when(F.col("feed") == feed, F.get_json_object("body", f"$.{key}"))
+    listed = F.coalesce(*[F.when(F.col("feed") == feed, P.record_list(F.col("body"), key))
                           for feed, key in P.RECORD_KEYS.items()])
     records = F.when(F.col("feed") == "crowdfunding_description", F.array("body")).otherwise(
         F.from_json(listed, "array<string>"))

@@ -25,3 +25,35 @@ def test_rate_as_of_takes_latest_snapshot_on_or_before(spark):
                                     (dt.date(2024, 2, 1),)], "snapshot_date date")
     got = {r.snapshot_date: r.risk_free_rate for r in bonds.rate_as_of(boards, rates).collect()}
     assert got == {dt.date(2024, 1, 10): 0.30, dt.date(2024, 1, 15): 0.30, dt.date(2024, 2, 1): 0.35}
+
+
+def test_links_resolve_as_in_a_browser(spark):
+    base = "https://host.example/MFI/List.aspx?p=1"
+    links = {
+        "/M/../D.aspx?id=X0001": "https://host.example/D.aspx?id=X0001",
+        "x/../D.aspx?id=X0001": "https://host.example/MFI/D.aspx?id=X0001",
+        "../D.aspx": "https://host.example/D.aspx", "../../../D.aspx": "https://host.example/D.aspx",
+        "./a/./b/": "https://host.example/MFI/a/b/", "a/b/..": "https://host.example/MFI/a/", "..": "https://host.example/",
+        "a//../b": "https://host.example/MFI/a/b", "?x=../y": "https://host.example/MFI/List.aspx?x=../y",
+        "D.aspx?back=/a/../b#/c/../d": "https://host.example/MFI/D.aspx?back=/a/../b#/c/../d",
+        "#top": base + "#top", "": base, "...": "https://host.example/MFI/...",
+        " https://own.example/x": "https://own.example/x", "\n//own.example/a/../b\t": "https://own.example/b",
+        "ht\ntps://own.example": "https://own.example", "mailto:a@b.example": "mailto:a@b.example",
+    }
+    rows = spark.createDataFrame([(k,) for k in [*links, None]], "href string")
+    got = {r.href: r.url for r in rows.select("href", otc.resolve_url(F.col("href"), base).alias("url")).collect()}
+    assert got == {**links, None: None}
+    domains = rows.select("href", otc.domain_of(F.col("href")).alias("d")).filter("d IS NOT NULL").collect()
+    assert {r.href: r.d for r in domains} == {" https://own.example/x": "own.example", "\n//own.example/a/../b\t": "own.example"}
+
+
+def test_a_rate_holds_until_the_next_snapshot(spark):
+    day = dt.date(2024, 1, 1)
+    rates = spark.createDataFrame([(day, 0.3), (day + dt.timedelta(3), None), (day + dt.timedelta(5), 0.4)],
+                                  "snapshot_date date, risk_free_rate double")
+    until = F.lit(day + dt.timedelta(6))
+    got = sorted((r.day - day).days for r in bonds.daily_rates(rates, until).collect())
+    assert got == list(range(7))
+    assert bonds.daily_rates(rates.limit(0), until).count() == 0
+    early = bonds.daily_rates(rates, F.lit(None).cast("date"))
+    assert early.count() == 6  # without an end, the last rate has its own day

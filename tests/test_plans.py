@@ -35,5 +35,13 @@ def test_history_reads_only_needed_columns(spark, sf):
 
 def test_windows_are_partitioned(spark, sf):
     for name in ("priced_option_board", "intraday_trade_ticks", "instrument_catalog", "merge_grid_pages"):
-        plan = _plan(getattr(jobs, name)(spark, sf))
-        assert "Exchange SinglePartition" not in plan.replace("Subquery", ""), name
+        lines = _plan(getattr(jobs, name)(spark, sf)).splitlines()
+        for line, below in zip(lines, lines[1:]):
+            # Only a total over everything may meet in one task: a row from each task, added up before.
+            assert "Exchange SinglePartition" not in line or "Aggregate(keys=[], functions=[partial_" in below, (name, below)
+
+
+@pytest.mark.parametrize("name", ["priced_option_board", "priced_option_legs", "bsm_prices", "implied_volatility", "option_surface"])
+def test_priced_queries_join_by_equality(spark, sf, name):
+    plan = _plan(getattr(jobs, name)(spark, sf))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
