@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sarraf.operators import bonds, commodities, equities, equity_reports, indexes, market_feeds, options, otc, pricing, register
 from sarraf.plans import tables as plan_tables
+from sarraf.plans.merged import MergedTable
 from sarraf.sources import tables
 from sarraf.streaming import jobs as streams
 
@@ -358,13 +359,20 @@ def _folder(spark: SparkSession, name: str) -> str:
     return plan_tables.new_location(spark, name)
 
 
-def published_daily_price_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Bars merged into a bars table partitioned by date, keyed by (ins_code, date), latest fetch wins."""
-    path = _folder(spark, "daily_price_bars")
-    rows = equities.shape_bars(_read(spark, base, "daily_prices"), keep=["fetched_at", "batch_id"])
-    table = plan_tables.merge_latest(rows, path, ["ins_code", "date"], ["fetched_at", "batch_id"],
-                                     F.col("batch_id"), ["date"])
-    return table.select(*equities.BAR_COLUMNS)
+FETCH_ORDER = ["fetched_at", "batch_id"]
+DAILY_BARS = MergedTable(["ins_code", "date"], FETCH_ORDER, ["date"])
+CURRENT_BOARD = MergedTable(["instrument_code_c"], FETCH_ORDER)
+
+
+def published_daily_price_bars(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Bars merged into a bars table partitioned by date, keyed by (ins_code, date), latest fetch wins.
+
+    With the ``path`` of a table from an earlier run, the new rows merge into
+    what it holds; without one, a new table begins.
+    """
+    path = path or _folder(spark, "daily_price_bars")
+    rows = equities.shape_bars(_read(spark, base, "daily_prices"), keep=FETCH_ORDER)
+    return DAILY_BARS.merge(rows, path).select(*equities.BAR_COLUMNS)
 
 
 def published_adjusted_price_history(spark: SparkSession, base: str) -> DataFrame:
@@ -372,12 +380,10 @@ def published_adjusted_price_history(spark: SparkSession, base: str) -> DataFram
     return plan_tables.publish(adjusted_price_history(spark, base), _folder(spark, "adjusted_price_history"))
 
 
-def latest_option_board(spark: SparkSession, base: str) -> DataFrame:
-    """Current-board table: snapshot rows merged by pair code, latest fetch (then batch) wins."""
-    path = _folder(spark, "latest_option_board")
+def latest_option_board(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Current-board table: snapshot rows merged by pair code, latest fetch (then batch) wins; ``path`` as for bars."""
     rows = options.current_board_columns(_read(spark, base, "option_quotes"))
-    return plan_tables.merge_latest(rows, path, ["instrument_code_c"], ["fetched_at", "batch_id"],
-                                    F.col("batch_id"))
+    return CURRENT_BOARD.merge(rows, path or _folder(spark, "latest_option_board"))
 
 
 def published_option_board(spark: SparkSession, base: str) -> DataFrame:
@@ -414,14 +420,14 @@ def option_board_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def intraday_trades_stream(spark: SparkSession, base: str) -> DataFrame:
     path = _drain(spark, streams.intraday_trades_stream, base, "intraday_trades_stream")
-    return plan_tables.read_merged(spark, path, streams.TRADE_KEYS, streams.TRADE_ORDER).select(*equities.TICK_COLUMNS)
+    return streams.TRADES.read(spark, path).select(*equities.TICK_COLUMNS)
 
 
 def index_status_stream(spark: SparkSession, base: str) -> DataFrame:
     path = _drain(spark, streams.index_status_stream, base, "index_status_stream")
-    return plan_tables.read_merged(spark, path, streams.STATUS_KEYS, streams.STATUS_ORDER).select(*indexes.STATUS_COLUMNS)
+    return streams.STATUS.read(spark, path).select(*indexes.STATUS_COLUMNS)
 
 
 def landing_triage_stream(spark: SparkSession, base: str) -> DataFrame:
     root = _drain(spark, streams.landing_triage_stream, base, "landing_triage_stream")
-    return spark.read.parquet(f"{root}/triage").select(*streams.TRIAGE_COLUMNS)
+    return streams.TRIAGE.read(spark, f"{root}/triage").select(*streams.TRIAGE_COLUMNS)

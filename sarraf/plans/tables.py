@@ -1,11 +1,9 @@
-"""Tables on shared storage: where they live, how results are published and how batches merge in.
+"""Tables on shared storage: where they live and how results are published.
 
 Results are Parquet tables under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), so every executor and a restarted job see the
-same files.  Maintained tables keep the rows of each batch apart and readers
-take the greatest row of a key by the given order, so replaying a batch,
-merging batches in any order or stopping in the middle of a write leaves the
-stored rows as they were.
+same files.  Tables that are kept current batch by batch are in
+:mod:`sarraf.plans.merged`.
 """
 
 from __future__ import annotations
@@ -13,14 +11,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sarraf.functions.rows import latest_per_key
-
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-#: Partition column that tells merged batches apart.
-BATCH = "merged_batch"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,8 +40,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return the table as read back.
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return the table as read back.
 
     With ``partition_by`` the rows are rebalanced by those columns first:
     adaptive execution coalesces small partition values into few files and
@@ -55,7 +49,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: st
     task and a quiet day never becomes many tiny files.
     """
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode(mode)
+    writer = writer_df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -91,29 +85,6 @@ def _touched(current: DataFrame, batch: DataFrame, partition_by: Sequence[str])
     return current.filter(touched)
 
 
-def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], batch,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Merge ``updates`` into the table at ``path``; return the table: per key, the greatest row by ``order``.
-
-    ``batch`` names the batch (a value, or a column if ``updates`` holds
-    several).  Each batch has files of its own below ``partition_by``, which
-    merging it again replaces.  Files of other batches are never touched, so
-    an interrupted write loses nothing that was stored.
-    """
-    batch = batch if isinstance(batch, Column) else F.lit(str(batch))
-    rows = latest_per_key(updates.withColumn(BATCH, batch.cast("string")), [*keys, BATCH], order)
-    parts = [*partition_by, BATCH]
-    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
-    return read_merged(updates.sparkSession, path, keys, order, rows.schema).select(*updates.columns)
-
-
-def read_merged(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], schema=None) -> DataFrame:
-    """A table kept by ``merge_latest``: per key, the greatest row by ``order`` of all batches."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return latest_per_key(reader.parquet(path), keys, order).drop(BATCH)
-
-
 def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Append rows whose key is not yet in the table; copies of stored rows are dropped.
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sarraf.functions.rows import latest_per_key
 from sarraf.operators import equities, indexes, options
 from sarraf.plans import tables as T
+from sarraf.plans.merged import MergedTable
 from sarraf.sources import payloads as P
 from sarraf.sources import tables as S
 
@@ -50,8 +51,7 @@ def option_board_stream(spark: SparkSession, source: str, table: str, checkpoint
 
 # ---------------------------------------------------------------- intraday trades
 
-TRADE_TABLE_COLUMNS = equities.TICK_COLUMNS + ["fetched_at"]
-TRADE_KEYS, TRADE_ORDER = ["ins_code", "date", "trade_no"], ["fetched_at"]
+TRADES = MergedTable(["ins_code", "date", "trade_no"], ["fetched_at"], ["date"])
 
 
 def intraday_trades_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -59,22 +59,20 @@ def intraday_trades_stream(spark: SparkSession, source: str, table: str, checkpo
     """Keep the latest fetched copy of each trade (ins_code, date, trade_no).
 
     Each micro-batch adds its own files to the days it touches, so a late
-    trade rewrites nothing; ``tables.read_merged`` picks the latest copies.
+    trade rewrites nothing; ``TRADES.read`` picks the latest copies.
     """
     trades = S.read_stream(spark, source, "intraday_trades", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["ins_code", "d_even", "n_tran"], ["fetched_at"])
-        shaped = equities.shape_trade_ticks(latest, keep=["fetched_at"])
-        T.merge_latest(shaped, table, TRADE_KEYS, TRADE_ORDER, batch_id, ["date"])
+        TRADES.merge(equities.shape_trade_ticks(latest, keep=["fetched_at"]), table)
 
     return _start(trades, handle, checkpoint, available_now, "intraday_trades_stream")
 
 
 # ---------------------------------------------------------------- index status
 
-STATUS_KEYS, STATUS_ORDER = ["index_code"], ["d_even", "h_even"]
-STATUS_TABLE_COLUMNS = indexes.STATUS_COLUMNS + STATUS_ORDER
+STATUS = MergedTable(["index_code"], ["d_even", "h_even"])
 
 
 def index_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -94,7 +92,7 @@ def index_status_stream(spark: SparkSession, source: str, table: str, checkpoint
         flat = batch.select("ins_code", "t.*")
         shaped = indexes.shape_status(flat).join(
             flat.select(F.col("ins_code").alias("index_code"), "d_even", "h_even"), "index_code")
-        T.merge_latest(shaped.select(*STATUS_TABLE_COLUMNS), table, STATUS_KEYS, STATUS_ORDER, batch_id)
+        STATUS.merge(shaped.select(*indexes.STATUS_COLUMNS, *STATUS.order), table)
 
     return _start(latest, handle, checkpoint, available_now, "index_status_stream", output_mode="update")
 
@@ -107,6 +105,9 @@ HTML_GRID_SUFFIX = {"sukuk_by_side": "grdDSTs", "sukuk_by_type": "grdDSTTypes",
                     "payment_schedule": "grdPBs", "crowdfunding_platforms": "grdCrowdFundingData",
                     "crowdfunding_plans": "grdCrowdFundingData"}
 TRIAGE_COLUMNS = ["payload_id", "feed", "batch_id", "outcome", "reason", "n_records"]
+# ``batch`` counts the stream's micro-batches; a repeated one gives the same rows again.
+TRIAGE = MergedTable(["payload_id"], ["batch"])
+PARSED = MergedTable(["payload_id", "record_no"], ["batch"], ["feed"])
 
 
 def triage(payloads: DataFrame) -> DataFrame:
@@ -172,29 +173,23 @@ def parsed_records(payloads: DataFrame) -> DataFrame:
 
 def landing_triage_stream(spark: SparkSession, source: str, folder: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Route each landed response: triage rows, quarantined responses and parsed records per feed.
+    """Route each landed response: triage rows, quarantined responses and parsed records by feed.
 
-    Writes ``<folder>/triage``, ``<folder>/quarantine`` and
-    ``<folder>/parsed/feed=<feed>``; each micro-batch writes its own
-    ``batch=<n>`` partition in overwrite mode, so a replayed batch replaces
-    its own output instead of repeating it.
+    Keeps the merged tables ``<folder>/triage``, ``<folder>/quarantine`` (read
+    both with ``TRIAGE``) and ``<folder>/parsed`` (``PARSED``, partitioned by
+    feed), so a repeated micro-batch changes nothing.
     """
     stream = S.read_stream(spark, source, "payloads", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("batch", F.lit(batch_id).cast("long")).persist()
         try:
-            result = triage(batch).withColumn("batch", F.lit(batch_id)).persist()
-            (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(f"{folder}/triage"))
-            outcome = result.select("payload_id", "outcome")
-            kept = batch.join(outcome, "payload_id")
-            (kept.filter(F.col("outcome") == "quarantined").drop("outcome").withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(f"{folder}/quarantine"))
-            (parsed_records(kept.filter(F.col("outcome") == "parsed")).withColumn("batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("feed", "batch").parquet(f"{folder}/parsed"))
+            result = triage(batch).withColumn("batch", F.lit(batch_id).cast("long")).persist()
+            TRIAGE.merge(result, f"{folder}/triage")
+            kept = batch.join(result.select("payload_id", "outcome"), "payload_id")
+            TRIAGE.merge(kept.filter("outcome = 'quarantined'").drop("outcome"), f"{folder}/quarantine")
+            records = parsed_records(kept.filter("outcome = 'parsed'"))
+            PARSED.merge(records.withColumn("batch", F.lit(batch_id).cast("long")), f"{folder}/parsed")
             result.unpersist()
         finally:
             batch.unpersist()
