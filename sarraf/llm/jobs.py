@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sarraf.llm import (decontaminate, language_id, line_dedup, mixing, nearest_neighbours, personal_data, secret_scan, simhash,
-                        token_files, url_filter)
+from sarraf.llm import (decontaminate, fill_in_middle, language_id, line_dedup, mixing, nearest_neighbours, personal_data,
+                        secret_scan, sharding, simhash, spelling, token_files, url_filter)
 from sarraf.plans import tables
 
 #: Documents whose crc32 of the id leaves this remainder by 4 are held out from training.
@@ -104,3 +104,26 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind and all spans."""
     return personal_data.summary(personal_data.find_personal_data(_table(spark, folder, "documents")))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Each document's shard and place in it, after a uniform shuffle into shards of equal numbers of documents."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.shuffle_into_shards(docs, shards)
+    # Shards keep their sizes, not their documents, when there is one more; so no shard is known for that case.
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """All longer words of the documents with their usual spelling and the root of their group."""
+    return spelling.group_variants(spelling.count_words(docs, shortest=7, least=2), times=10)
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with hashes of the new text and of the one rebuilt from it."""
+    rows = fill_in_middle.with_restored(fill_in_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))
