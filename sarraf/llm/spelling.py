@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from sarraf.plans import tables
 #: Letters of Latin-1 with A-Z lower-cased; in that encoding every character is a byte.
 LETTERS = re.compile(rb"[a-z\xc0-\xff]+")
 #: Different words that a task counts before it hands them on.
-MEMORY = 500_000
+MEMORY = 100_000
 #: Words that share this many first characters are numbered in one task, so nodes less deep have fixed numbers.
 SHARED = 4
 
@@ -114,52 +115,79 @@ def number_words(words: DataFrame) -> DataFrame:
     return both.select(F.reverse("reversed").alias("word"), "n", F.col("word_no").alias("no"), "before", F.reverse("path").alias("after"))
 
 
-def _positions(numbered: DataFrame) -> DataFrame:
-    """A row for each place in each word and kind: (before, after) with the word's ``no``, ``n`` and ``kind``.
+#: What a word does at a position: it stands whole, skips the character there, or skips the first of a run of equal
+#: characters.  Skipping any other of the run would leave the same word again.
+WHOLE, SKIP, SHORTEN = 0, 1, 2
 
-    ``whole`` skips nothing.  ``replace`` skips a character; it is ``shorten``
-    at the first of a run of equal characters, as skipping any other of the
-    run leaves the same word.
-    """
+
+def _positions(numbered: DataFrame) -> DataFrame:
+    """A row for each position in each word, whole and skipping: (before, after, kind, n, no)."""
     spelled = numbered.withColumn("letters", F.split("word", ""))
     length = F.length("word")
 
-    def skipped(i: F.Column) -> F.Column:
-        # Equal characters at i - 1 and i: skipping the one or the other leaves the same word.
+    def at(i: F.Column, after: F.Column, kind: F.Column) -> F.Column:
+        return F.struct(F.get("before", i).alias("before"), F.get("after", after).alias("after"), kind.cast("int").alias("kind"))
+
+    def skipping(i: F.Column) -> F.Column:
         again = (i > 0) & (F.get("letters", i - 1) == F.get("letters", i))
-        return F.struct(F.get("before", i).alias("before"), F.get("after", i + 1).alias("after"),
-                        F.when(again, "replace").otherwise("shorten").alias("kind"))
+        return at(i, i + 1, F.when(again, SKIP).otherwise(SHORTEN))
+
+    whole = F.transform(F.sequence(F.lit(0), length), lambda i: at(i, i, F.lit(WHOLE)))
+    places = F.concat(F.transform(F.sequence(F.lit(0), length - 1), skipping), whole)
+    return spelled.select(F.inline(places), "n", "no")
 
-    whole = F.transform(F.sequence(F.lit(0), length), lambda i: F.struct(
-        F.get("before", i).alias("before"), F.get("after", i).alias("after"), F.lit("whole").alias("kind")))
-    places = F.concat(F.transform(F.sequence(F.lit(0), length - 1), skipped), whole)
-    return spelled.select("no", "n", F.inline(places))
+
+def _near_in_groups(pairs: np.ndarray, kind: np.ndarray, n: np.ndarray, no: np.ndarray) -> np.ndarray:
+    """Rows sorted by pair, then whole words first, then best first -> columns no, near, best_n, best_no.
+
+    A pair has at most one whole word.  Skipping words are near each other,
+    and the whole word is near those that shorten.
+    """
+    starts = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1)))
+    sizes = np.diff(np.append(starts, len(pairs)))
+    group, row = np.repeat(np.arange(len(starts)), sizes), np.arange(len(pairs))
+    has_whole = kind[starts] == WHOLE
+    first_skip, skips = starts + has_whole, sizes - has_whole
+    shortens = np.add.reduceat(kind == SHORTEN, starts, dtype=np.int64)
+    first_shorten = np.minimum.reduceat(np.where(kind == SHORTEN, row, len(pairs)), starts)
+    # Another skipping word: the best one, or for that one the second best.
+    other = first_skip[group] + (row == first_skip[group])
+    found = [(row, other, skips[group] - 1, (kind != WHOLE) & (skips[group] > 1)),
+             (row, starts[group], np.ones_like(row), (kind == SHORTEN) & has_whole[group]),
+             (row, first_shorten[group], shortens[group], (kind == WHOLE) & (shortens[group] > 0))]
+    return np.concatenate([np.stack([no[r[ok]], near[ok], n[best[ok]], no[best[ok]]]) for r, best, near, ok in found], axis=1)
+
+
+def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted positions -> near words of each; a group may go on in the next Arrow batch."""
+    rest = np.empty((5, 0), dtype=np.int64)
+
+    def result(rows: np.ndarray) -> pa.RecordBatch:
+        near = _near_in_groups(rows[:2].T, *rows[2:]) if rows.shape[1] else np.empty((4, 0), dtype=np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in near], names=["no", "near", "best_n", "best_no"])
+
+    for batch in batches:
+        rows = np.concatenate([rest, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+        if rows.shape[1]:
+            last = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(axis=0))
+            end = last[-1] + 1 if len(last) else 0
+            yield result(rows[:, :end])
+            rest = rows[:, end:]
+    yield result(rest)
 
 
 def neighbours(numbered: DataFrame) -> DataFrame:
     """For each word with near words: ``no``, ``n_near`` and ``best``, the near word of largest n, ties to the first by order.
 
     A pair of nodes is shared by at most one whole word and by as many
-    skipping words as there are letters, so groups stay small.  Each finds
-    its count and best partner from the group's totals, without pairs.
+    skipping words as there are letters, so groups stay small, and each word
+    takes its count and best partner from its group without forming pairs.
     """
-    rank = F.struct(F.col("n").alias("n"), (-F.col("no")).alias("minus_no"))
-    skips, shortens = F.col("kind") != "whole", F.col("kind") == "shorten"
-    # The two best skipping words suffice: a word's best partner is the best one that is not the word itself.
-    best_two = F.slice(F.reverse(F.array_sort(F.collect_list(F.when(skips, rank)))), 1, 2)
-    groups = _positions(numbered).groupBy("before", "after").agg(
-        F.collect_list(F.struct("kind", rank.alias("word"))).alias("members"), best_two.alias("best_two"),
-        F.count_if(skips).alias("n_skips"), F.count_if(shortens).alias("n_shortens"),
-        F.max(F.when(shortens, rank)).alias("best_shorten"), F.max(F.when(~skips, rank)).alias("whole")).filter(
-        (F.col("n_skips") > 1) | ((F.col("n_shortens") > 0) & F.col("whole").isNotNull()))
-    member = groups.select(F.explode("members").alias("m"), "best_two", "n_skips", "n_shortens", "best_shorten", "whole")
-    other = F.when(F.col("best_two")[0] == F.col("m.word"), F.get("best_two", F.lit(1))).otherwise(F.col("best_two")[0])
-    is_whole, is_shorten = F.col("m.kind") == "whole", F.col("m.kind") == "shorten"
-    shorter = F.when(is_shorten, F.col("whole"))
-    near = F.when(is_whole, F.col("n_shortens")).otherwise(F.col("n_skips") - 1 + shorter.isNotNull().cast("int"))
-    best = F.when(is_whole, F.col("best_shorten")).otherwise(F.greatest(other, shorter))
-    found = member.select(F.col("m.word").alias("word"), near.alias("near"), best.alias("best")).filter("near > 0")
-    return found.groupBy((-F.col("word.minus_no")).alias("no")).agg(F.sum("near").alias("n_near"), F.max("best").alias("best"))
+    places = _positions(numbered).repartition("before", "after").sortWithinPartitions(
+        "before", "after", F.col("kind") != WHOLE, F.desc("n"), "no")
+    near = places.mapInArrow(_near_words, "no long, near long, best_n long, best_no long")
+    best = F.max(F.struct(F.col("best_n").alias("n"), (-F.col("best_no")).alias("minus_no")))
+    return near.groupBy("no").agg(F.sum("near").alias("n_near"), best.alias("best"))
 
 
 def _follow(forms: DataFrame) -> DataFrame:
