@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sarraf.llm import simple8b
+from sarraf.llm.workers import remembered
 
 #: Ids in a block, unless one document has more.
 BLOCK_IDS = 1 << 20
 BLOCK = ("part int, first long, doc_ids array<long>, lengths array<long>, words binary, escapes binary")
-#: Chunks whose ids a task remembers.
+#: Chunks whose ids a Python worker remembers; the half used last stays when it is full.
 MEMORY = 1_000_000
 
 
@@ -43,26 +44,38 @@ class ChunkIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.in_bytes = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, 0x250)}
+        size = max(self.tokenizer.get_vocab().values(), default=0) + 1
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(size)]
 
     def __missing__(self, chunk: bytes) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self._encode(chunk)
+        self[chunk] = ids
+        return ids
+
+    def _encode(self, chunk: bytes) -> bytes:
         text = chunk.decode()
+        if chunk.isalpha():  # ASCII letters only
+            tokens = self.model.tokenize(text.lower())
         # Normalised, a few letters end in a mark, which the tokenizer puts with the punctuation.
-        if text[-1] in ".," and unicodedata.normalize("NFC", text[-2:-1]).lower()[-1:].isalpha():
-            ids = self[chunk[:-1]] + self[chunk[-1:]]
+        elif text[-1] in ".," and unicodedata.normalize("NFC", text[-2:-1]).lower()[-1:].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1:]]
         elif text.isalpha() and max(text) < "ɐ" and (word := text.lower()).isalpha() and unicodedata.is_normalized("NFC", text):
             # One word of Latin letters, in lower case too (İ gets a mark): only the model's merges are left to do.
-            word = word if word.isascii() else self.as_bytes.pre_tokenize_str(word)[0][0]
-            ids = np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
+            tokens = self.model.tokenize(word.translate(self.in_bytes))
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[chunk] = ids
-        return ids
+            return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+        return b"".join([self.id_bytes[t.id] for t in tokens])
 
     def of_text(self, text: str | None) -> bytes:
-        if len(self) > MEMORY:
+        if len(self) > MEMORY // 2:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
@@ -71,7 +84,8 @@ def _blocks(tokenizer_json: str, end_id: int, block_ids: int) -> Callable:
     """Rows (part, doc_id, text) in order -> blocks."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, end = ChunkIds(tokenizer_json), np.array([end_id], dtype="<u4").tobytes()
+        chunks = remembered("chunk_ids", tokenizer_json, lambda: ChunkIds(tokenizer_json))
+        end = np.array([end_id], dtype="<u4").tobytes()
         first, part, doc_ids, ids = 0, None, [], []
 
         def block() -> pa.RecordBatch:

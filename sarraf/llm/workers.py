@@ -1,0 +1,23 @@
+"""Memory of a Python worker that outlives its tasks."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+from types import ModuleType
+from typing import Any
+
+
+def remembered(name: str, key: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, made once in each Python worker as long as it is asked for with the same ``key``.
+
+    Spark reuses its Python workers, but every task brings its own copy of
+    this package, so module variables do not last.  One object is kept for
+    each ``name``; results must not depend on whether it is new.
+    """
+    module = sys.modules.setdefault("sarraf_worker_memory", ModuleType("sarraf_worker_memory"))
+    kept = vars(module).get(name)
+    if kept is None or kept[0] != key:
+        kept = (key, make())
+        setattr(module, name, kept)
+    return kept[1]
