@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sarraf.llm.workers import remembered
+
 LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 #: Longest character n-grams; a word's edges count as spaces.
 LONGEST = 4
 
 
-#: Words whose frequencies a task remembers.
+#: Words whose frequencies a Python worker remembers.
 MEMORY = 1_000_000
 
 
@@ -28,14 +32,15 @@ class Frequencies:
     logs: np.ndarray
 
     @classmethod
-    def of_counts(cls, counted: list, languages: list[str]) -> Frequencies:
+    def of_counts(cls, counted: Iterable, languages: list[str]) -> Frequencies:
         """From rows (term, lang, n); half an occurrence is added everywhere."""
         column = {lang: i for i, lang in enumerate(languages)}
         rows: dict[str, int] = {}
-        places = [(rows.setdefault(r["term"], len(rows)), column[r["lang"]]) for r in counted]
+        cells = [(rows.setdefault(term, len(rows)), column[lang], n) for term, lang, n in counted]
         counts = np.full((len(rows), len(languages)), 0.5)
-        for place, r in zip(places, counted):
-            counts[place] += r["n"]
+        if cells:
+            place, lang, n = np.array(cells).T
+            counts[place, lang] += n
         return cls(rows, np.log(counts / counts.sum(axis=0)))
 
 
@@ -82,26 +87,19 @@ class Scorer(dict):
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _most_frequent(terms: DataFrame, limit: int) -> list:
-    """The ``limit`` most frequent terms of each language, as rows (term, lang, n)."""
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
-    return terms.withColumn("at", F.row_number().over(by_count)).filter(F.col("at") <= limit).select("term", "lang", "n").collect()
-
-
 def _ngrams(text: F.Column, n: int) -> F.Column:
     """All n-grams of a text of 3 characters or more."""
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1)))
     return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
 
 
-def fit(labelled: DataFrame, docs_per_language: int = 500, max_words: int = 50_000,
-        max_ngrams: int = 50_000) -> Model:
+def fit(labelled: DataFrame, docs_per_language: int = 500) -> Model:
     """Learn a model from ``text`` and ``lang``; rows where either is null are left out.
 
     Reads about ``docs_per_language`` whole documents of each language (all,
-    if there are fewer), chosen by a hash of the text.  Keeps the most
-    frequent ``max_words`` words and ``max_ngrams`` n-grams of each language,
-    which bounds the model.
+    if there are fewer), chosen by a hash of the text, which bounds the model:
+    it holds every word and n-gram of theirs.  Copies of a text are read
+    together or not at all.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -116,9 +114,9 @@ def fit(labelled: DataFrame, docs_per_language: int = 500, max_words: int = 50_0
     pieces = F.flatten(F.array(*[_ngrams(padded, n) for n in range(1, LONGEST + 1)]))
     ngrams = counts.select("lang", "n", F.explode(pieces).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
     languages = sorted(sizes)
-    most = [_most_frequent(terms, limit) for terms, limit in ((counts, max_words), (ngrams, max_ngrams))]
+    learned = [Frequencies.of_counts(terms.select("term", "lang", "n").toLocalIterator(), languages) for terms in (counts, ngrams)]
     counts.unpersist()
-    return Model(languages, *(Frequencies.of_counts(rows, languages) for rows in most))
+    return Model(languages, *learned)
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -128,10 +126,13 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     languages give ``und`` and 0.  Ties go to the first language by name.
     """
 
+    key = uuid.uuid4().hex
+
     @F.pandas_udf("lang string, score double")
-    def judge(texts: pd.Series) -> pd.DataFrame:
-        scorer = Scorer(model)
-        return pd.DataFrame([scorer.judge(t) for t in texts], columns=["lang", "score"])
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scorer = remembered("language_scorer", key, lambda: Scorer(model))
+        for texts in batches:
+            yield pd.DataFrame([scorer.judge(t) for t in texts], columns=["lang", "score"])
 
     judged = docs.withColumn("_judged", judge.asNondeterministic()("text"))
     return judged.withColumns({"lang_pred": F.col("_judged.lang"), "score": F.col("_judged.score")}).drop("_judged")
@@ -143,10 +144,10 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5, **limits: int) ->
     The model learns from the documents with a ``lang``; texts of which none
     has one are an error, as all of them would be dropped.
     """
-    columns = docs.columns
     model = fit(docs, **limits)
     if not model.languages and not docs.filter("text is not null").isEmpty():
         raise ValueError("no document with a text has a lang to learn from")
-    judged = predict(docs.select(F.struct("*").alias("_row"), "text"), model)
+    judged = predict(docs.select(F.struct("*").alias("row"), "text"), model)
     kept = judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
-    return kept.select("_row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return kept.select(*[lang if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns])
