@@ -102,6 +102,10 @@ def contract_terms(spark: SparkSession, base: str) -> DataFrame:
     return options.contract_terms(_read(spark, base, "option_quotes"))
 
 
+def option_strategies(spark: SparkSession, base: str) -> DataFrame:
+    return options.option_strategies(_read(spark, base, "option_quotes"))
+
+
 def contract_history(spark: SparkSession, base: str) -> DataFrame:
     return options.contract_history(_read(spark, base, "option_quotes"), _bars(spark, base),
                                     bar_days=_bar_days(spark, base))
@@ -175,7 +179,7 @@ def normalize_instrument_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def static_dimensions(spark: SparkSession, base: str) -> DataFrame:
-    return equities.static_dimensions(_read(spark, base, "instruments"))
+    return register.static_dimensions(_read(spark, base, "code_lists"), _read(spark, base, "instruments"))
 
 
 def _adjustments(spark: SparkSession, base: str) -> DataFrame:
@@ -191,6 +195,22 @@ def industry_daily_report(spark: SparkSession, base: str) -> DataFrame:
                                                 _read(spark, base, "instruments"), _read(spark, base, "client_flows"))
 
 
+def unusual_activity(spark: SparkSession, base: str) -> DataFrame:
+    return equity_reports.unusual_activity(_bars(spark, base), _adjustments(spark, base), _read(spark, base, "instruments"),
+                                           _read(spark, base, "client_flows"))
+
+
+def instrument_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of every share against the main index."""
+    levels = indexes.index_history(_read(spark, base, "index_ticks"), indexes.MAIN_INDEX)
+    return equity_reports.instrument_risk(_bars(spark, base), _adjustments(spark, base), _read(spark, base, "instruments"), levels)
+
+
+def missing_downloads(spark: SparkSession, base: str) -> DataFrame:
+    return equity_reports.missing_downloads(_bar_days(spark, base), _read(spark, base, "shareholders"),
+                                            _read(spark, base, "client_flows"), _read(spark, base, "share_counts"))
+
+
 def shareholder_changes(spark: SparkSession, base: str) -> DataFrame:
     return equity_reports.shareholder_changes(shareholder_history(spark, base))
 
@@ -235,6 +255,10 @@ def futures_trades(spark: SparkSession, base: str) -> DataFrame:
     return commodities.futures_trades(_read(spark, base, "contract_stats"))
 
 
+def continuous_futures(spark: SparkSession, base: str) -> DataFrame:
+    return commodities.continuous_futures(futures_trades(spark, base))
+
+
 def commodity_option_trades(spark: SparkSession, base: str) -> DataFrame:
     return commodities.commodity_option_trades(_read(spark, base, "contract_stats"))
 
@@ -270,13 +294,17 @@ def index_intraday(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_members(spark: SparkSession, base: str) -> DataFrame:
-    return indexes.index_members(_read(spark, base, "index_ticks"), _read(spark, base, "instruments"),
-                                 _read(spark, base, "daily_prices"))
+    return indexes.index_members(_read(spark, base, "index_weights"), _read(spark, base, "index_ticks"),
+                                 _read(spark, base, "instruments"), _read(spark, base, "daily_prices"))
 
 
 def index_member_history(spark: SparkSession, base: str) -> DataFrame:
-    return indexes.index_member_history(_read(spark, base, "index_ticks"), _bars(spark, base),
-                                        _read(spark, base, "instruments"))
+    return indexes.index_member_history(_read(spark, base, "index_weights"), _read(spark, base, "index_ticks"),
+                                        _bars(spark, base), _read(spark, base, "instruments"))
+
+
+def index_contributions(spark: SparkSession, base: str) -> DataFrame:
+    return indexes.index_contributions(_read(spark, base, "index_weights"), adjusted_price_history(spark, base))
 
 
 def share_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -300,7 +328,7 @@ def institutions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def register_lookups(spark: SparkSession, base: str) -> DataFrame:
-    return register.register_lookups(_read(spark, base, "payloads"))
+    return register.register_lookups(_read(spark, base, "code_lists"))
 
 
 # ---------------------------------------------------------------- OTC grids

@@ -204,6 +204,34 @@ def futures_trades(stats: DataFrame, only_active: bool = False, start=None, end=
     return _stats_job(stats, "futures", [], start, end, as_of, only_active=only_active)
 
 
+def continuous_futures(futures: DataFrame, roll_days: int = 5) -> DataFrame:
+    """One unbroken price series for each commodity, rolled to the next contract ``roll_days`` before delivery.
+
+    ``futures`` is the output of ``futures_trades``.  A day's front contract
+    is the one with the earliest delivery still far enough away, among those
+    listed by then.  Returns compare a contract with itself, so rolling makes
+    no jump, and earlier prices are scaled to join the latest one.
+    """
+    rows = futures.withColumn("commodity", ticker_key(F.col("contract_description"))).filter("date IS NOT NULL")
+    delivery = F.max_by("delivery_date", "date")
+    contracts = rows.groupBy("commodity", "contract_id").agg(F.min("date").alias("first"), delivery.alias("delivery_date"))
+    # A commodity has some dozens of contracts.
+    listed = contracts.groupBy("commodity").agg(F.array_sort(F.collect_list(F.struct("delivery_date", "contract_id", "first"))).alias("listed"))
+    front = F.get(F.filter("listed", lambda c: (c["first"] <= F.col("date")) & (c["delivery_date"] >= F.date_add("date", roll_days))), F.lit(0))
+    prices = rows.filter("today_settlement_price > 0").select("commodity", "date", "contract_id", F.col("today_settlement_price").alias("price"))
+    series = (prices.join(listed, "commodity").withColumn("front", front).filter(F.col("front.contract_id") == F.col("contract_id"))
+              .select("commodity", "date", "contract_id", "front.delivery_date", "price"))
+    by_date = Window.partitionBy("commodity").orderBy("date")
+    earlier = prices.select("commodity", "contract_id", F.col("date").alias("before"), F.col("price").alias("price_before"))
+    series = series.withColumn("before", F.lag("date").over(by_date)).join(earlier, ["commodity", "contract_id", "before"], "left")
+    series = series.withColumn("daily_return", F.col("price") / F.col("price_before") - 1)
+    later = by_date.rowsBetween(1, Window.unboundedFollowing)
+    growth = F.coalesce(F.product(1 + F.coalesce("daily_return", F.lit(0.0))).over(later), F.lit(1.0))
+    last = F.last("price").over(by_date.rowsBetween(0, Window.unboundedFollowing))
+    return series.select("commodity", "date", "contract_id", "delivery_date", "price", "daily_return",
+                         (last / growth).alias("continuous_price"))
+
+
 def commodity_option_trades(stats: DataFrame, option_type: str = "All", only_active: bool = False,
                             start=None, end=None, as_of=None) -> DataFrame:
     """Option statistics; ``option_type`` Call, Put or All, matched without regard to case.
@@ -346,3 +374,23 @@ COMMODITY_OPTION_TRADES_SQL = _stats_sql(
 CERTIFICATE_TRADES_SQL = _stats_sql("cd", _G_DATE_SQL)
 SALAF_TRADES_SQL = _stats_sql("salaf", _G_DATE_SQL)
 BULLION_TRADES_SQL = _stats_sql("bullion", _G_DATE_SQL, code=BULLION_CODES["gold_coin_cd"])
+
+CONTINUOUS_FUTURES_SQL = f"""
+    WITH rows AS (SELECT *, {duck.ticker_key("contract_description")} AS commodity FROM ({FUTURES_TRADES_SQL})),
+    contracts AS (SELECT commodity, contract_id, min(date) AS first, arg_max(delivery_date, date) AS delivery FROM rows GROUP BY 1, 2),
+    days AS (SELECT DISTINCT commodity, date FROM rows),
+    front AS (
+        SELECT d.commodity, d.date, c.contract_id, c.delivery
+        FROM days d JOIN contracts c ON c.commodity = d.commodity AND c.first <= d.date AND c.delivery >= d.date + 5
+        QUALIFY row_number() OVER (PARTITION BY d.commodity, d.date ORDER BY c.delivery, c.contract_id) = 1),
+    series AS (
+        SELECT f.*, r.today_settlement_price AS price, lag(f.date) OVER (PARTITION BY f.commodity ORDER BY f.date) AS before
+        FROM front f JOIN rows r ON r.contract_id = f.contract_id AND r.date = f.date AND r.today_settlement_price > 0),
+    returns AS (
+        SELECT s.*, s.price / b.today_settlement_price - 1 AS daily_return
+        FROM series s LEFT JOIN rows b ON b.contract_id = s.contract_id AND b.date = s.before AND b.today_settlement_price > 0)
+    SELECT commodity, date, contract_id, delivery AS delivery_date, price, daily_return,
+           last(price) OVER (PARTITION BY commodity ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+           / coalesce(product(1 + coalesce(daily_return, 0)) OVER (
+               PARTITION BY commodity ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS continuous_price
+    FROM returns"""

@@ -217,20 +217,6 @@ def normalize_instrument_text(instruments: DataFrame) -> DataFrame:
     return instruments.select("ins_code", *cols)
 
 
-def static_dimensions(instruments: DataFrame) -> DataFrame:
-    """Paper types and industry groups of the instrument list, split by kind of code.
-
-    One row per (kind, code): ``paper_type`` or ``industry_group``, the code
-    trimmed and with Persian letter forms, and how many instruments carry it.
-    """
-    paper = instruments.select(F.lit("paper_type").alias("kind"), F.col("paper_type").alias("code"), "ins_code")
-    industry = instruments.select(F.lit("industry_group").alias("kind"), F.col("industry_code").alias("code"),
-                                  "ins_code")
-    both = paper.unionByName(industry).withColumn("code", ticker_key(F.col("code")))
-    return (both.filter(F.col("code").isNotNull())
-            .groupBy("kind", "code").agg(F.count_distinct("ins_code").alias("n_instruments")))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 DAILY_PRICE_BARS_SQL = f"""
@@ -302,14 +288,6 @@ RESOLVE_INSTRUMENTS_SQL = f"""
     SELECT search_key, 'Ordinary' AS trade_type, m.ins_code
     FROM keys LEFT JOIN matches m ON m.k = {duck.ticker_key('search_key')}"""
 
-STATIC_DIMENSIONS_SQL = f"""
-    WITH codes AS (
-        SELECT 'paper_type' AS kind, {duck.ticker_key('paper_type')} AS code, ins_code FROM instruments
-        UNION ALL
-        SELECT 'industry_group', {duck.ticker_key('industry_code')}, ins_code FROM instruments)
-    SELECT kind, code, count(DISTINCT ins_code) AS n_instruments FROM codes WHERE code IS NOT NULL
-    GROUP BY 1, 2"""
-
 INTRADAY_TRADE_TICKS_SQL = f"""
     WITH latest AS (
         SELECT * FROM intraday_trades

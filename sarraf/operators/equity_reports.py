@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,94 @@ def industry_daily_report(bars: DataFrame, adjustments: DataFrame, instruments:
         "retail_buyer_power"])
 
 
+# ---------------------------------------------------------------- unusual days
+
+def unusual_activity(bars: DataFrame, adjustments: DataFrame, instruments: DataFrame, flows: DataFrame, days: int = 30,
+                     factor: float = 3) -> DataFrame:
+    """Days on which an Ordinary share traded at least ``factor`` times its mean volume of the ``days`` traded days before.
+
+    Adds the day's return and what retail investors did.  Later bars never
+    change a row, except through price adjustments.
+    """
+    ordinary = equities.instrument_directory(instruments).filter("trade_type = 'Ordinary'").select("ins_code", "ticker")
+    before = Window.partitionBy("ins_code").orderBy("date").rowsBetween(-days, -1)
+    traded = (adjusted_bars(bars, adjustments).filter("transaction_no > 0 AND date IS NOT NULL").select("ins_code", "date", "volume", "close_return")
+              .withColumns({"usual_volume": F.avg("volume").over(before), "_n": F.count("*").over(before)}))
+    unusual = traded.filter((F.col("_n") == days) & (F.col("usual_volume") > 0) & (F.col("volume") >= factor * F.col("usual_volume")))
+    retail = equities.shape_client_flows(flows).dropDuplicates(["ins_code", "date"]).select(
+        "ins_code", "date", (F.col("retail_buy_value") - F.col("retail_sell_value")).alias("retail_net_value"),
+        F.try_divide(F.try_divide("retail_buy_value", "retail_buy_count"), F.try_divide("retail_sell_value", "retail_sell_count"))
+        .alias("retail_buyer_power"))
+    return unusual.join(ordinary, "ins_code").join(retail, ["ins_code", "date"], "left").select(
+        "ins_code", "date", "ticker", "volume", "usual_volume", (F.col("volume") / F.col("usual_volume")).alias("volume_ratio"),
+        "close_return", "retail_net_value", "retail_buyer_power")
+
+
+# ---------------------------------------------------------------- risk
+
+TRADING_DAYS = 252
+#: Deviations below this are rounding and count as zero.
+NO_DEVIATION = 1e-9
+
+
+def instrument_risk(bars: DataFrame, adjustments: DataFrame, instruments: DataFrame, index_levels: DataFrame, months: int = 12) -> DataFrame:
+    """Each month's volatility, beta, correlation and worst fall of every Ordinary share over the last ``months`` months.
+
+    ``index_levels`` is the daily history of one index.  The index's return is
+    taken between the share's own trading days.
+    """
+    ordinary = instruments.filter("trade_type = 'Ordinary'").select("ins_code")
+    year, month = (F.substring("date_jalali", *at).cast("int") for at in ((1, 4), (6, 2)))
+    dated = (adjusted_bars(bars, adjustments).filter("date IS NOT NULL").join(ordinary, "ins_code")
+             .join(index_levels.select("date", F.col("value").alias("_level")), "date", "left")
+             .select("ins_code", "date", "close_price", "close_return", "_level", (year * 12 + month - 1).alias("_month")))
+    before = F.lag("_level").over(Window.partitionBy("ins_code").orderBy("date"))
+    both = F.col("close_return").isNotNull() & F.col("market_return").isNotNull()
+    dated = dated.withColumn("market_return", F.try_divide(F.col("_level"), before) - 1)
+    # A bar counts for its own month and those after it; all of them stay in the partition of their instrument.
+    counted = dated.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).withColumn("month_no", F.col("_month") + F.col("ahead"))
+    own, market = F.when(both, F.col("close_return")), F.when(both, F.col("market_return"))
+    grouped = counted.groupBy("ins_code", "month_no").agg(
+        F.count_if(F.col("ahead") == 0).alias("_bars"), F.count("close_return").alias("n_returns"),
+        F.stddev_samp("close_return").alias("_deviation"), F.covar_samp(own, market).alias("_covariance"),
+        F.stddev_samp(own).alias("_own"), F.stddev_samp(market).alias("_market"),
+        F.array_sort(F.collect_list(F.when(F.col("close_price") > 0, F.struct("date", "close_price")))).alias("_closes"))
+    own, market = (F.when(F.col(c) >= NO_DEVIATION, F.col(c)) for c in ("_own", "_market"))
+
+    def fall(state: F.Column, close: F.Column) -> F.Column:
+        top = F.greatest(state["top"], close["close_price"])
+        return F.struct(top.alias("top"), F.greatest(state["fall"], 1 - close["close_price"] / top).alias("fall"))
+
+    worst = F.aggregate("_closes", F.struct(F.lit(0.0).alias("top"), F.lit(0.0).alias("fall")), fall, lambda state: state["fall"])
+    deviation = F.when(F.col("_deviation") < NO_DEVIATION, 0.0).otherwise(F.col("_deviation"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("month_no") / 12), F.col("month_no") % 12 + 1)
+    return grouped.filter("_bars > 0").select(
+        "ins_code", name.alias("month"), "n_returns", (deviation * math.sqrt(TRADING_DAYS)).alias("volatility"),
+        (F.col("_covariance") / (market * market)).alias("beta"), (F.col("_covariance") / (own * market)).alias("correlation"),
+        worst.alias("max_drawdown"))
+
+
+# ---------------------------------------------------------------- gaps
+
+def missing_downloads(bars: DataFrame, shareholders: DataFrame, flows: DataFrame, share_counts: DataFrame) -> DataFrame:
+    """Runs of an instrument's trading days that a per-day feed lacks, as ranges to download again.
+
+    Only instruments of which a feed has at least one day are checked there.
+    """
+    def days(df: DataFrame, feed: str, column: str) -> DataFrame:
+        return df.select(F.lit(feed).alias("feed"), "ins_code", jalali.yyyymmdd_to_date(F.col(column)).alias("date"))
+
+    landed = (days(shareholders, "shareholders", "req_date").unionByName(days(flows, "client_flows", "rec_date"))
+              .unionByName(days(share_counts.filter("z_titad IS NOT NULL"), "share_counts", "d_even"))).distinct()
+    checked = landed.select("feed", "ins_code").distinct()
+    expected = bars.filter("date IS NOT NULL").select("ins_code", "date").distinct().join(checked, "ins_code")
+    marked = expected.join(landed.withColumn("_landed", F.lit(1)), ["feed", "ins_code", "date"], "left")
+    so_far = Window.partitionBy("feed", "ins_code").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    runs = marked.withColumn("_run", F.count("_landed").over(so_far)).filter("_landed IS NULL")
+    return runs.groupBy("feed", "ins_code", "_run").agg(
+        F.min("date").alias("from_date"), F.max("date").alias("to_date"), F.count("*").alias("n_days")).drop("_run")
+
+
 # ---------------------------------------------------------------- major holders
 
 def shareholder_changes(history: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from sarraf.functions import duck, jalali
 from sarraf.functions.rows import latest_per_key, time_of_day
 from sarraf.functions.text import ticker_key
+from sarraf.operators import equity_reports
 from sarraf.operators.equities import shape_bars
 
 # One index name is published without a space before its parenthesis; this is the fix.
 NAME_FIXES = {"شاخص قیمت(وزنی-ارزشی)": "شاخص قیمت (وزنی-ارزشی)"}
-# Names of the two main indexes and the market whose instruments they cover.
-MAIN_INDEXES = {"شاخص کل": "TSE", "شاخص کل فرابورس": "IFB"}
+# Name of the index of all shares on the main market.
+MAIN_INDEX = "شاخص کل"
 
 STATUS_COLUMNS = ["index_code", "index_name", "date", "hour_minute", "value", "min_value", "max_value",
                   "percentage_change", "change"]
@@ -86,45 +87,86 @@ def index_intraday(ticks: DataFrame, index: str | None = None) -> DataFrame:
         "index_code", "date", "date_jalali", "time", "value", "min_value", "max_value", "percentage_change"])
 
 
-def _members(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
-    """The listed Ordinary instruments of each main index's market: index_code, index_name, market, ins_code and labels."""
-    markets = F.create_map(*[x for name, market in MAIN_INDEXES.items() for x in (F.lit(name), F.lit(market))])
-    main = index_status(ticks).select("index_code", "index_name", markets[F.col("index_name")].alias("market"))
-    members = instruments.filter(F.col("trade_type") == "Ordinary").select(
-        "ins_code", ticker_key(F.col("ticker")).alias("ticker"), ticker_key(F.col("name")).alias("name"),
-        "market", "listed_shares")
-    # At most one row per main index, so broadcasting it is bounded; the members are never shuffled by market.
-    return members.join(F.broadcast(main.filter("market IS NOT NULL")), "market").select(
-        "index_code", "index_name", "market", "ins_code", "ticker", "name", "listed_shares")
+# ---------------------------------------------------------------- members
 
+def member_periods(weights: DataFrame) -> DataFrame:
+    """Periods of membership (index_code, ins_code, weight, ``first``, ``last``), each as fetched latest.
 
-def index_members(ticks: DataFrame, instruments: DataFrame, prices: DataFrame) -> DataFrame:
-    """Members of the two main indexes, each with its latest daily quote (null without any).
+    ``last`` is null while a period is open.
+    """
+    latest = latest_per_key(weights, ["index_code", "ins_code", "from_date"], ["fetched_at", F.col("to_date")])
+    return latest.select("index_code", "ins_code", "weight", jalali.yyyymmdd_to_date(F.col("from_date")).alias("first"),
+                         jalali.yyyymmdd_to_date(F.col("to_date")).alias("last")).filter("first IS NOT NULL")
+
+
+def members_on(weights: DataFrame, as_of: F.Column) -> DataFrame:
+    """Members on one day with their weights; of periods that overlap, the one that began last counts."""
+    current = member_periods(weights).filter((F.col("first") <= as_of) & (F.col("last").isNull() | (F.col("last") >= as_of)))
+    return latest_per_key(current, ["index_code", "ins_code"], ["first"]).select("index_code", "ins_code", "weight")
+
+
+def daily_members(weights: DataFrame, until: F.Column) -> DataFrame:
+    """Members on every calendar day up to ``until``: (index_code, date, ins_code, weight).
+
+    There is a row for each day of a period, so days join by equality.
+    """
+    end = F.least(F.coalesce("last", until), until)
+    days = member_periods(weights).filter(F.col("first") <= end).withColumn("date", F.explode(F.sequence("first", end)))
+    return days.groupBy("index_code", "ins_code", "date").agg(F.max_by("weight", "first").alias("weight"))
 
-    ``prices`` are raw daily rows; of a day's copies the latest fetched counts.
+
+def index_members(weights: DataFrame, ticks: DataFrame, instruments: DataFrame, prices: DataFrame, as_of=None) -> DataFrame:
+    """Members of every index on ``as_of`` with their share of its weight and latest quote up to that day.
+
+    ``as_of`` defaults to the latest day with index ticks.  ``prices`` are raw
+    daily rows; of a day's copies the latest fetched counts.  Members without
+    a label or a quote have nulls there.
     """
-    latest = latest_per_key(prices.filter(jalali.yyyymmdd_to_date(F.col("d_even")).isNotNull()), ["ins_code"],
-                            ["d_even", "fetched_at", "batch_id"])
+    tick_date = jalali.yyyymmdd_to_date(F.col("d_even"))
+    day = F.lit(as_of).cast("date") if as_of is not None else ticks.agg(F.max(tick_date)).scalar()
+    members = members_on(weights, day)
+    total = members.groupBy("index_code").agg(F.sum("weight").alias("_total"))
+    names = index_status(ticks).select("index_code", "index_name")
+    labels = instruments.select("ins_code", ticker_key(F.col("ticker")).alias("ticker"), ticker_key(F.col("name")).alias("name"))
+    latest = latest_per_key(prices.filter(tick_date <= day), ["ins_code"], ["d_even", "fetched_at", "batch_id"])
     quotes = shape_bars(latest).withColumnRenamed("transaction_no", "trade_count")
-    return _members(ticks, instruments).join(quotes, "ins_code", "left").select(
-        "index_code", "index_name", "market", "ins_code", "ticker", "name", "listed_shares", "date", "date_jalali",
-        "close_price", "last_price", "price_change", "first_price", "min_price", "max_price", "yesterday_price", "trade_count",
-        "volume", "value")
+    return (members.join(total, "index_code").join(names, "index_code", "left").join(labels, "ins_code", "left")
+            .join(quotes, "ins_code", "left").select(
+        "index_code", "index_name", "ins_code", "ticker", "name", F.try_divide("weight", "_total").alias("weight_share"),
+        "date", "date_jalali", "close_price", "last_price", "price_change", "first_price", "min_price", "max_price",
+        "yesterday_price", "trade_count", "volume", "value"))
 
 
-def index_member_history(ticks: DataFrame, bars: DataFrame, instruments: DataFrame, days: int = 30) -> DataFrame:
-    """Closing prices of each main-index member over the index's last ``days`` sessions, labelled by ticker.
+def index_member_history(weights: DataFrame, ticks: DataFrame, bars: DataFrame, instruments: DataFrame, days: int = 30) -> DataFrame:
+    """Closing prices of each index's members over its last ``days`` sessions, labelled by ticker.
 
-    The sessions are the index's own trading days, so members that did not
-    trade on a session simply have no row for it.
+    The sessions are the index's own trading days and the members those of
+    each session, so a company that left shows its prices until then.
     """
-    sessions = (ticks.select(F.col("ins_code").alias("index_code"),
-                             jalali.yyyymmdd_to_date(F.col("d_even")).alias("date")).distinct())
+    date = jalali.yyyymmdd_to_date(F.col("d_even"))
+    sessions = ticks.select(F.col("ins_code").alias("index_code"), date.alias("date")).distinct()
     latest_first = Window.partitionBy("index_code").orderBy(F.desc("date"))
     recent = sessions.withColumn("_rank", F.row_number().over(latest_first)).filter(F.col("_rank") <= days).drop("_rank")
-    wanted = _members(ticks, instruments).select("index_code", "ins_code", "ticker").join(recent, "index_code")
-    return wanted.join(bars.select("ins_code", "date", "date_jalali", "close_price"), ["ins_code", "date"]) \
-        .select("index_code", "ins_code", "ticker", "date", "date_jalali", "close_price")
+    members = daily_members(weights, ticks.agg(F.max(date)).scalar()).join(recent, ["index_code", "date"])
+    labels = instruments.select("ins_code", ticker_key(F.col("ticker")).alias("ticker"))
+    return (members.join(bars.select("ins_code", "date", "date_jalali", "close_price"), ["ins_code", "date"])
+            .join(labels, "ins_code", "left")
+            .select("index_code", "ins_code", "ticker", "date", "date_jalali", "close_price"))
+
+
+def index_contributions(weights: DataFrame, adjusted: DataFrame) -> DataFrame:
+    """Every member's share of its index on each day, its return and what that adds to the index's return.
+
+    ``adjusted`` is the adjusted price history.  Members count with the
+    weights of their time, if the weight is above 0 and they have a return.
+    """
+    returns = adjusted.filter("close_return IS NOT NULL").select("ins_code", "date", "close_return")
+    members = daily_members(weights, adjusted.agg(F.max("date")).scalar()).filter("weight > 0").join(returns, ["ins_code", "date"])
+    day = Window.partitionBy("index_code", "date")
+    share = F.col("weight") / F.sum("weight").over(day)
+    shared = members.select("index_code", "date", "ins_code", share.alias("weight_share"), "close_return")
+    return shared.withColumn("contribution", F.col("weight_share") * F.col("close_return")).withColumn(
+        "index_return", F.sum("contribution").over(day))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
@@ -155,3 +197,20 @@ INDEX_INTRADAY_SQL = f"""
            x_dr_niv_j_idx004 AS value, least(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS min_value,
            greatest(x_ph_niv_j_idx004, x_pb_niv_j_idx004) AS max_value, x_var_idx_j_rf_v AS percentage_change
     FROM index_ticks QUALIFY d_even = max(d_even) OVER (PARTITION BY ins_code)"""
+
+INDEX_CONTRIBUTIONS_SQL = f"""
+    WITH returns AS ({equity_reports.ADJUSTED_PRICE_HISTORY_SQL}),
+    periods AS (
+        SELECT index_code, ins_code, weight, {duck.yyyymmdd("from_date")} AS a, {duck.yyyymmdd("to_date")} AS b
+        FROM index_weights QUALIFY row_number() OVER (
+            PARTITION BY index_code, ins_code, from_date ORDER BY fetched_at DESC, to_date DESC NULLS LAST) = 1),
+    members AS (
+        SELECT p.index_code, r.date, r.ins_code, p.weight, r.close_return
+        FROM returns r JOIN periods p ON p.ins_code = r.ins_code AND r.date >= p.a AND (p.b IS NULL OR r.date <= p.b)
+        QUALIFY row_number() OVER (PARTITION BY p.index_code, r.date, r.ins_code ORDER BY p.a DESC) = 1),
+    shares AS (
+        SELECT *, weight / sum(weight) OVER (PARTITION BY index_code, date) AS weight_share
+        FROM members WHERE weight > 0 AND close_return IS NOT NULL)
+    SELECT index_code, date, ins_code, weight_share, close_return, weight_share * close_return AS contribution,
+           sum(weight_share * close_return) OVER (PARTITION BY index_code, date) AS index_return
+    FROM shares"""

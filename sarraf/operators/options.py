@@ -228,6 +228,46 @@ def latest_board_rows(quotes: DataFrame) -> DataFrame:
     return latest_per_key(current_board_columns(quotes), ["instrument_code_c"], ["fetched_at", "batch_id"])
 
 
+# ---------------------------------------------------------------- strategies
+
+STRATEGY_COLUMNS = ["batch_id", "strategy", "sold_code", "bought_code", "instrument_code_ua", "cost", "best_profit",
+                    "worst_profit", "break_even", "yearly_return"]
+
+
+def option_strategies(quotes: DataFrame) -> DataFrame:
+    """Covered calls, conversions and call spreads of every board snapshot, at prices that could be traded.
+
+    What is bought costs its ask price and what is sold brings its bid price,
+    for one unit of the underlying and without fees.  A covered call pays like
+    a call spread whose lower strike is 0.  ``yearly_return`` sets the best
+    profit against the cost.
+    """
+    pairs = quotes.filter("days_to_maturity > 0").dropDuplicates(["batch_id", "instrument_code_c"])
+    chain = ["batch_id", "instrument_code_ua", "end_date", "contract_size"]
+    sold = pairs.filter("bid_price_c > 0").select(*chain, F.col("instrument_code_c").alias("sold_code"), F.col("strike_price").alias("high"),
+                                                  F.col("bid_price_c").alias("received"), "days_to_maturity", "last_price_ua",
+                                                  "instrument_code_p", "ask_price_p")
+    zero, underlying = F.lit(0).cast("long"), F.col("last_price_ua") - F.col("received")
+    covered = sold.filter("last_price_ua > 0").select("*", F.lit("covered_call").alias("strategy"), zero.alias("low"),
+                                                      F.col("instrument_code_ua").alias("bought_code"), underlying.alias("cost"))
+    conversion = sold.filter("last_price_ua > 0 AND ask_price_p > 0").select(
+        "*", F.lit("conversion").alias("strategy"), F.lit(None).cast("long").alias("low"), F.col("instrument_code_p").alias("bought_code"),
+        (underlying + F.col("ask_price_p")).alias("cost"))
+    bought = pairs.filter("ask_price_c > 0").select(*chain, F.col("instrument_code_c").alias("bought_code"), F.col("strike_price").alias("low"),
+                                                    F.col("ask_price_c").alias("paid"))
+    # Every two strikes of a chain make a spread, and each is a row of the result.
+    spread = sold.join(bought, chain).filter("low < high").withColumns(
+        {"strategy": F.lit("call_spread"), "cost": F.col("paid") - F.col("received")})
+    legs = covered.unionByName(conversion).unionByName(spread.drop("paid"))
+    cost, width = F.col("cost"), F.col("high") - F.coalesce("low", zero)
+    # The profit rises from -cost at the lower strike to its best at the higher one; a conversion's is the same everywhere.
+    crossed = F.col("low").isNotNull() & (cost < width) & ((cost > 0) | ((cost == 0) & (F.col("low") == 0)))
+    best = width - cost
+    return legs.select("*", best.alias("best_profit"), F.when(F.col("low").isNull(), best).otherwise(-cost).alias("worst_profit"),
+                       F.when(crossed, F.col("low") + cost).alias("break_even"),
+                       F.when(cost > 0, best / cost * 365 / F.col("days_to_maturity")).alias("yearly_return")).select(*STRATEGY_COLUMNS)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 

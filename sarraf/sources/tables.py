@@ -71,10 +71,13 @@ SCHEMAS: dict[str, str] = {
         "ins_code string, l_val30 string, d_even int, h_even int, x_dr_niv_j_idx004 double, "
         "x_ph_niv_j_idx004 double, x_pb_niv_j_idx004 double, x_var_idx_j_rf_v double, "
         "index_change double"),
+    "index_weights": (
+        "index_code string, ins_code string, weight double, from_date int, to_date int, fetched_at timestamp_ntz"),
     "payloads": (
         "payload_id long, feed string, batch_id string, params map<string,string>, page int, "
         "fetched_at timestamp_ntz, status int, body string"),
 }
+SCHEMAS["code_lists"] = SCHEMAS["payloads"]
 
 
 def schema(name: str) -> StructType:

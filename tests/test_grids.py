@@ -133,9 +133,17 @@ def test_trades_of_one_producer(spark):
     assert ids(commodities.busiest_producer_trades(trades)) == [1, 2, 3]
 
 
-def test_register_code_lists(spark):
-    body = ('{"data": [{"instituteTypeId": "1", "instituteType": "fund", "status": "live", "cityId": "7", "state": "x"},'
-            ' {"instituteTypeId": "1", "instituteType": "fund", "status": "ended"}]}')
-    got = register.register_lookups(landed(spark, ("institutions", "a", 1, body))).orderBy(F.col("list"), "code").collect()
-    assert [tuple(r) for r in got] == [("cities", "7", None, 1), ("institute_types", "1", "fund", 2),
-                                       ("license_statuses", "ended", "ended", 1), ("license_statuses", "live", "live", 1)]
+def test_code_lists_keep_each_entry_as_seen_last(spark):
+    pages = landed(
+        spark, ("cities", "a", 1, '[{"id": 1, "name": " شهر  كرد ", "provinceId": 2}, {"id": 2, "name": "gone later", "provinceId": 3}]'),
+        ("cities", "b", 1, '[{"id": 1, "name": "new name", "provinceId": 2}]'), ("cities", "c", 1, '{"error": "timeout"}'),
+        ("license_statuses", "a", 1, '[{"id": 0, "name": "live"}]'), ("institute_kinds", "a", 1, '[{"id": 1, "name": "k", "instituteTypeId": 4}]'),
+        ("activity_types", "a", 1, '[{"id": 1, "name": "x"}] junk'), ("static_data", "a", 1,
+         '{"staticData": [{"id": 1, "code": "01", "name": "metals", "type": "IndustrialGroup"}, {"id": 2, "code": "1", "name": "b", "type": "Board"},'
+         ' {"id": 3, "code": "300", "name": "share", "type": "PaperType"}]}'))
+    got = sorted(tuple(r)[:4] for r in register.register_lookups(pages).collect())
+    assert got == [("cities", 1, "new name", 2), ("cities", 2, "gone later", 3), ("institute_kinds", 1, "k", 4),
+                   ("license_statuses", 0, "live", None)]
+    instruments = spark.createDataFrame([("a", "300", "01"), ("b", "300", "99")], "ins_code string, paper_type string, industry_code string")
+    static = sorted(map(tuple, register.static_dimensions(pages, instruments).collect()))
+    assert static == [("industry_group", "01", "metals", 1), ("industry_group", "99", None, 1), ("paper_type", "300", "share", 2)]

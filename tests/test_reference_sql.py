@@ -12,7 +12,7 @@ from sarraf import jobs
 from sarraf.operators import bonds, commodities, equities, equity_reports, indexes, market_feeds, options, pricing, register
 
 TABLES = ["instruments", "daily_prices", "intraday_trades", "option_quotes", "bond_quotes", "commodity_trades",
-          "contract_stats", "shareholders", "client_flows", "share_counts", "index_ticks", "payloads"]
+          "contract_stats", "shareholders", "client_flows", "share_counts", "index_ticks", "index_weights", "payloads"]
 
 #: The job of the same name gives what the constant <NAME>_SQL states.
 REFERENCE = {name.removesuffix("_SQL").lower(): sql

@@ -78,25 +78,32 @@ def test_goods_prices_change_only_from_the_month_before(spark):
                    "1403-04": (1, 7.0, None, None, 1.5), "1403-05": (1, None, None, None, 1.5)}
 
 
-def test_members_carry_their_latest_quote(spark):
-    name = next(iter(indexes.MAIN_INDEXES))
-    ticks = spark.createDataFrame([("i", name, 20240102, 90000), ("i", name, 20240101, 90000), ("j", "another", 20240102, 90000)],
+def test_members_by_period_with_their_quotes(spark):
+    ticks = spark.createDataFrame([("i", "شاخص  كل", 20240102, 90000), ("i", "شاخص كل", 20240101, 90000), ("j", "another", 20240102, 90000)],
                                   "ins_code string, l_val30 string, d_even int, h_even int")
     ticks = ticks.withColumns({c: F.lit(1.0) for c in ("x_dr_niv_j_idx004", "x_ph_niv_j_idx004", "x_pb_niv_j_idx004",
                                                        "x_var_idx_j_rf_v", "index_change")})
-    instruments = spark.createDataFrame(
-        [(c, c.upper(), c, "TSE", kind, 1) for c, kind in (("a", "Ordinary"), ("b", "Ordinary"), ("c", "Block"))],
-        "ins_code string, ticker string, name string, market string, trade_type string, listed_shares long")
-    days = [("a", 20240101, 5.0, "1"), ("a", 20240102, 6.0, "1"), ("a", 20240102, 7.0, "2"), ("c", 20240102, 8.0, "1")]
+    # a: landed open, then closed; b: came back with a new weight; c: left before; d: joins later
+    weights = spark.createDataFrame(
+        [("i", "a", 1.0, 20231201, None, DAY[0]), ("i", "a", 3.0, 20231201, 20240102, DAY[1]), ("i", "b", 9.0, 20231101, 20231130, DAY[0]),
+         ("i", "b", 1.0, 20240101, None, DAY[0]), ("i", "b", 1.0, 20240101, None, DAY[0]), ("i", "c", 5.0, 20231201, 20240101, DAY[1]),
+         ("i", "d", 5.0, 20240103, None, DAY[1]), ("j", "b", None, 20231201, None, DAY[0])],
+        "index_code string, ins_code string, weight double, from_date int, to_date int, fetched_at date")
+    instruments = spark.createDataFrame([(c, c.upper(), c) for c in "ac"], "ins_code string, ticker string, name string")
+    days = [("a", 20240101, 5.0, "1"), ("a", 20240102, 6.0, "1"), ("a", 20240102, 7.0, "2"), ("a", 20240103, 8.0, "1"), ("c", 20240102, 8.0, "1")]
     raw = spark.createDataFrame(days, "ins_code string, d_even int, p_closing double, batch_id string")
     prices = raw.select(*[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
                           for f in S.schema("daily_prices")])
-    got = {(r.index_code, r.ins_code): (r.date, r.close_price) for r in indexes.index_members(ticks, instruments, prices).collect()}
-    assert got == {("i", "a"): (DAY[1], 7.0), ("i", "b"): (None, None)}
-    bars = spark.createDataFrame([("a", DAY[0], "x", 5.0), ("a", DAY[1], "x", 7.0), ("a", DAY[3], "x", 9.0), ("c", DAY[1], "x", 8.0)],
-                                 "ins_code string, date date, date_jalali string, close_price double")
-    history = indexes.index_member_history(ticks, bars, instruments, days=1)
-    assert [tuple(r) for r in history.collect()] == [("i", "a", "A", DAY[1], "x", 7.0)]
+    found = indexes.index_members(weights, ticks, instruments, prices).collect()
+    assert {(r.index_code, r.index_name, r.ins_code, r.ticker, r.weight_share, r.date, r.close_price) for r in found} == {
+        ("i", "شاخص کل", "a", "A", 0.75, DAY[1], 7.0), ("i", "شاخص کل", "b", None, 0.25, None, None), ("j", "another", "b", None, None, None, None)}
+    first = indexes.index_members(weights, ticks, instruments, prices, as_of=DAY[0]).collect()
+    assert {(r.ins_code, r.weight_share) for r in first if r.index_code == "i"} == {("a", 3 / 9), ("b", 1 / 9), ("c", 5 / 9)}
+    bars = spark.createDataFrame([("a", DAY[0], "x", 5.0), ("a", DAY[1], "x", 7.0), ("a", DAY[3], "x", 9.0), ("c", DAY[1], "x", 8.0),
+                                  ("c", DAY[0], "x", 4.0)], "ins_code string, date date, date_jalali string, close_price double")
+    history = indexes.index_member_history(weights, ticks, bars, instruments)
+    assert sorted(map(tuple, history.collect())) == [
+        ("i", "a", "A", DAY[0], "x", 5.0), ("i", "a", "A", DAY[1], "x", 7.0), ("i", "c", "C", DAY[0], "x", 4.0)]
 
 
 def test_a_priced_chain_has_the_values_of_the_whole_board(spark, sf):
@@ -107,3 +114,20 @@ def test_a_priced_chain_has_the_values_of_the_whole_board(spark, sf):
     board = options.option_chain(pricing.priced_option_board(quotes, bars, bond_quotes), [ticker])
     rows = sorted(map(repr, chain.collect()))
     assert rows and rows == sorted(map(repr, board.collect()))
+
+
+def test_futures_roll_without_a_jump(spark):
+    # x delivers on day 7, y a month later at a higher price; both spellings of the name are one commodity
+    day = [dt.date(2024, 1, d) for d in range(1, 8)]
+    near, far = dt.date(2024, 1, 7), dt.date(2024, 2, 7)
+    rows = [("زعفران", 1, near, day[0], 100.0), ("زعفران", 1, near, day[1], 110.0), ("زعفران", 1, near, day[2], 121.0),
+            ("زعفران ", 2, far, day[1], 190.0), ("زعفران", 2, far, day[2], 200.0), ("زعفران", 2, far, day[3], None),
+            ("زعفران", 2, far, day[4], 220.0), ("زعفران", 2, far, day[5], 242.0), ("other", 3, None, day[0], 5.0)]
+    futures = spark.createDataFrame(rows, "contract_description string, contract_id long, delivery_date date, date date, "
+                                          "today_settlement_price double")
+    got = commodities.continuous_futures(futures, roll_days=4).orderBy("date").collect()
+    assert [(r.commodity, r.date, r.contract_id, r.delivery_date, r.price) for r in got] == [
+        ("زعفران", day[0], 1, near, 100.0), ("زعفران", day[1], 1, near, 110.0), ("زعفران", day[2], 1, near, 121.0),
+        ("زعفران", day[4], 2, far, 220.0), ("زعفران", day[5], 2, far, 242.0)]
+    assert [r.daily_return and round(r.daily_return, 9) for r in got] == [None, 0.1, 0.1, 0.1, 0.1]
+    assert [round(r.continuous_price, 6) for r in got] == [round(242 / 1.1 ** n, 6) for n in (4, 3, 2, 1, 0)]
