@@ -30,8 +30,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return each document's place in them."""
-    return jobs.store_tokens(spark, docs)
+    """Write the token files in random order, which spreads the mixed sources and repeated documents evenly.
+
+    Returns each document's place in them.
+    """
+    return jobs.store_tokens(spark, docs, shuffled=True)
 
 
 STAGES = [

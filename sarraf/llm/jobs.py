@@ -48,9 +48,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return store_tokens(spark, _table(spark, folder, "documents"))
 
 
-def store_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def store_tokens(spark: SparkSession, docs: DataFrame, shuffled: bool = False) -> DataFrame:
     path = tables.new_location(spark, "token_files")
-    token_files.write_token_files(docs, path, read_tokenizer(), END_OF_DOCUMENT)
+    token_files.write_token_files(docs, path, read_tokenizer(), END_OF_DOCUMENT, shuffled=shuffled)
     return token_files.read_token_files(spark.read.schema(token_files.BLOCK).parquet(path))
 
 

@@ -51,8 +51,9 @@ def drop_shared_lines(docs: DataFrame, shortest: int = 20, documents: int = 3) -
     shared = (lines.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
               .filter(F.col("n") >= documents).select("key", "keeper"))
     dropped = (lines.join(shared, "key").filter("doc_id <> keeper")
-               .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("key").alias("_dropped")))
-    rows = docs.join(dropped, docs["doc_id"] == dropped["_doc_id"], "left")
-    result = rows.withColumn("_kept", without.asNondeterministic()("text", "_dropped"))
-    return result.select(*[F.col("_kept.text").alias("text") if c == "text" else docs[c] for c in docs.columns
-                           if c not in ("n_lines", "n_dropped")], "_kept.n_lines", "_kept.n_dropped")
+               .groupBy("doc_id").agg(F.collect_set("key").alias("dropped")))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", "text").join(dropped, "doc_id", "left")
+    result = rows.select("row", without.asNondeterministic()("text", "dropped").alias("kept"))
+    return result.select(*[F.col("kept.text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns
+                           if c not in ("n_lines", "n_dropped")], "kept.n_lines", "kept.n_dropped")

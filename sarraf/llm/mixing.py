@@ -148,7 +148,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     turns = pieces.filter("first").select("source_no", "start", "turn")
     turns = placed.filter("size > 0").join(turns, ["source_no", "start"]).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
-    rows = docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "source", "_text_hash"])
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash")).dropDuplicates(
+        ["doc_id", "source", "text_hash"])
     same = (rows["doc_id"].eqNullSafe(turns["_id"]) & rows["source"].eqNullSafe(turns["_source"])
-            & (rows["_text_hash"] == turns["_hash"]))
-    return rows.join(turns, same).select(*docs.columns)
+            & (rows["text_hash"] == turns["_hash"]))
+    return rows.join(turns, same).select("row.*")

@@ -155,8 +155,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) ->
     """
     kept = (_grouped(docs, shingle, max_bits).groupBy("component")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*"))
-    text_hash = F.xxhash64(docs["text"])
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (text_hash == kept["text_hash"])
-    rows = docs.join(kept, same, "left_semi")
-    # Only identical keys meet here; the join has brought them to one partition already.
-    return rows.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_hash"] == kept["text_hash"])
+    # Only identical keys meet in the last step; the join has brought them to one partition already.
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -114,15 +114,22 @@ def _blocks(tokenizer_json: str, end_id: int, block_ids: int) -> Callable:
     return write
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, block_ids: int = BLOCK_IDS,
+                      shuffled: bool = False) -> None:
     """Encode every whole text, append ``end_id``, and write all ids at ``path`` in ascending doc_id order.
 
+    With ``shuffled``, documents come in random order instead, each copy of a
+    repeated row at a place of its own; ``docs`` must be a stored table then,
+    so that its rows are the same whenever they are read.
+
     ``tokenizer_json`` is the content of a ``tokenizers`` file whose
     tokenizer drops white space and splits words from punctuation.  A null
     text is empty and has the end id alone.  Null doc_ids come first; rows of
     equal doc_id follow their text's order.  Other columns are ignored.
     """
-    rows = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["place"] if shuffled else ["doc_id", "text"]
+    place = F.xxhash64("doc_id", F.monotonically_increasing_id()) if shuffled else F.lit(0)
+    rows = (docs.select("doc_id", "text", place.alias("place")).repartitionByRange(order[0]).sortWithinPartitions(*order)
             .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
     rows.mapInArrow(_blocks(tokenizer_json, end_id, block_ids), BLOCK).write.parquet(path)
 
