@@ -28,15 +28,21 @@ KNOWN = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+TITLES = "name|mr|mrs|ms|dr|call|contact|email|mail|dear"
+TECHNICAL = "version|release|build|isbn|order|invoice|part|model|figure|localhost|example|saint|st"
+NOT_NAMES = f"{TITLES}|{TECHNICAL}|the|this|that|a|an|in|on|at|for|from|with|and|but|or|if|when|my|our|your|please"
 #: Forms that are reported when the classifier takes them for personal data.
 POSSIBLE = {
     "local_phone": r"(?<![0-9+.-])\(?[2-9][0-9]{2}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)})\x20\p{{Lu}}\p{{Ll}}++",
+    # Two capitalised words; words that stand before names or numbers are not part of one.
+    "name": rf"(?<!\p{{L}})(?!(?i:{NOT_NAMES})\x20)\p{{Lu}}\p{{Ll}}++\x20\p{{Lu}}\p{{Ll}}++(?!\p{{L}})",
 }
 KINDS = [*KNOWN, *POSSIBLE]
 PERSONAL_CUES = r"(?i)\b(?:name|mr|mrs|ms|dr|call|phone|tel|mobile|fax|contact|mail|email|ssn|card|visa|address|from|dear)\b"
-TECHNICAL_CUES = r"(?i)\b(?:version|release|build|isbn|order|invoice|part|model|figure|localhost|example|saint|st)\b"
+TECHNICAL_CUES = rf"(?i)\b(?:{TECHNICAL})\b"
+#: A word that stands right before a name.
+NAME_CUE = rf"(?i)\b(?:{TITLES})\b[\s:.,]*$"
 PLACEHOLDERS = r"(?i)example|noreply|no-reply|localhost|^0\.0\.0\.0$|^127\.|^192\.168\.|^10\.|555-01|^000|^123-45-6789$"
 #: Characters before a span that labelers see.
 CONTEXT = 40
@@ -95,10 +101,13 @@ def _votes() -> dict[str, F.Column]:
     value, before = F.col("value"), F.col("before")
     strict = (F.when(F.col("kind") == "email", value.rlike(r"\.[A-Za-z]{2,}$")).when(F.col("kind") == "phone", value.rlike(r"[\x20(-]"))
               .when(F.col("kind") == "id_number", ~value.rlike(r"^(?:000|666|9)|-00-|0000$")).otherwise(True))
+    is_name = F.col("kind") == "name"
+    introduced = F.when(is_name, before.rlike(NAME_CUE)).otherwise(before.rlike(PERSONAL_CUES))
     return {
-        "form": F.when(strict, 2).otherwise(0),
-        "gazetteer": F.when(value.rlike(PLACEHOLDERS), 0).when(value.rlike(f"(?i)(?:{'|'.join(GIVEN_NAMES)})"), 2).otherwise(1),
-        "context": F.when(before.rlike(TECHNICAL_CUES), 0).when(before.rlike(PERSONAL_CUES), 2).otherwise(1),
+        # Many things are written like names, and right after a technical word it is the name of a thing.
+        "form": F.when(is_name, F.when(before.rlike(rf"{TECHNICAL_CUES}\s*$"), 0).otherwise(1)).when(strict, 2).otherwise(0),
+        "gazetteer": F.when(value.rlike(PLACEHOLDERS), 0).when(value.rlike(rf"\b(?:{'|'.join(GIVEN_NAMES)})\b"), 2).otherwise(1),
+        "context": F.when(before.rlike(TECHNICAL_CUES), 0).when(introduced, 2).otherwise(1),
     }
 
 
@@ -125,11 +134,15 @@ def estimate_reliability(counts: dict[tuple[int, ...], int], rounds: int = 30) -
 
 
 def _classified(spans: DataFrame) -> DataFrame:
-    """Add ``odds``: the classifier's log odds that a span of a possible kind is personal data, null for known ones."""
+    """Add ``odds``: the classifier's log odds that a span of a possible kind is personal data, null for known ones.
+
+    ``agreed`` tells where labelers vote for the span and none against it.
+    """
     labelers = _votes()
     found = tables.stage(spans.withColumns(labelers), "personal_data_votes")
     # Known spans are reported anyway; learning from them would tie the others to how many of them there are.
-    voted = found.filter(~F.col("known"))
+    # Where no labeler votes for a span, nothing speaks for it.
+    voted = found.filter(~F.col("known") & (F.greatest(*labelers) == 2))
     # At most 27 patterns of votes.
     counts = {tuple(r[n] for n in labelers): r["count"] for r in voted.groupBy(*labelers).count().collect()}
     probable = estimate_reliability(counts)
@@ -146,14 +159,16 @@ def _classified(spans: DataFrame) -> DataFrame:
     weight = F.log((F.col("yes") + prior) / (F.col("no") + (1 - prior))) - prior_odds
     odds = (described.join(learned.select("feature", weight.alias("weight")), "feature").groupBy("row", "kind", "start")
             .agg((F.sum("weight") + prior_odds).alias("odds")))
-    return found.join(odds, ["row", "kind", "start"], "left")
+    agreed = (F.greatest(*labelers) == 2) & (F.least(*labelers) > 0)
+    return found.join(odds, ["row", "kind", "start"], "left").withColumn("agreed", agreed)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """For each row: doc_id and ``spans``, an array of (rank, start, kind, end, known, odds) by kind, then start.
 
     Spans of the known kinds are all there; of the possible kinds, those that
-    the classifier finds likelier than not.  ``odds`` is null for known kinds.
+    labelers agree on, and of the disputed ones those that the classifier
+    finds likelier than not.  ``odds`` is null for known kinds.
     ``start`` and ``end`` count code
     points.  A null text has no spans; repeated rows each give a row.
     """
@@ -161,7 +176,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     by_kind = F.array_compact(F.array(*[_matches(text, k, p) for k, p in {**KNOWN, **POSSIBLE}.items()]))
     found = tables.stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", by_kind.alias("found")),
                          "personal_data")
-    spans = _classified(_candidates(found)).filter("known or odds > 0")
+    spans = _classified(_candidates(found)).filter("known or agreed or odds > 0")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     by_row = spans.groupBy("row").agg(F.array_sort(F.collect_list(
         F.struct(rank.alias("rank"), "start", "kind", "end", "known", "odds"))).alias("spans"))
