@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -12,16 +11,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sarraf.llm.workers import remembered
-
 LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 #: Longest character n-grams; a word's edges count as spaces.
 LONGEST = 4
 
 
-#: Words whose frequencies a Python worker remembers.
-MEMORY = 1_000_000
+#: Unseen words whose frequencies a task remembers.
+MEMORY = 200_000
 
 
 @dataclass
@@ -79,7 +76,7 @@ class Scorer(dict):
         words = LETTERS.findall(text.lower()) if text and self.model.languages else []
         if not words:
             return UNDETERMINED, 0.0
-        if len(self) > MEMORY:
+        if len(self) > len(self.model.words.rows) + MEMORY:
             self.forget()
         rows = [self[w] for w in words]
         total = self.logs[rows].sum(axis=0)
@@ -126,11 +123,9 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     languages give ``und`` and 0.  Ties go to the first language by name.
     """
 
-    key = uuid.uuid4().hex
-
     @F.pandas_udf("lang string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = remembered("language_scorer", key, lambda: Scorer(model))
+        scorer = Scorer(model)
         for texts in batches:
             yield pd.DataFrame([scorer.judge(t) for t in texts], columns=["lang", "score"])
 

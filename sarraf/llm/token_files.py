@@ -29,7 +29,7 @@ from sarraf.llm.workers import remembered
 BLOCK_IDS = 1 << 20
 BLOCK = ("part int, first long, doc_ids array<long>, lengths array<long>, words binary, escapes binary")
 #: Chunks whose ids a Python worker remembers; the half used last stays when it is full.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
 
 class ChunkIds(dict):
