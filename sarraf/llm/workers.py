@@ -21,3 +21,8 @@ def remembered(name: str, key: Any, make: Callable[[], Any]) -> Any:
         kept = (key, make())
         setattr(module, name, kept)
     return kept[1]
+
+
+def forget() -> None:
+    """Free what earlier tasks left in this Python worker; for tasks of another kind that need the memory."""
+    sys.modules.pop("sarraf_worker_memory", None)
