@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sarraf.llm.hot_keys import join_by_key
 from sarraf.plans import tables
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -48,9 +49,10 @@ def drop_shared_lines(docs: DataFrame, shortest: int = 20, documents: int = 3) -
 
     lines = tables.stage(docs.filter("doc_id is not null").select("doc_id", F.explode(keys("text")).alias("key")),
                          "line_keys")
-    shared = (lines.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-              .filter(F.col("n") >= documents).select("key", "keeper"))
-    dropped = (lines.join(shared, "key").filter("doc_id <> keeper")
+    shared = (lines.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"),
+                                        F.count("*").alias("rows"))
+              .filter(F.col("n") >= documents).drop("n"))
+    dropped = (join_by_key(lines, shared, "key", "rows").filter("doc_id <> keeper")
                .groupBy("doc_id").agg(F.collect_set("key").alias("dropped")))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     rows = docs.select(F.struct(*others).alias("row"), "doc_id", "text").join(dropped, "doc_id", "left")

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sarraf.llm.hot_keys import join_by_key
 from sarraf.plans import tables
 
 ASSIGNED = re.compile(
@@ -83,11 +84,12 @@ def scan(docs: DataFrame, repository: str, owner: str, most_owners: int = 4, mos
     single = found.select("row", "repository", "owner", F.explode("found").alias("span")).withColumn(
         "value", F.col("span.value"))
     # Hot values shrink step by step: to one row for each repository, then for each owner.
-    held = (single.groupBy("value", "owner", "repository").agg(F.lit(1).alias("n"))
-            .groupBy("value", "owner").agg(F.sum("n").alias("n"))
-            .groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners")))
+    held = (single.groupBy("value", "owner", "repository").agg(F.count("*").alias("spans"))
+            .groupBy("value", "owner").agg(F.count("*").alias("n"), F.sum("spans").alias("spans"))
+            .groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"),
+                                  F.sum("spans").alias("n_spans")))
     widely_copied = (F.col("owners") > most_owners) & (F.col("repositories") > most_repositories)
-    judged = single.join(held.withColumn("widely_copied", widely_copied), "value")
+    judged = join_by_key(single, held.withColumn("widely_copied", widely_copied), "value", "n_spans")
     span = F.struct("span.start", "span.rank", "span.kind", "span.end", "owners", "repositories", "widely_copied")
     by_row = judged.groupBy("row").agg(
         F.array_sort(F.collect_list(span)).alias("spans"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sarraf.llm.components import connected_components
+from sarraf.llm.hot_keys import join_by_key
 from sarraf.llm.workers import forget
 from sarraf.plans import tables
 
@@ -130,12 +131,12 @@ def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """doc_id, text_hash, fingerprint, the group's label ``component`` and its least doc_id, for each row."""
     source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     prints = tables.stage(with_fingerprint(source, shingle).drop("text"), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     labels = connected_components(close_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     labelled = distinct.join(labels, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     ids = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return prints.join(labelled.join(ids, "component").drop("least_id"), "fingerprint")
+    return join_by_key(prints, labelled.join(ids, "component").drop("least_id"), "fingerprint", "copies")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
