@@ -11,7 +11,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sarraf.llm.workers import forget
 
 LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
@@ -127,7 +126,6 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.pandas_udf("lang string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        forget()
         scorer = Scorer(model)
         for texts in batches:
             yield pd.DataFrame([scorer.judge(t) for t in texts], columns=["lang", "score"])

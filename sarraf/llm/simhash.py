@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from sarraf.llm.components import connected_components
 from sarraf.llm.hot_keys import join_by_key
-from sarraf.llm.workers import forget
 from sarraf.plans import tables
 
 BLOCKS = 6
@@ -48,7 +47,6 @@ def with_fingerprint(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
-        forget()
         return pd.Series([text_fingerprint(t, shingle) for t in texts], dtype="int64")
 
     return docs.withColumn("fingerprint", fingerprint("text"))

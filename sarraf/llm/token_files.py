@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sarraf.llm import simple8b
-from sarraf.llm.workers import remembered
 
 #: Ids in a block, unless one document has more.
 BLOCK_IDS = 1 << 20
 BLOCK = ("part int, first long, doc_ids array<long>, lengths array<long>, words binary, escapes binary")
-#: Chunks whose ids a Python worker remembers; the half used last stays when it is full.
-MEMORY = 400_000
+#: Chunks whose ids a task remembers; the half used last stays when it is full.
+MEMORY = 200_000
 
 
 class ChunkIds(dict):
@@ -84,7 +83,7 @@ def _blocks(tokenizer_json: str, end_id: int, block_ids: int) -> Callable:
     """Rows (part, doc_id, text) in order -> blocks."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = remembered("chunk_ids", tokenizer_json, lambda: ChunkIds(tokenizer_json))
+        chunks = ChunkIds(tokenizer_json)
         end = np.array([end_id], dtype="<u4").tobytes()
         first, part, doc_ids, ids = 0, None, [], []
 
