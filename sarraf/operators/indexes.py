@@ -105,14 +105,24 @@ def members_on(weights: DataFrame, as_of: F.Column) -> DataFrame:
     return latest_per_key(current, ["index_code", "ins_code"], ["first"]).select("index_code", "ins_code", "weight")
 
 
-def daily_members(weights: DataFrame, until: F.Column) -> DataFrame:
-    """Members on every calendar day up to ``until``: (index_code, date, ins_code, weight).
-
-    There is a row for each day of a period, so days join by equality.
+def with_members(days: DataFrame, key: str, weights: DataFrame, until: F.Column) -> DataFrame:
+    """Join ``days`` by ``key`` (index_code or ins_code) to the members of their ``date``, up to ``until``; adds the other code and the weight.
+
+    Of periods that overlap, the one that began last counts.  A period has a
+    row for each month that it touches, not for each day, so months join by
+    equality.  These are many more rows than Spark expects from the size of
+    ``weights``, so they are sorted and merged; a copy for each executor would
+    have to fit the driver first.
     """
-    end = F.least(F.coalesce("last", until), until)
-    days = member_periods(weights).filter(F.col("first") <= end).withColumn("date", F.explode(F.sequence("first", end)))
-    return days.groupBy("index_code", "ins_code", "date").agg(F.max_by("weight", "first").alias("weight"))
+    end = F.least("last", until)
+    months = F.explode(F.sequence(F.trunc("first", "month"), end, F.expr("INTERVAL 1 MONTH")))
+    periods = member_periods(weights).filter(F.col("first") <= end).withColumn("_month", months)
+    members = periods.groupBy("index_code", "ins_code", "_month").agg(
+        F.sort_array(F.collect_list(F.struct("first", "last", "weight")), asc=False).alias("_periods"))
+    current = F.filter("_periods", lambda p: (p["first"] <= F.col("date")) & (p["last"].isNull() | (p["last"] >= F.col("date"))))
+    joined = days.withColumn("_month", F.trunc("date", "month")).join(members.hint("merge"), [key, "_month"])
+    return (joined.withColumn("_period", F.get(current, F.lit(0))).filter("_period IS NOT NULL")
+            .withColumn("weight", F.col("_period.weight")).drop("_month", "_periods", "_period"))
 
 
 def index_members(weights: DataFrame, ticks: DataFrame, instruments: DataFrame, prices: DataFrame, as_of=None) -> DataFrame:
@@ -147,7 +157,7 @@ def index_member_history(weights: DataFrame, ticks: DataFrame, bars: DataFrame,
     sessions = ticks.select(F.col("ins_code").alias("index_code"), date.alias("date")).distinct()
     latest_first = Window.partitionBy("index_code").orderBy(F.desc("date"))
     recent = sessions.withColumn("_rank", F.row_number().over(latest_first)).filter(F.col("_rank") <= days).drop("_rank")
-    members = daily_members(weights, ticks.agg(F.max(date)).scalar()).join(recent, ["index_code", "date"])
+    members = with_members(recent, "index_code", weights, ticks.agg(F.max(date)).scalar())
     labels = instruments.select("ins_code", ticker_key(F.col("ticker")).alias("ticker"))
     return (members.join(bars.select("ins_code", "date", "date_jalali", "close_price"), ["ins_code", "date"])
             .join(labels, "ins_code", "left")
@@ -161,7 +171,7 @@ def index_contributions(weights: DataFrame, adjusted: DataFrame) -> DataFrame:
     weights of their time, if the weight is above 0 and they have a return.
     """
     returns = adjusted.filter("close_return IS NOT NULL").select("ins_code", "date", "close_return")
-    members = daily_members(weights, adjusted.agg(F.max("date")).scalar()).filter("weight > 0").join(returns, ["ins_code", "date"])
+    members = with_members(returns, "ins_code", weights, adjusted.agg(F.max("date")).scalar()).filter("weight > 0")
     day = Window.partitionBy("index_code", "date")
     share = F.col("weight") / F.sum("weight").over(day)
     shared = members.select("index_code", "date", "ins_code", share.alias("weight_share"), "close_return")

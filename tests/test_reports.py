@@ -106,6 +106,20 @@ def test_members_by_period_with_their_quotes(spark):
         ("i", "a", "A", DAY[0], "x", 5.0), ("i", "a", "A", DAY[1], "x", 7.0), ("i", "c", "C", DAY[0], "x", 4.0)]
 
 
+def test_contributions_follow_the_periods_without_copying_them_to_all_tasks(spark):
+    # a has a short period within a long one, which counts again afterwards; b joins on the third day
+    weights = spark.createDataFrame(
+        [("i", "a", 1.0, 20231115, None, DAY[0]), ("i", "a", 3.0, 20240102, 20240103, DAY[0]), ("i", "b", 1.0, 20240103, 20240104, DAY[0])],
+        "index_code string, ins_code string, weight double, from_date int, to_date int, fetched_at date")
+    adjusted = spark.createDataFrame([(c, d, 0.5) for c in "ab" for d in DAY[:5]], "ins_code string, date date, close_return double")
+    found = indexes.index_contributions(weights, adjusted)
+    assert {(r.ins_code, r.date): r.weight_share for r in found.collect()} == {
+        ("a", DAY[0]): 1, ("a", DAY[1]): 1, ("a", DAY[2]): 0.75, ("b", DAY[2]): 0.25, ("a", DAY[3]): 0.5, ("b", DAY[3]): 0.5, ("a", DAY[4]): 1}
+    # Periods take little room until they have a row for each month.
+    stored = weights.limit(3)
+    assert "BroadcastExchange" not in indexes.index_contributions(stored, adjusted)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_priced_chain_has_the_values_of_the_whole_board(spark, sf):
     quotes, bond_quotes = S.read(spark, sf, "option_quotes"), S.read(spark, sf, "bond_quotes")
     bars = equities.daily_price_bars(S.read(spark, sf, "daily_prices"))
