@@ -116,33 +116,41 @@ def instrument_risk(bars: DataFrame, adjustments: DataFrame, instruments: DataFr
     """
     ordinary = instruments.filter("trade_type = 'Ordinary'").select("ins_code")
     year, month = (F.substring("date_jalali", *at).cast("int") for at in ((1, 4), (6, 2)))
-    dated = (adjusted_bars(bars, adjustments).filter("date IS NOT NULL").join(ordinary, "ins_code")
+    # Other instruments' bars are left out before any shuffle.
+    dated = (adjusted_bars(bars.join(ordinary, "ins_code", "left_semi"), adjustments).filter("date IS NOT NULL").join(ordinary, "ins_code")
              .join(index_levels.select("date", F.col("value").alias("_level")), "date", "left")
-             .select("ins_code", "date", "close_price", "close_return", "_level", (year * 12 + month - 1).alias("_month")))
+             .select("ins_code", "date", "close_price", "close_return", "_level", (year * 12 + month - 1).alias("month_no")))
     before = F.lag("_level").over(Window.partitionBy("ins_code").orderBy("date"))
     both = F.col("close_return").isNotNull() & F.col("market_return").isNotNull()
     dated = dated.withColumn("market_return", F.try_divide(F.col("_level"), before) - 1)
-    # A bar counts for its own month and those after it; all of them stay in the partition of their instrument.
-    counted = dated.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).withColumn("month_no", F.col("_month") + F.col("ahead"))
+    # The bars of a month share their window, which is worked out once for all of them.
+    past = Window.partitionBy("ins_code").orderBy("month_no").rangeBetween(1 - months, 0)
     own, market = F.when(both, F.col("close_return")), F.when(both, F.col("market_return"))
-    grouped = counted.groupBy("ins_code", "month_no").agg(
-        F.count_if(F.col("ahead") == 0).alias("_bars"), F.count("close_return").alias("n_returns"),
-        F.stddev_samp("close_return").alias("_deviation"), F.covar_samp(own, market).alias("_covariance"),
-        F.stddev_samp(own).alias("_own"), F.stddev_samp(market).alias("_market"),
-        F.array_sort(F.collect_list(F.when(F.col("close_price") > 0, F.struct("date", "close_price")))).alias("_closes"))
+    measures = {"n_returns": F.count("close_return"), "_deviation": F.stddev_samp("close_return"), "_covariance": F.covar_samp(own, market),
+                "_own": F.stddev_samp(own), "_market": F.stddev_samp(market)}
+    closes = F.array_sort(F.collect_list(F.when(F.col("close_price") > 0, F.struct("date", "close_price"))))
+    monthly = (dated.withColumns({name: measure.over(past) for name, measure in measures.items()})
+               .groupBy("ins_code", "month_no").agg(*[F.first(name).alias(name) for name in measures], closes.alias("_closes")))
+
+    def fall(state: F.Column, part: F.Column) -> F.Column:
+        """Go on from ``state`` with a later part of the history: its highest and lowest close and the worst fall within it."""
+        return F.struct(F.greatest(state["top"], part["top"]).alias("top"), F.least(state["low"], part["low"]).alias("low"),
+                        F.greatest(state["fall"], part["fall"], 1 - part["low"] / state["top"]).alias("fall"))
+
+    def worst(parts: F.Column) -> F.Column:
+        none = F.lit(None).cast("double")
+        return F.aggregate(parts, F.struct(none.alias("top"), none.alias("low"), F.lit(0.0).alias("fall")), fall)
+
+    month_parts = F.transform("_closes", lambda c: F.struct(c["close_price"].alias("top"), c["close_price"].alias("low"), F.lit(0.0).alias("fall")))
+    in_order = F.array_sort(F.collect_list(F.struct("month_no", "_part")).over(past))
+    grouped = monthly.withColumn("_part", worst(month_parts)).withColumn("_parts", in_order)
     own, market = (F.when(F.col(c) >= NO_DEVIATION, F.col(c)) for c in ("_own", "_market"))
-
-    def fall(state: F.Column, close: F.Column) -> F.Column:
-        top = F.greatest(state["top"], close["close_price"])
-        return F.struct(top.alias("top"), F.greatest(state["fall"], 1 - close["close_price"] / top).alias("fall"))
-
-    worst = F.aggregate("_closes", F.struct(F.lit(0.0).alias("top"), F.lit(0.0).alias("fall")), fall, lambda state: state["fall"])
     deviation = F.when(F.col("_deviation") < NO_DEVIATION, 0.0).otherwise(F.col("_deviation"))
     name = F.format_string("%04d-%02d", F.floor(F.col("month_no") / 12), F.col("month_no") % 12 + 1)
-    return grouped.filter("_bars > 0").select(
+    return grouped.select(
         "ins_code", name.alias("month"), "n_returns", (deviation * math.sqrt(TRADING_DAYS)).alias("volatility"),
         (F.col("_covariance") / (market * market)).alias("beta"), (F.col("_covariance") / (own * market)).alias("correlation"),
-        worst.alias("max_drawdown"))
+        worst(F.col("_parts._part"))["fall"].alias("max_drawdown"))
 
 
 # ---------------------------------------------------------------- gaps

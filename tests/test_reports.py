@@ -120,6 +120,21 @@ def test_contributions_follow_the_periods_without_copying_them_to_all_tasks(spar
     assert "BroadcastExchange" not in indexes.index_contributions(stored, adjusted)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_risk_looks_back_over_months_without_repeating_bars(spark):
+    # closes of one share in three months; the second month goes on falling from the first one's top
+    closes = [("1402-01-05", 10.0), ("1402-01-06", 20.0), ("1402-01-07", 16.0), ("1402-02-01", 18.0), ("1402-02-02", 5.0), ("1402-03-01", 4.0)]
+    rows = [("a", day, jalali, close) for day, (jalali, close) in zip(DAY, closes)] + [("b", DAY[0], "1402-01-05", 1.0)]
+    bars = _bars(spark, [(code, day, close) for code, day, _, close in rows]).drop("date_jalali").join(
+        spark.createDataFrame([(day, jalali) for day, (jalali, _) in zip(DAY, closes)], "date date, date_jalali string"), "date")
+    events = spark.createDataFrame([], "ins_code string, date date, close_price double, not_adjusted_close_price double")
+    instruments = spark.createDataFrame([("a", "Ordinary"), ("b", "Block")], "ins_code string, trade_type string")
+    levels = spark.createDataFrame([(day, 1.0) for day in DAY], "date date, value double")
+    risk = equity_reports.instrument_risk(bars, events, instruments, levels, months=2)
+    assert {(r.ins_code, r.month, r.n_returns, r.max_drawdown) for r in risk.collect()} == {
+        ("a", "1402-01", 2, 1 - 16 / 20), ("a", "1402-02", 4, 1 - 5 / 20), ("a", "1402-03", 3, 1 - 4 / 18)}
+    assert "Generate" not in risk._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_priced_chain_has_the_values_of_the_whole_board(spark, sf):
     quotes, bond_quotes = S.read(spark, sf, "option_quotes"), S.read(spark, sf, "bond_quotes")
     bars = equities.daily_price_bars(S.read(spark, sf, "daily_prices"))
