@@ -13,8 +13,10 @@ of a block, and any store that Spark writes to will do.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,10 +27,15 @@ from pyspark.sql import functions as F
 from sarraf.llm import simple8b
 
 #: Ids in a block, unless one document has more.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 BLOCK = ("part int, first long, doc_ids array<long>, lengths array<long>, words binary, escapes binary")
+#: Rows of a batch that are Python objects at once.
+ROWS = 500
 #: Chunks whose ids a task remembers; the half used last stays when it is full.
-MEMORY = 200_000
+MEMORY = 400_000
+PUNCTUATION = string.punctuation.encode()
+#: First byte in UTF-8 of the marks that join letters of the Latin alphabet.
+COMBINING = b"\xcc"
 
 
 class ChunkIds(dict):
@@ -48,8 +55,6 @@ class ChunkIds(dict):
         self.model = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.in_bytes = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, 0x250)}
-        size = max(self.tokenizer.get_vocab().values(), default=0) + 1
-        self.id_bytes = [i.to_bytes(4, "little") for i in range(size)]
 
     def __missing__(self, chunk: bytes) -> bytes:
         ids = self.older.get(chunk)
@@ -59,24 +64,31 @@ class ChunkIds(dict):
         return ids
 
     def _encode(self, chunk: bytes) -> bytes:
-        text = chunk.decode()
+        word = chunk.rstrip(PUNCTUATION)
         if chunk.isalpha():  # ASCII letters only
-            tokens = self.model.tokenize(text.lower())
-        # Normalised, a few letters end in a mark, which the tokenizer puts with the punctuation.
-        elif text[-1] in ".," and unicodedata.normalize("NFC", text[-2:-1]).lower()[-1:].isalpha():
-            return self[chunk[:-1]] + self[chunk[-1:]]
-        elif text.isalpha() and max(text) < "ɐ" and (word := text.lower()).isalpha() and unicodedata.is_normalized("NFC", text):
+            tokens = self.model.tokenize(chunk.decode().lower())
+        elif word and word != chunk and self._ends_in_letter(word):
+            return self[word] + self[chunk[len(word):]]
+        elif (text := chunk.decode()).isalpha() and max(text) < "ɐ" and (lower := text.lower()).isalpha() and unicodedata.is_normalized("NFC", text):
             # One word of Latin letters, in lower case too (İ gets a mark): only the model's merges are left to do.
-            tokens = self.model.tokenize(word.translate(self.in_bytes))
+            tokens = self.model.tokenize(lower.translate(self.in_bytes))
         else:
-            return b"".join([self.id_bytes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
-        return b"".join([self.id_bytes[t.id] for t in tokens])
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", [t.id for t in tokens]).tobytes()
+
+    @staticmethod
+    def _ends_in_letter(word: bytes) -> bool:
+        """Whether punctuation after ``word`` stands apart.  Normalised, a few letters end in a mark, which the tokenizer puts with it."""
+        return word[-1:].isalpha() or unicodedata.normalize("NFC", word.decode()[-1]).lower()[-1].isalpha()
 
     def of_text(self, text: str | None) -> bytes:
         if len(self) > MEMORY // 2:
             self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        if COMBINING not in data:  # a mark may join a small letter but not the capital
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 def _blocks(tokenizer_json: str, end_id: int, block_ids: int) -> Callable:
@@ -98,8 +110,8 @@ def _blocks(tokenizer_json: str, end_id: int, block_ids: int) -> Callable:
             return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], names=names)
 
         waiting = 0
-        for batch in batches:
-            for part_id, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+            for part_id, doc_id, text in zip(*(c.to_pylist() for c in rows.columns)):
                 part = part_id
                 doc_ids.append(doc_id)
                 ids.append(chunks.of_text(text) + end)
